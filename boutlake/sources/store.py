@@ -18,6 +18,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boutlake.sources.tables import path_exists
+
 
 class FightStore:
     """Parquet layout of the fights and features tables under ``root``."""
@@ -30,11 +32,7 @@ class FightStore:
         return os.path.join(self.root, name)
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hconf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = p.getFileSystem(hconf)
-        return fs.exists(p)
+        return path_exists(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame | None:
         if not self.exists(name):

@@ -19,10 +19,47 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 RAW_TABLES = ("fight_history_raw", "odds_snapshots", "captured_pages", "matchup_requests")
 
 
+# Explicit nested schema of the odds archive: events -> bookmakers -> markets
+# -> outcomes.  Reading with it (rather than inferring) keeps every job's
+# types fixed even when a day's files lack a field.
+OUTCOME = T.StructType([T.StructField("name", T.StringType()), T.StructField("price", T.DoubleType())])
+MARKET = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("last_update", T.StringType()),
+        T.StructField("outcomes", T.ArrayType(OUTCOME)),
+    ]
+)
+BOOKMAKER = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("last_update", T.StringType()),
+        T.StructField("markets", T.ArrayType(MARKET)),
+    ]
+)
+ODDS_SNAPSHOT_SCHEMA = T.StructType(
+    [
+        T.StructField("snapshot_file", T.StringType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("id", T.StringType()),
+        T.StructField("sport_key", T.StringType()),
+        T.StructField("sport_title", T.StringType()),
+        T.StructField("commence_time", T.StringType()),
+        T.StructField("home_team", T.StringType()),
+        T.StructField("away_team", T.StringType()),
+        T.StructField("bookmakers", T.ArrayType(BOOKMAKER)),
+    ]
+)
+
+SCHEMAS = {"odds_snapshots": ODDS_SNAPSHOT_SCHEMA}
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside a dataset folder."""
     return os.path.join(data_dir, f"{name}.parquet")
@@ -31,7 +68,10 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table.  Column pruning and filters reach the Parquet scan
     because callers select and filter on the returned DataFrame lazily."""
-    return spark.read.parquet(table_path(data_dir, name))
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(data_dir, name))
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -60,3 +100,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     d = os.path.join(shared_dir(spark), "boutlake", "_rdd_checkpoints")
     spark.sparkContext.setCheckpointDir(d)
     return d
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -76,13 +76,19 @@ def with_pair_keys(requests: DataFrame, a: str = "fighter_a", b: str = "fighter_
 
 
 def salted_join(big: DataFrame, small: DataFrame, keys: list[str], salt_from: str, buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Left-join ``big`` to ``small`` (unique on ``keys``) with the join key
-    salted: ``big`` rows spread over ``buckets`` salts by ``salt_from``, and
-    ``small`` is replicated once per salt.  A key holding a large share of
-    ``big`` is then split across ``buckets`` tasks."""
+    """Left-join ``big`` to ``small`` (unique on ``keys``, NULL keys
+    matching NULL keys) with the join key salted: ``big`` rows spread over
+    ``buckets`` salts by ``salt_from``, and ``small`` is replicated once per
+    salt.  A key holding a large share of ``big`` is then split across
+    ``buckets`` tasks."""
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_from)), F.lit(buckets)).cast("int"))
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return salted_big.join(salted_small, keys + ["_salt"], "left").drop("_salt")
+    renamed = small.select(*[F.col(c).alias(f"_r{c}" if c in keys else c) for c in small.columns])
+    salted_small = renamed.withColumn("_rsalt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    cond = salted_big["_salt"] == salted_small["_rsalt"]
+    for k in keys:
+        cond = cond & salted_big[k].eqNullSafe(salted_small[f"_r{k}"])
+    joined = salted_big.join(salted_small, cond, "left")
+    return joined.drop("_salt", "_rsalt", *[f"_r{k}" for k in keys])
 
 
 def score_requests(requests: DataFrame, ratings: DataFrame, id_col: str = "request_id") -> DataFrame:

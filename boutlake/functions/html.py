@@ -13,12 +13,18 @@ separator.
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+# Ship this module's code with the UDFs, so Python workers need no copy of
+# the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Elements that never have children or an end tag.
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 

@@ -8,9 +8,11 @@ into the ``fights`` table, and ``append_new_fights`` adds only unseen keys to
 an existing table.
 
 Scale notes: conforming is a narrow projection (no shuffle).  Deduplication is
-one shuffle of an aggregate with a map-side combine (``min_by``), so a key
+an aggregate of ``(fight_id, line_no)`` with a map-side combine, so a key
 repeated in a third of the rows still reduces to one row per map task before
-the exchange.  The incremental load is an anti join on the key column only.
+the exchange, followed by a semi join on the unique ``line_no`` (never a hot
+key), which keeps column pruning intact down to the Parquet scan.  The
+incremental load is an anti join on the key column only.
 """
 
 from __future__ import annotations
@@ -252,22 +254,17 @@ def dedupe_fights(passing: DataFrame) -> DataFrame:
     )
 
 
-def first_row_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
-    """Keep, for each ``key``, the whole row with the smallest ``order``.
-
-    ``min_by`` over a struct of the row aggregates partially on the map side,
-    so a key held by a large share of the rows is reduced before the shuffle
-    instead of landing whole in one task.
-    """
-    others = [c for c in df.columns if c != key]
-    packed = F.min_by(F.struct(*[F.col(c) for c in others]), F.col(order)).alias("_row")
-    return df.groupBy(key).agg(packed).select(key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
-
-
 def history_load(raw: DataFrame, ingested_at: Column | None = None, strict: bool = False) -> DataFrame:
     """The ``fights`` table from a raw export: conform, drop rejected rows,
     keep the first row (in file order) of each fight key.
 
+    The surviving ``line_no`` of each key comes from a two-column aggregate
+    (combined on the map side, so a key repeated in a large share of rows
+    is no hot spot), and the rows are kept by a semi join on the unique
+    ``line_no``.  Because nothing packs whole rows, a query that needs a few
+    columns of ``fights`` reads only those (and the key and rule columns)
+    from the export.
+
     With ``strict`` the load fails instead when any row is rejected.  The
     check is one pass over the conformed rows that stops at the first reject.
     """
@@ -276,7 +273,9 @@ def history_load(raw: DataFrame, ingested_at: Column | None = None, strict: bool
         bad = history_rejects(conformed).limit(1).collect()
         if bad:
             raise ValueError(f"rejected rows in the export, e.g. line {bad[0]['line_no']}: {bad[0]['reasons']}")
-    fights = first_row_per_key(passing_rows(conformed), "fight_id", "line_no")
+    passing = passing_rows(conformed)
+    first = passing.groupBy("fight_id").agg(F.min("line_no").alias("line_no")).select("line_no")
+    fights = passing.join(first, "line_no", "left_semi")
     ts = ingested_at if ingested_at is not None else F.current_timestamp()
     return fights.withColumn("ingested_at", ts)
 

@@ -148,6 +148,8 @@ def reliability_table(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_
 
 
 def strategy_returns(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, run_id: str = "stat") -> DataFrame:
-    """Returns of flat, Kelly and half-Kelly betting on the ledger."""
+    """Returns of flat, Kelly and half-Kelly betting on the ledger.  The
+    ledger is staged once, since the totals and the drawdown both read it."""
     ledger, fights_df = ledger_df(spark, data_dir, cutoff, run_id)
-    return E.strategy_returns(ledger, fights_df, run_id)
+    staged = stage(spark, ledger, os.path.join(new_workspace(spark, "strategy_returns"), "ledger"))
+    return E.strategy_returns(staged, fights_df, run_id)

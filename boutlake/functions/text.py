@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode-aware white space at either end (``trim`` alone leaves tabs and
-# non-breaking spaces).
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
+# Every character Python's ``str.strip()`` removes (``trim`` alone leaves
+# tabs, newlines and non-breaking spaces).  Derived from ``str.isspace`` over
+# the Basic Multilingual Plane's low range, which holds all of them.
+WHITE_SPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 
 def _col(c: Column | str) -> Column:
@@ -22,8 +23,9 @@ def _col(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove white space of any kind from both ends."""
-    return F.regexp_replace(_col(c), _OUTER_SPACE, "")
+    """Remove white space of any kind from both ends (a character-set trim,
+    no regular expression)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def strip_lower(c: Column | str) -> Column:

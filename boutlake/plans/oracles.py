@@ -9,7 +9,10 @@ import os
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 # Queries with a stated SQL result.
-ORACLE_QUERIES = ["fight_keys", "labels_and_flags", "no_vig_probabilities", "dedupe_fights", "weight_class_breakdown"]
+ORACLE_QUERIES = [
+    "fight_keys", "labels_and_flags", "no_vig_probabilities", "dedupe_fights", "weight_class_breakdown",
+    "recent_fights", "weight_classes",
+]
 
 
 def _read(name: str) -> str:

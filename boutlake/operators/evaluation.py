@@ -38,8 +38,11 @@ def prediction_ledger(scored_fights: DataFrame, run_id: str, predicted_at: Colum
     )
 
 
-def _log_loss_term(p_red: Column, actual: Column) -> Column:
-    p = F.when(actual == 1, p_red).otherwise(F.lit(1.0) - p_red)
+def _log_loss_term(p_red: Column, actual: Column, p_blue: Column | None = None) -> Column:
+    """-ln of the probability given to the actual winner, clipped to
+    [1e-15, 1 - 1e-15]; the blue probability is ``1 - p_red`` unless given."""
+    blue = p_blue if p_blue is not None else F.lit(1.0) - p_red
+    p = F.when(actual == 1, p_red).otherwise(blue)
     return -F.log(F.least(F.greatest(p, F.lit(EPS)), F.lit(1.0 - EPS)))
 
 
@@ -53,7 +56,7 @@ def ledger_metrics(ledger: DataFrame, fights: DataFrame) -> DataFrame:
     return j.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.col("correct").cast("double")).alias("accuracy"),
-        F.avg(_log_loss_term(F.col("prob_red_wins"), actual)).alias("log_loss"),
+        F.avg(_log_loss_term(F.col("prob_red_wins"), actual, F.col("prob_blue_wins"))).alias("log_loss"),
         F.avg(F.pow(F.col("prob_red_wins") - actual, 2)).alias("brier"),
         F.avg("clv_red").alias("mean_clv"),
         F.count(F.when(has_m, 1)).alias("market_n"),

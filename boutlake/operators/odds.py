@@ -150,6 +150,8 @@ def sharpest_bookmaker(events: DataFrame) -> DataFrame:
 
 def _normalised_select(a: DataFrame, extra: list[str]) -> DataFrame:
     best = F.col("_best")
+    # Priced outcomes sorted by implied probability, descending; ties keep
+    # their stored order (the position is the second sort field).
     ranked = F.array_sort(
         F.filter(
             F.transform(
@@ -162,18 +164,21 @@ def _normalised_select(a: DataFrame, extra: list[str]) -> DataFrame:
             lambda x: x["price"].isNotNull(),
         )
     )
-    fa, fb = F.get(ranked, 0), F.get(ranked, 1)
-    imp_a, imp_b = implied_prob(fa["price"]), implied_prob(fb["price"])
-    nv_a, nv_b = no_vig_pair(imp_a, imp_b)
-    return a.select(
+    pair = a.withColumn("_ranked", ranked).select(
+        "*", F.get(F.col("_ranked"), 0).alias("_fa"), F.get(F.col("_ranked"), 1).alias("_fb")
+    ).select(
+        "*", (-F.col("_fa.neg_implied")).alias("_ia"), (-F.col("_fb.neg_implied")).alias("_ib")
+    )
+    nv_a, nv_b = no_vig_pair(F.col("_ia"), F.col("_ib"))
+    return pair.select(
         "snapshot_file",
         F.col("id").alias("event_id"),
-        fa["name"].alias("fighter_a"),
-        fb["name"].alias("fighter_b"),
-        fa["price"].alias("odds_a"),
-        fb["price"].alias("odds_b"),
-        round_half_even(imp_a, 4).alias("imp_prob_a"),
-        round_half_even(imp_b, 4).alias("imp_prob_b"),
+        F.col("_fa.name").alias("fighter_a"),
+        F.col("_fb.name").alias("fighter_b"),
+        F.col("_fa.price").alias("odds_a"),
+        F.col("_fb.price").alias("odds_b"),
+        round_half_even(F.col("_ia"), 4).alias("imp_prob_a"),
+        round_half_even(F.col("_ib"), 4).alias("imp_prob_b"),
         round_half_even(nv_a, 4).alias("no_vig_a"),
         round_half_even(nv_b, 4).alias("no_vig_b"),
         best["bookmaker"].alias("bookmaker"),

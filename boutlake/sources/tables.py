@@ -67,11 +67,23 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table.  Column pruning and filters reach the Parquet scan
-    because callers select and filter on the returned DataFrame lazily."""
+    because callers select and filter on the returned DataFrame lazily (both
+    pass through the repartition below).
+
+    A Parquet row group is never split, so a table stored as one or a few
+    large row groups would be parsed by one or a few tasks.  When the scan
+    yields fewer partitions than the session's parallelism, the rows are
+    spread over that many partitions before any per-row work; a large table
+    of many files already has enough partitions and is left as it is.
+    """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        df = df.repartition(target)
+    return df
 
 
 def shared_dir(spark: SparkSession) -> str:

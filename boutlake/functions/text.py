@@ -79,3 +79,35 @@ def parse_event_date(c: Column | str) -> Column:
         s.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_timestamp(s, F.lit("M/d/yyyy"))
     )
     return F.to_date(F.coalesce(iso, us))
+
+
+# --- the same rules as SQL text -------------------------------------------------
+#
+# Wide projections (the export has about a hundred text columns) are cheaper
+# to build from one SQL expression per column than from chains of Column
+# calls, each of which is a round trip to the JVM.  These return SQL text for
+# a column reference such as ``RedOdds`` (quoted with backticks); tests check them against the
+# Column forms above.
+
+WHITE_SPACE_SQL = "'" + "".join(f"\\u{ord(ch):04x}" for ch in WHITE_SPACE) + "'"
+
+
+def sql_strip(x: str) -> str:
+    return f"btrim({x}, {WHITE_SPACE_SQL})"
+
+
+def sql_blank_to_null(x: str) -> str:
+    return f"CASE WHEN {sql_strip(x)} != '' THEN {x} END"
+
+
+def sql_parse_double(x: str) -> str:
+    v = f"try_cast({sql_strip(x)} AS DOUBLE)"
+    return f"CASE WHEN isnan({v}) OR abs({v}) = double('Infinity') THEN NULL ELSE {v} END"
+
+
+def sql_parse_int(x: str, to: str = "smallint") -> str:
+    return f"try_cast(round({sql_parse_double(x)}, 0) AS {to})"
+
+
+def sql_parse_american(x: str) -> str:
+    return sql_parse_double(f"regexp_replace({sql_strip(x)}, '^\\\\+', '')")

@@ -21,17 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boutlake.functions import (
-    blank_to_null,
     implied_prob,
     no_vig_pair,
-    parse_american,
     parse_bool_flag,
-    parse_double,
     parse_event_date,
-    parse_int,
     strip,
     strip_lower,
 )
+from boutlake.functions.text import sql_blank_to_null, sql_parse_american, sql_parse_double, sql_parse_int
 
 # Bout-level columns of the export: (CSV header, stored column, stored type).
 # Types: "text" is kept as stored, "name" is text with blanks as NULL,
@@ -134,17 +131,25 @@ NOT_NULL_COLUMNS = [
 DEFAULT_KEY_DIGITS = 12
 
 
-def _typed(raw: Column, kind: str) -> Column:
+_SQL_TYPES = {"text": "string", "name": "string", "price": "double", "double": "double", "int": "int", "smallint": "smallint"}
+
+
+def _typed(df: DataFrame, header: str, kind: str) -> Column:
+    """The typed value of one raw column, built as a single SQL expression
+    (one call into the JVM per column of a wide projection)."""
+    if header not in df.columns:
+        return F.lit(None).cast(_SQL_TYPES[kind])
+    x = f"`{header}`"
     if kind == "text":
-        return raw
+        return F.col(x)
     if kind == "name":
-        return blank_to_null(raw)
+        return F.expr(sql_blank_to_null(x))
     if kind == "price":
-        return parse_american(raw)
+        return F.expr(sql_parse_american(x))
     if kind == "double":
-        return parse_double(raw)
+        return F.expr(sql_parse_double(x))
     if kind in ("int", "smallint"):
-        return parse_int(raw, kind)
+        return F.expr(sql_parse_int(x, kind))
     raise ValueError(kind)
 
 
@@ -206,11 +211,11 @@ def conform_columns(raw: DataFrame, digits: int = DEFAULT_KEY_DIGITS) -> DataFra
     ]
     typed = {}
     for header, name, kind in BOUT_COLUMNS:
-        typed[name] = _typed(_raw(raw, header), kind)
+        typed[name] = _typed(raw, header, kind)
     typed["gender"] = F.coalesce(typed["gender"], F.lit("MALE"))
     for header_prefix, col_prefix in CORNERS:
         for suffix, name, kind in CORNER_COLUMNS:
-            typed[f"{col_prefix}_{name}"] = _typed(_raw(raw, header_prefix + suffix), kind)
+            typed[f"{col_prefix}_{name}"] = _typed(raw, header_prefix + suffix, kind)
     red_nv, blue_nv = no_vig_pair(implied_prob(typed["red_odds"]), implied_prob(typed["blue_odds"]))
     cols += [c.alias(n) for n, c in typed.items()]
     cols += [

@@ -26,6 +26,9 @@ def recommended_conf(shuffle_partitions: int | None = None) -> dict[str, str]:
         # Captured pages are large strings: keep each Arrow batch sent to the
         # HTML-extraction UDFs to a bounded number of pages.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
+        # Building wide projections makes thousands of Column calls; do not
+        # capture a Python call site for each one.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

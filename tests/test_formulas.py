@@ -148,3 +148,20 @@ def test_fixed_weight_score_examples(spark):
     assert len(contrib) == 8
     assert sum(r.weighted for r in contrib) == pytest.approx(0.55, abs=0.005)
     assert math.isclose(1 / (1 + math.exp(-2 * 0.55)), 0.7503, abs_tol=5e-5)
+
+
+def test_sql_forms_match_column_forms(spark):
+    from boutlake.functions import parse_double, parse_int, strip
+    from boutlake.functions.text import sql_parse_american, sql_parse_double, sql_parse_int, sql_strip
+
+    vals = [" 3.0 ", "\t5\n", "+150", " -200 ", "abc", None, "", "NaN", "Infinity", "2.5", " 7　", "1e3", "99999"]
+    df = spark.createDataFrame([(v,) for v in vals], "x string")
+    got = df.select(
+        strip("x").alias("a1"), F.expr(sql_strip("x")).alias("a2"),
+        parse_double("x").alias("b1"), F.expr(sql_parse_double("x")).alias("b2"),
+        parse_int("x").alias("c1"), F.expr(sql_parse_int("x")).alias("c2"),
+        parse_american("x").alias("d1"), F.expr(sql_parse_american("x")).alias("d2"),
+    ).collect()
+    for r in got:
+        assert (r.a1, r.b1, r.c1, r.d1) == (r.a2, r.b2, r.c2, r.d2)
+    assert [r.d1 for r in got][:4] == [3.0, 5.0, 150.0, -200.0]

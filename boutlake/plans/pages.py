@@ -187,12 +187,17 @@ def attach_odds(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF)
     return C.attach_odds(card, OP.current_odds(OP.normalised(spark, data_dir)))
 
 
-def _upcoming_rows(spark: SparkSession, data_dir: str, ctx: CardContext, with_odds: bool = True) -> DataFrame:
+def staged_current_odds(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The current odds (newest snapshot that yields rows), staged once per job."""
+    return stage(spark, OP.current_odds(OP.normalised(spark, data_dir)), folder)
+
+
+def card_upcoming_rows(spark: SparkSession, data_dir: str, ctx: CardContext, current: DataFrame | None = None) -> DataFrame:
+    """Upcoming fights rows for the context's card, priced from ``current``
+    (staged here when not given; no prices when it is empty)."""
     profiled = C.attach_profiles(ctx.card, ctx.participants, ctx.profiles)
-    if with_odds:
-        current = stage(spark, OP.current_odds(OP.normalised(spark, data_dir)), os.path.join(ctx.ws, "current_odds"))
-    else:
-        current = OP.current_odds(OP.normalised(spark, data_dir)).limit(0)
+    if current is None:
+        current = staged_current_odds(spark, data_dir, os.path.join(ctx.ws, "current_odds"))
     priced = C.attach_odds(ctx.card, current)
     return C.upcoming_fight_rows(ctx.card, ctx.participants, profiled, priced, ctx.ts)
 
@@ -200,7 +205,7 @@ def _upcoming_rows(spark: SparkSession, data_dir: str, ctx: CardContext, with_od
 def upcoming_fight_rows(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Fights rows (label -1) for the upcoming card, with profiles and prices."""
     ctx = _context(spark, data_dir, as_of, "upcoming_fight_rows")
-    return _upcoming_rows(spark, data_dir, ctx).drop("bout_pos")
+    return card_upcoming_rows(spark, data_dir, ctx).drop("bout_pos")
 
 
 def replace_in_store(store: FightStore, new_rows: DataFrame) -> int:
@@ -230,7 +235,7 @@ def replace_upcoming(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS
     same table."""
     store = _store_with_history(spark, data_dir, "replace_upcoming")
     ctx = CardContext(spark, data_dir, as_of, store.path("card_inputs"))
-    rows = _upcoming_rows(spark, data_dir, ctx)
+    rows = card_upcoming_rows(spark, data_dir, ctx)
     replace_in_store(store, rows)
     replace_in_store(store, rows)
     return store.fights().where(F.col("label") == -1).select("fight_id", "red_fighter", "blue_fighter", "event_date", "label")
@@ -253,11 +258,15 @@ def refresh_store(spark: SparkSession, data_dir: str, store: FightStore, as_of:
     rows = None
     if ctx is not None:
         try:
-            with_odds = False
+            current = None
             if fetch_odds:
-                with_odds = count_rows(OP.current_odds(OP.normalised(spark, data_dir))) > 0
+                current = staged_current_odds(spark, data_dir, store.path("current_odds"))
+            with_odds = current is not None and count_rows(current) > 0
             report["odds_fetched"] = with_odds
-            rows = stage(spark, _upcoming_rows(spark, data_dir, ctx, with_odds), store.path("_new_upcoming"))
+            if not with_odds:
+                # Without usable odds the card is stored unpriced.
+                current = OP.current_odds(OP.normalised(spark, data_dir)).limit(0)
+            rows = stage(spark, card_upcoming_rows(spark, data_dir, ctx, current), store.path("_new_upcoming"))
             report["rows_upserted"] = count_rows(rows)
         except Exception as e:
             errors.append(f"odds: {e}")
@@ -291,7 +300,7 @@ def fights_after_replace(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
     previous upcoming rows."""
     store = _store_with_history(spark, data_dir, job)
     ctx = CardContext(spark, data_dir, as_of, store.path("card_inputs"))
-    replace_in_store(store, _upcoming_rows(spark, data_dir, ctx))
+    replace_in_store(store, card_upcoming_rows(spark, data_dir, ctx))
     return store.fights()
 
 

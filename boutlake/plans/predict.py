@@ -90,7 +90,7 @@ def score_fights(fights_df: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def card_predictions_df(spark: SparkSession, data_dir: str, ws: str, as_of: str) -> tuple[DataFrame, DataFrame]:
     ctx = PP.CardContext(spark, data_dir, as_of, os.path.join(ws, "card_inputs"))
-    upcoming = stage(spark, PP._upcoming_rows(spark, data_dir, ctx), os.path.join(ws, "upcoming"))
+    upcoming = stage(spark, PP.card_upcoming_rows(spark, data_dir, ctx), os.path.join(ws, "upcoming"))
     first = upcoming.groupBy("fight_id").agg(F.min("bout_pos").alias("bout_pos"))
     bouts = upcoming.join(first, ["fight_id", "bout_pos"], "left_semi")
     scored = score_fights(bouts.select("fight_id", "red_fighter", "blue_fighter"), ratings_of(HP.load_fights(spark, data_dir)))

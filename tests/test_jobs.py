@@ -54,7 +54,7 @@ def test_replace_upcoming_is_repeatable_and_keeps_history(spark, mid_dir):
     store.write(history.load_fights(spark, mid_dir), "history")
     before = count_rows(store.history())
     ctx = pages.CardContext(spark, mid_dir, pages.DEFAULT_AS_OF, store.path("inputs"))
-    rows = pages._upcoming_rows(spark, mid_dir, ctx)
+    rows = pages.card_upcoming_rows(spark, mid_dir, ctx)
     n1 = pages.replace_in_store(store, rows)
     snap1 = sorted(r.fight_id for r in store.upcoming().collect())
     n2 = pages.replace_in_store(store, rows)

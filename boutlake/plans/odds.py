@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boutlake.operators import odds
+from boutlake.sources.files import write_csv
 from boutlake.sources.store import count_rows, stage
 from boutlake.sources.tables import new_workspace, path_exists, read_table
 
@@ -111,13 +112,7 @@ def publish_current_odds(spark: SparkSession, rows: DataFrame, folder: str) -> i
     n = count_rows(staged)
     if n:
         staged.write.mode("overwrite").parquet(os.path.join(folder, "current_odds"))
-        (
-            staged.select(*odds.CURRENT_ODDS_CSV_COLUMNS)
-            .coalesce(1)
-            .write.mode("overwrite")
-            .option("header", True)
-            .csv(os.path.join(folder, "current_odds_csv"))
-        )
+        write_csv(staged.select(*odds.CURRENT_ODDS_CSV_COLUMNS), os.path.join(folder, "current_odds_csv"))
     return n
 
 

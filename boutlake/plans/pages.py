@@ -20,6 +20,7 @@ from boutlake.operators import fights as FQ
 from boutlake.operators import pages as P
 from boutlake.plans import history as HP
 from boutlake.plans import odds as OP
+from boutlake.sources.files import write_csv
 from boutlake.sources.store import FightStore, count_rows, stage
 from boutlake.sources.tables import new_workspace, read_table
 
@@ -138,11 +139,6 @@ def card_profile_rows(ctx: CardContext) -> DataFrame:
     return ctx.participants.select("card_name", "profile_url").join(ctx.profiles, "profile_url").select(*CARD_PROFILE_COLUMNS)
 
 
-def write_csv(df: DataFrame, folder: str) -> None:
-    """Overwrite a headed CSV export (one file)."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(folder)
-
-
 def card_profiles_export(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, dry_run: bool = False) -> DataFrame:
     """Profiles of every fighter on the chosen card, exported as a headed CSV
     (nothing is written in a dry run)."""

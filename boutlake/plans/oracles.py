@@ -11,9 +11,14 @@ SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 # Queries with a stated SQL result.
 ORACLE_QUERIES = [
     "fight_keys", "labels_and_flags", "no_vig_probabilities", "dedupe_fights", "weight_class_breakdown",
-    "recent_fights", "weight_classes",
+    "recent_fights", "weight_classes", "features_market", "features_physical", "features_record",
+    "features_win_methods", "features_stance", "features_context", "features_ranking", "dataset_summary",
+    "fighter_profiles", "fighter_ratings", "fighter_recent_results", "fighter_search",
 ]
 
+# Shared parts, filled into the statements that name them.
+SHARED_PARTS = ["fighter_appearances", "history_fights", "history_passing"]
+
 
 def _read(name: str) -> str:
     with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as f:
@@ -23,8 +28,10 @@ def _read(name: str) -> str:
 def oracle_sql(name: str) -> str:
     """The SQL of one query, with shared parts filled in."""
     text = _read(name)
-    if "{history_passing}" in text:
-        text = text.replace("{history_passing}", _read("history_passing"))
+    for part in SHARED_PARTS:
+        placeholder = "{" + part + "}"
+        if placeholder in text:
+            text = text.replace(placeholder, oracle_sql(part))
     return text
 
 

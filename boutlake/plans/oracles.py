@@ -14,10 +14,15 @@ ORACLE_QUERIES = [
     "recent_fights", "weight_classes", "features_market", "features_physical", "features_record",
     "features_win_methods", "features_stance", "features_context", "features_ranking", "dataset_summary",
     "fighter_profiles", "fighter_ratings", "fighter_recent_results", "fighter_search",
+    "price_conversion", "bookmaker_margins", "sharpest_bookmaker", "normalise_odds", "odds_dropped_events",
+    "snapshot_listing",
 ]
 
 # Shared parts, filled into the statements that name them.
-SHARED_PARTS = ["fighter_appearances", "history_fights", "history_passing"]
+SHARED_PARTS = [
+    "fighter_appearances", "history_fights", "history_passing", "odds_outcomes", "bookmaker_margins",
+    "sharpest_bookmaker",
+]
 
 
 def _read(name: str) -> str:

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from boutlake.plans import history
+from boutlake.plans import history, odds
 from boutlake.plans.oracles import ORACLE_QUERIES, oracle_sql
 
 JOBS = {
@@ -32,6 +32,12 @@ JOBS = {
     "fighter_ratings": history.fighter_ratings,
     "fighter_recent_results": history.fighter_recent_results,
     "fighter_search": history.fighter_search,
+    "price_conversion": odds.price_conversion,
+    "bookmaker_margins": odds.bookmaker_margins,
+    "sharpest_bookmaker": odds.sharpest_bookmaker,
+    "normalise_odds": odds.normalise_odds,
+    "odds_dropped_events": odds.odds_dropped_events,
+    "snapshot_listing": odds.snapshot_listing,
 }
 
 
@@ -39,7 +45,9 @@ def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, dt.datetime):
-        return v.date() if v.time() == dt.time() else v
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
@@ -58,7 +66,9 @@ def test_job_matches_sql(spark, name, dataset):
 
     d = os.path.join(data_root(), dataset)
     con = duckdb.connect()
-    con.execute(f"CREATE VIEW fight_history_raw AS SELECT * FROM read_parquet('{d}/fight_history_raw.parquet')")
+    con.execute("SET TimeZone = 'UTC'")
+    for table in ("fight_history_raw", "odds_snapshots"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{d}/{table}.parquet')")
     expected = _rows(con.execute(oracle_sql(name)).fetchall())
     got = _rows(JOBS[name](spark, d).collect())
     assert len(got) == len(expected)

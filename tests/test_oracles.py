@@ -9,8 +9,8 @@ import os
 import duckdb
 import pytest
 
-from boutlake.plans import history, odds
-from boutlake.plans.oracles import ORACLE_QUERIES, oracle_sql
+from boutlake.plans import history, odds, predict
+from boutlake.plans.oracles import ORACLE_QUERIES, ROUNDING_TOLERANT_QUERIES, oracle_sql
 
 JOBS = {
     "fight_keys": history.fight_keys,
@@ -38,6 +38,9 @@ JOBS = {
     "normalise_odds": odds.normalise_odds,
     "odds_dropped_events": odds.odds_dropped_events,
     "snapshot_listing": odds.snapshot_listing,
+    "matchup_scores": predict.matchup_scores,
+    "matchup_verdicts": predict.matchup_verdicts,
+    "score_contributions": predict.score_contributions,
 }
 
 
@@ -59,17 +62,42 @@ def _rows(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
+def _connect(d):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for table in ("fight_history_raw", "odds_snapshots", "matchup_requests"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{d}/{table}.parquet')")
+    return con
+
+
 @pytest.mark.parametrize("name", ORACLE_QUERIES)
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, name, dataset):
     from conftest import data_root
 
     d = os.path.join(data_root(), dataset)
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for table in ("fight_history_raw", "odds_snapshots"):
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{d}/{table}.parquet')")
-    expected = _rows(con.execute(oracle_sql(name)).fetchall())
+    expected = _rows(_connect(d).execute(oracle_sql(name)).fetchall())
     got = _rows(JOBS[name](spark, d).collect())
     assert len(got) == len(expected)
     assert got == expected
+
+
+def _key(row):
+    return repr(tuple(v for v in row if not isinstance(v, float)))
+
+
+@pytest.mark.parametrize("name", sorted(ROUNDING_TOLERANT_QUERIES))
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_job_matches_sql_within_rounding(spark, name, dataset):
+    from conftest import data_root
+
+    d = os.path.join(data_root(), dataset)
+    tol = ROUNDING_TOLERANT_QUERIES[name] * 1.0001
+    expected = sorted((tuple(r) for r in _connect(d).execute(oracle_sql(name)).fetchall()), key=_key)
+    got = sorted((tuple(r) for r in JOBS[name](spark, d).collect()), key=_key)
+    assert len(got) == len(expected)
+    for g, e in zip(got, expected):
+        assert _key(g) == _key(e)
+        for a, b in zip(g, e):
+            if isinstance(a, float) or isinstance(b, float):
+                assert a == pytest.approx(b, abs=tol)

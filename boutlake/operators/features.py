@@ -183,15 +183,49 @@ def feature_matrix(features: DataFrame, settled_only: bool = False, exact: bool
     return fill_nulls(dbl, fills).orderBy("fight_id")
 
 
+# Above this many values in all, exact medians are taken from distributed
+# ranks instead of Spark's ``median``, whose final merge holds every distinct
+# value of a column in one task.
+MEDIAN_IN_ONE_TASK_LIMIT = 5_000_000
+
+
 def column_medians(df: DataFrame, columns: list[str], exact: bool = True, accuracy: int = 10000) -> dict:
-    """Median of each column over its non-NULL values (NULL when it has none),
-    computed in one aggregate."""
-    if exact:
-        meds = [F.median(c).alias(c) for c in columns]
-    else:
-        meds = [F.percentile_approx(c, 0.5, accuracy).alias(c) for c in columns]
-    row = df.agg(*meds).first()
-    return {c: row[c] for c in columns}
+    """Median of each column over its non-NULL values (NULL when it has
+    none): exact (mean of the two middle values for an even count) or, with
+    ``exact=False``, ``percentile_approx`` with a rank error of at most
+    ``1/accuracy`` of the count.  Returns one number per column.
+
+    The exact path first counts the rows: small inputs use one ``median``
+    aggregate, larger ones ``exact_medians``."""
+    if not exact:
+        row = df.agg(*[F.percentile_approx(c, 0.5, accuracy).alias(c) for c in columns]).first()
+        return {c: row[c] for c in columns}
+    if df.count() * len(columns) <= MEDIAN_IN_ONE_TASK_LIMIT:
+        row = df.agg(*[F.median(c).alias(c) for c in columns]).first()
+        return {c: row[c] for c in columns}
+    return exact_medians(df, columns)
+
+
+def exact_medians(df: DataFrame, columns: list[str]) -> dict:
+    """Exact medians without gathering a column into one task.
+
+    The columns are unpivoted to ``(column, value)`` rows and numbered in
+    ``(column, value)`` order across range partitions; each column's first
+    rank and count (one row per column, broadcast) locate its one or two
+    middle ranks, whose values are averaged.
+    """
+    from boutlake.operators.ranking import global_row_number
+
+    cells = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v")) for c in columns])
+    long = df.select(F.explode(cells).alias("x")).select("x.c", "x.v").where(F.col("v").isNotNull())
+    ranked = global_row_number(long, [F.col("c"), F.col("v")], name="_r")
+    bounds = ranked.groupBy("c").agg(F.min("_r").alias("_lo"), F.count(F.lit(1)).alias("_n"))
+    pos = F.col("_r") - F.col("_lo")
+    middle = ranked.join(F.broadcast(bounds), "c").where(
+        (pos == F.floor((F.col("_n") - 1) / 2)) | (pos == F.floor(F.col("_n") / 2))
+    )
+    found = {r["c"]: r["m"] for r in middle.groupBy("c").agg(F.avg("v").alias("m")).collect()}
+    return {c: found.get(c) for c in columns}
 
 
 def fill_nulls(df: DataFrame, fills: dict) -> DataFrame:

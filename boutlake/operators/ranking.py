@@ -5,6 +5,11 @@ task.  Here rows are range-partitioned on the ordering, numbered within
 each range partition, and shifted by the row counts of the partitions
 before it; the offsets table has one row per partition, so it is a
 broadcast of known size.
+
+The range-partitioned rows are checkpointed (in the session's shared
+folder) before they are numbered and counted: re-evaluating a range
+exchange may place rows in other partitions, and the numbers and the counts
+must come from one placement.
 """
 
 from __future__ import annotations
@@ -12,11 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boutlake.sources.tables import ensure_checkpoint_dir
+
 
 def global_row_number(df: DataFrame, order: list[Column], partitions: int = 64, name: str = "row_number") -> DataFrame:
     """``df`` with a 0-based ``name`` column following ``order`` exactly
     (``order`` must be a total order, e.g. end with a unique key)."""
-    ranged = df.repartitionByRange(partitions, *order).withColumn("_pid", F.spark_partition_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(partitions, *order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     within = ranged.withColumn("_i", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)) - 1)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
     offsets = counts.withColumn(

@@ -117,6 +117,7 @@ def test_median_fill(spark):
     df = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("c", 3.0), ("d", 10.0), ("e", None)], "fight_id string, x double")
     fills = feat.column_medians(df, ["x"])
     assert fills["x"] == pytest.approx(2.5)
+    assert feat.exact_medians(df, ["x"])["x"] == pytest.approx(2.5)
     got = {r.fight_id: r.x for r in feat.fill_nulls(df, fills).collect()}
     assert got["e"] == pytest.approx(2.5) and got["d"] == 10.0
 
@@ -165,3 +166,15 @@ def test_sql_forms_match_column_forms(spark):
     for r in got:
         assert (r.a1, r.b1, r.c1, r.d1) == (r.a2, r.b2, r.c2, r.d2)
     assert [r.d1 for r in got][:4] == [3.0, 5.0, 150.0, -200.0]
+
+
+def test_distributed_medians_match_one_task_median(spark):
+    df = spark.range(0, 2001).select(
+        ((F.col("id") * 7919) % 2003).cast("double").alias("a"),
+        (F.col("id") % 5).cast("double").alias("b"),
+        F.when(F.col("id") % 2 == 0, F.col("id").cast("double")).alias("c"),
+        F.lit(None).cast("double").alias("d"),
+    )
+    exact = feat.exact_medians(df, ["a", "b", "c", "d"])
+    row = df.agg(*[F.median(c).alias(c) for c in "abcd"]).first()
+    assert exact == {c: row[c] for c in "abcd"}

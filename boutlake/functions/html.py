@@ -60,9 +60,6 @@ class Node:
                 return n
         return None
 
-    def child_elements(self, tag: str) -> list[Node]:
-        return [c for c in self.children if isinstance(c, Node) and c.tag == tag]
-
     def text_nodes(self) -> list[str]:
         """Stripped, non-blank text nodes below this element, in order."""
         out = []

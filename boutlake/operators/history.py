@@ -300,23 +300,23 @@ def constraint_audit(conformed: DataFrame) -> DataFrame:
         )
         for c in NOT_NULL_COLUMNS
     ]
-    per_key = (
-        conformed.where(F.col("fight_id").isNotNull())
-        .groupBy("fight_id")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_distinct(
-                F.coalesce(F.col("event_date").cast("string"), F.lit("\u0000null")),
-            ).alias("n_dates"),
-            (F.max(F.col("event_date").isNull().cast("int")) - F.min(F.col("event_date").isNull().cast("int"))).alias("null_mix"),
-            F.count_distinct(strip_lower(F.col("red_fighter"))).alias("n_red"),
-            F.count_distinct(strip_lower(F.col("blue_fighter"))).alias("n_blue"),
-        )
-    )
+    # A key's rows collide when they disagree on the date (NULL counts as a
+    # value of its own) or on a stripped, lower-cased name: their smallest and
+    # largest values differ.  (A non-NULL key implies non-NULL names.)
+    parts = {
+        "date": F.coalesce(F.col("event_date").cast("string"), F.lit("NULL")),
+        "red": strip_lower(F.col("red_fighter")),
+        "blue": strip_lower(F.col("blue_fighter")),
+    }
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for name, value in parts.items():
+        aggs += [F.min(value).alias(f"lo_{name}"), F.max(value).alias(f"hi_{name}")]
+    per_key = conformed.where(F.col("fight_id").isNotNull()).groupBy("fight_id").agg(*aggs)
     dup = per_key.where(F.col("n") > 1).select(F.lit("duplicate_key").alias("rule"), F.col("fight_id").alias("key"))
-    collision = per_key.where(
-        (F.col("n_dates") > 1) | (F.col("null_mix") > 0) | (F.col("n_red") > 1) | (F.col("n_blue") > 1)
-    ).select(F.lit("key_collision").alias("rule"), F.col("fight_id").alias("key"))
+    differs = F.lit(False)
+    for name in parts:
+        differs = differs | (F.col(f"lo_{name}") != F.col(f"hi_{name}"))
+    collision = per_key.where(differs).select(F.lit("key_collision").alias("rule"), F.col("fight_id").alias("key"))
     out = not_null[0]
     for d in not_null[1:] + [dup, collision]:
         out = out.unionByName(d)

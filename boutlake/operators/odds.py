@@ -50,17 +50,6 @@ def parse_iso_time(c: Column) -> Column:
     return c.try_cast("timestamp")
 
 
-def distinct_events(archive: DataFrame) -> DataFrame:
-    """One row per ``(snapshot_file, id)``: files archived twice count once.
-    ``received_at`` is the earliest arrival of the row."""
-    rest = [c for c in archive.columns if c not in ("snapshot_file", "id", "received_at")]
-    return (
-        archive.groupBy("snapshot_file", "id")
-        .agg(F.min("received_at").alias("received_at"), F.first(F.struct(*rest)).alias("_r"))
-        .select("snapshot_file", "id", "received_at", *[F.col(f"_r.{c}").alias(c) for c in rest])
-    )
-
-
 def _market_candidates() -> Column:
     """Per event row: every ``h2h`` market with at least 2 outcomes, with its
     positions, bookmaker key, outcome counts, margin and outcomes."""

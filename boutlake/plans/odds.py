@@ -1,9 +1,10 @@
 """Jobs over the odds archive: conversion, margins, normalisation, listings,
 the current-odds refresh and closing lines.
 
-Rows of a file archived twice are identical copies, so every job first
-projects each archive row to its small flat result (a narrow step, no
-shuffle) and only then removes copies by key.  The exchange then carries
+Rows of a file archived twice are identical copies (only their arrival
+time differs), so every job first projects each archive row to its small
+flat result (a narrow step, no shuffle) and only then removes copies with
+``distinct()`` on those flat rows: a hash aggregate whose exchange carries
 the flat rows, not the nested payloads.
 """
 
@@ -40,21 +41,21 @@ def as_of_ts(as_of: str | dt.datetime):
 def price_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quoted outcome with implied probability and decimal odds."""
     rows = odds.price_conversion(archive(spark, data_dir))
-    return rows.dropDuplicates(EVENT_KEY + ["book_pos", "market_pos", "outcome_pos"])
+    return rows.distinct()
 
 
 def bookmaker_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin of each bookmaker's who-wins market of each archived event."""
-    return odds.bookmaker_margins(archive(spark, data_dir)).dropDuplicates(EVENT_KEY + ["book_pos", "market_pos"])
+    return odds.bookmaker_margins(archive(spark, data_dir)).distinct()
 
 
 def sharpest_bookmaker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest-margin who-wins market of each archived event."""
-    return odds.sharpest_bookmaker(archive(spark, data_dir)).dropDuplicates(EVENT_KEY)
+    return odds.sharpest_bookmaker(archive(spark, data_dir)).distinct()
 
 
 def normalised(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
-    return odds.normalise_odds(archive(spark, data_dir), extra).dropDuplicates(EVENT_KEY)
+    return odds.normalise_odds(archive(spark, data_dir), extra).distinct()
 
 
 def normalise_odds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def normalise_odds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def odds_dropped_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived events that yield no normalised row, with the reason."""
-    return odds.odds_dropped_events(archive(spark, data_dir)).dropDuplicates(EVENT_KEY)
+    return odds.odds_dropped_events(archive(spark, data_dir)).distinct()
 
 
 def odds_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:

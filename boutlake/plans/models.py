@@ -199,50 +199,57 @@ def rating_difference_rows(spark: SparkSession, data_dir: str, cutoff: str = PR.
     )
 
 
-def train_request_classifier(spark: SparkSession, data_dir: str, path: str) -> PipelineModel:
-    """Fit and save the ``lr`` request classifier on rating differences."""
+REQUEST_MODEL_TYPES = ["lr", "rf", "gbt"]
+
+
+def train_request_classifiers(spark: SparkSession, data_dir: str, folder: str) -> dict:
+    """Fit and save the request classifiers (one per model type) on the
+    eight rating differences; each saved pipeline names its input columns."""
     ensure_checkpoint_dir(spark)
     rows = rating_difference_rows(spark, data_dir).checkpoint(eager=True)
-    pipe = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=S.DIFF_COLUMNS, outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
-        ]
-    )
-    model = pipe.fit(rows)
-    model.write().overwrite().save(path)
-    return PipelineModel.load(path)
+    models = {}
+    for kind in REQUEST_MODEL_TYPES:
+        pipe = Pipeline(stages=[VectorAssembler(inputCols=S.DIFF_COLUMNS, outputCol="features"), _estimator(kind)])
+        path = os.path.join(folder, kind)
+        pipe.fit(rows).write().overwrite().save(path)
+        models[kind] = PipelineModel.load(path)
+    return models
+
+
+def _class_one_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
+    return model.transform(rows).select("request_id", vector_to_array("probability")[1].alias(f"_p_{name}"))
 
 
 def score_with_models(scored: DataFrame, models: dict) -> DataFrame:
-    """Request predictions using the classifier named in each request's
-    ``model`` column when one is available, else the fixed-weight score;
+    """Request predictions with the classifier named in each request's
+    ``model`` column when it is available (``ensemble`` is the mean
+    probability of all available classifiers), else the fixed-weight score;
     ``model_used`` says which.  Class 1 means fighter A wins."""
     base = scored.select("*", *S.rating_differences(scored))
     ok = F.col("status") == "ok"
-    parts = []
+    wanted = list(models) + (["ensemble"] if models else [])
+    use_model = ok & F.coalesce(F.col("model").isin(wanted), F.lit(False))
+    model_rows = base.where(use_model)
+    probs = None
     for name, model in models.items():
-        sel = base.where(ok & (F.col("model") == name))
-        pred = model.transform(sel).withColumn("_p", vector_to_array("probability")[1])
-        parts.append(
-            pred.select(
-                "request_id", "requested_at", "fighter_a", "fighter_b", "status", "model",
-                F.lit(name).alias("model_used"),
-                round_half_even(F.col("_p"), 4).alias("prob_a"),
-                round_half_even(F.lit(1.0) - F.col("_p"), 4).alias("prob_b"),
-            )
-        )
-    chosen = ok & F.coalesce(F.col("model").isin(list(models)), F.lit(False)) if models else F.lit(False)
-    stat_rows = base.where(~chosen)
-    parts.append(
-        stat_rows.select(
+        p = _class_one_probability(model, model_rows, name)
+        probs = p if probs is None else probs.join(p, "request_id")
+    if probs is not None:
+        mean = sum(F.col(f"_p_{n}") for n in models) / len(models)
+        chosen = F.when(F.col("model") == "ensemble", mean)
+        for name in models:
+            chosen = chosen.when(F.col("model") == name, F.col(f"_p_{name}"))
+        by_model = model_rows.join(probs, "request_id").select(
             "request_id", "requested_at", "fighter_a", "fighter_b", "status", "model",
-            F.when(ok, F.lit("stat")).alias("model_used"), "prob_a", "prob_b",
+            F.col("model").alias("model_used"),
+            round_half_even(chosen, 4).alias("prob_a"),
+            round_half_even(F.lit(1.0) - chosen, 4).alias("prob_b"),
         )
+    stat_rows = base.where(~use_model).select(
+        "request_id", "requested_at", "fighter_a", "fighter_b", "status", "model",
+        F.when(ok, F.lit("stat")).alias("model_used"), "prob_a", "prob_b",
     )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = stat_rows if probs is None else by_model.unionByName(stat_rows)
     return out.select(
         "request_id", "requested_at", "status", F.col("model").alias("model_requested"), "model_used", "prob_a",
         "prob_b", *S.verdict_columns(F.col("fighter_a"), F.col("fighter_b")),
@@ -250,13 +257,13 @@ def score_with_models(scored: DataFrame, models: dict) -> DataFrame:
 
 
 def model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the request log with a saved classifier where a request asks for
-    one that is available (here ``lr``, trained out of time on rating
-    differences), falling back to the fixed-weight model otherwise."""
+    """Score the request log with saved classifiers where a request asks for
+    an available one (lr, rf, gbt, or their ensemble; trained out of time
+    on rating differences), falling back to the fixed-weight model for
+    other requests or when training fails."""
     ws = new_workspace(spark, "model_scoring")
-    models = {}
     try:
-        models["lr"] = train_request_classifier(spark, data_dir, os.path.join(ws, "models", "lr"))
+        models = train_request_classifiers(spark, data_dir, os.path.join(ws, "models"))
     except Exception:
         models = {}
     return score_with_models(PR.scored_requests(spark, data_dir), models)

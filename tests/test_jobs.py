@@ -128,3 +128,32 @@ def test_ledger_scores_only_later_two_sided_fights(spark, small_dir):
     assert j.where(~F.lower(F.trim("winner")).isin("red", "blue")).count() == 0
     rel = predict.reliability_table(spark, small_dir)
     assert sum(r.n for r in rel.collect()) == ledger.count()
+
+
+def test_classifier_routing_and_fallback(spark):
+    # Made-up ratings, requests and training rows.
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+
+    from boutlake.operators import scoring as S
+    from boutlake.plans.models import score_with_models
+
+    schema = "name_key string, " + ", ".join(f"{n} double" for n, _ in S.WEIGHTS)
+    ratings = spark.createDataFrame([("ann", *[0.6] * 8), ("bea", *[0.4] * 8)], schema)
+    reqs = spark.createDataFrame(
+        [(1, "Ann", "Bea", "lr"), (2, "Ann", "Bea", "xgb"), (3, "Ann", "Bea", None), (4, "Ann", "Zed", "lr"), (5, "Ann", "Bea", "ensemble")],
+        "request_id long, fighter_a string, fighter_b string, model string",
+    ).withColumn("requested_at", F.current_timestamp())
+    train = spark.createDataFrame(
+        [tuple([float(i % 2)] + [((i % 2) - 0.5) * (k + 1) / 10 for k in range(8)]) for i in range(40)],
+        "label double, " + ", ".join(f"{c} double" for c in S.DIFF_COLUMNS),
+    )
+    lr = Pipeline(stages=[VectorAssembler(inputCols=S.DIFF_COLUMNS, outputCol="features"),
+                          LogisticRegression(featuresCol="features", labelCol="label")]).fit(train)
+    out = {r.request_id: r for r in score_with_models(S.score_requests(reqs, ratings), {"lr": lr}).collect()}
+    assert out[1].model_used == "lr" and out[1].prob_a > 0.5 and out[1].predicted_winner == "Ann"
+    assert out[2].model_used == "stat" and out[3].model_used == "stat"
+    assert out[4].status == "unknown_fighter" and out[4].model_used is None and out[4].prob_a is None
+    assert out[5].model_used == "ensemble" and out[5].prob_a == out[1].prob_a
+    assert abs(out[1].prob_a + out[1].prob_b - 1) < 1e-9

@@ -21,12 +21,18 @@ ORACLE_QUERIES = [
 # Queries whose SQL agrees up to one unit in the last rounded place: their
 # rounded numbers come from means of doubles, and a mean that lands within
 # rounding error of a tie can round either way depending on summation order.
-ROUNDING_TOLERANT_QUERIES = {"matchup_scores": 1e-4, "matchup_verdicts": 1e-4, "score_contributions": 1e-3}
+ROUNDING_TOLERANT_QUERIES = {
+    "matchup_scores": 1e-4, "matchup_verdicts": 1e-4, "score_contributions": 1e-3,
+    "prediction_ledger": 1e-4, "ledger_metrics": 1e-4, "reliability_table": 1e-4, "strategy_returns": 1e-4,
+}
+
+# Columns stamped with the run time, left out of the comparison.
+RUN_TIME_COLUMNS = {"predicted_at", "computed_at"}
 
 # Shared parts, filled into the statements that name them.
 SHARED_PARTS = [
     "fighter_appearances", "history_fights", "history_passing", "odds_outcomes", "bookmaker_margins",
-    "sharpest_bookmaker", "fighter_ratings", "scored_requests", "matchup_scores",
+    "sharpest_bookmaker", "fighter_ratings", "scored_requests", "matchup_scores", "ledger_scored",
 ]
 
 

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from boutlake.plans import history, odds, predict
-from boutlake.plans.oracles import ORACLE_QUERIES, ROUNDING_TOLERANT_QUERIES, oracle_sql
+from boutlake.plans.oracles import ORACLE_QUERIES, ROUNDING_TOLERANT_QUERIES, RUN_TIME_COLUMNS, oracle_sql
 
 JOBS = {
     "fight_keys": history.fight_keys,
@@ -41,6 +41,10 @@ JOBS = {
     "matchup_scores": predict.matchup_scores,
     "matchup_verdicts": predict.matchup_verdicts,
     "score_contributions": predict.score_contributions,
+    "prediction_ledger": predict.prediction_ledger,
+    "ledger_metrics": predict.ledger_metrics,
+    "reliability_table": predict.reliability_table,
+    "strategy_returns": predict.strategy_returns,
 }
 
 
@@ -94,7 +98,9 @@ def test_job_matches_sql_within_rounding(spark, name, dataset):
     d = os.path.join(data_root(), dataset)
     tol = ROUNDING_TOLERANT_QUERIES[name] * 1.0001
     expected = sorted((tuple(r) for r in _connect(d).execute(oracle_sql(name)).fetchall()), key=_key)
-    got = sorted((tuple(r) for r in JOBS[name](spark, d).collect()), key=_key)
+    job = JOBS[name](spark, d)
+    job = job.select(*[c for c in job.columns if c not in RUN_TIME_COLUMNS])
+    got = sorted((tuple(r) for r in job.collect()), key=_key)
     assert len(got) == len(expected)
     for g, e in zip(got, expected):
         assert _key(g) == _key(e)

@@ -22,7 +22,7 @@ from boutlake.plans import history as HP
 from boutlake.plans import odds as OP
 from boutlake.sources.files import write_csv
 from boutlake.sources.store import FightStore, count_rows, stage
-from boutlake.sources.tables import new_workspace, read_table
+from boutlake.sources.tables import new_workspace, read_table, spread
 
 DEFAULT_AS_OF = "2025-03-07T00:00:00Z"
 
@@ -97,7 +97,8 @@ class CardContext:
         self.as_of = as_of
         self.ts = OP.as_of_ts(as_of)
         self.ws = workspace
-        cur = stage(spark, current_pages(spark, data_dir, as_of), os.path.join(workspace, "pages"))
+        # Pages are parsed by Python UDFs: spread the staged table over all cores.
+        cur = spread(stage(spark, current_pages(spark, data_dir, as_of), os.path.join(workspace, "pages")))
         self.current = cur
         self.profiles = stage(spark, P.extract_profiles(cur, self.ts), os.path.join(workspace, "profiles"))
         self.roster = stage(spark, P.extract_roster(cur), os.path.join(workspace, "roster"))
@@ -162,7 +163,7 @@ def roster_profile_export(spark: SparkSession, data_dir: str, as_of: str = DEFAU
     """Whole-roster job: every roster link with a current profile page,
     exported as one profile row per fighter to a headed CSV."""
     ws = new_workspace(spark, "roster_profile_export")
-    cur = stage(spark, current_pages(spark, data_dir, as_of), os.path.join(ws, "pages"))
+    cur = spread(stage(spark, current_pages(spark, data_dir, as_of), os.path.join(ws, "pages")))
     links = P.extract_roster(cur).select("profile_url").distinct()
     prof = P.extract_profiles(cur, OP.as_of_ts(as_of))
     rows = prof.join(links, "profile_url", "left_semi").select(*ROSTER_EXPORT_COLUMNS)

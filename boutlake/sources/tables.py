@@ -79,10 +79,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    df = reader.parquet(table_path(data_dir, name))
-    target = spark.sparkContext.defaultParallelism
+    return spread(reader.parquet(table_path(data_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the session's parallelism when it has fewer
+    partitions than that (a table stored as one or a few files or row
+    groups); left as it is otherwise.  Use it on file-backed data before
+    heavy per-row work."""
+    target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        df = df.repartition(target)
+        return df.repartition(target)
     return df
 
 

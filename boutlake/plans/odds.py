@@ -123,9 +123,12 @@ def odds_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = new_workspace(spark, "odds_refresh")
     rows = current_odds(normalised(spark, data_dir))
     staged = stage(spark, rows, os.path.join(ws, "_refresh"))
-    files = staged.select("snapshot_file").distinct()
-    payload = archive(spark, data_dir).join(F.broadcast(files), "snapshot_file", "left_semi")
-    write_archive(spark, payload, os.path.join(ws, "archive"))
+    # The newest snapshot is one file (one per UTC second): a literal filter
+    # on its name reaches the Parquet scan and skips other row groups.
+    names = [r[0] for r in staged.select("snapshot_file").distinct().collect()]
+    if names:
+        payload = archive(spark, data_dir).where(F.col("snapshot_file").isin(names))
+        write_archive(spark, payload, os.path.join(ws, "archive"))
     publish_current_odds(spark, staged, ws)
     path = os.path.join(ws, "current_odds")
     return spark.read.parquet(path) if path_exists(spark, path) else staged

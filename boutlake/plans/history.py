@@ -140,14 +140,16 @@ def build_feature_table(store: FightStore, replace: bool = True, built_at=None)
     fights_df = store.fights()
     if fights_df.limit(1).count() == 0:
         raise ValueError("the fights table is empty")
-    existing = None if replace else store.read("features")
+    if replace:
+        # Nothing reads the features folder here, so it is written directly.
+        written = store.write(feat.all_features(fights_df, built_at), "features")
+        return count_rows(written)
+    existing = store.read("features")
     todo = fights_df if existing is None else fights_df.join(existing.select("fight_id"), "fight_id", "left_anti")
-    rows = feat.all_features(todo, built_at)
-    staged = stage(store.spark, rows, store.path("_staging_features"))
+    # The new rows are staged first: the anti join reads the folder they go to.
+    staged = stage(store.spark, feat.all_features(todo, built_at), store.path("_staging_features"))
     n = count_rows(staged)
-    if existing is None:
-        staged.write.mode("overwrite").parquet(store.path("features"))
-    elif n:
+    if n:
         staged.write.mode("append").parquet(store.path("features"))
     return n
 

@@ -157,3 +157,13 @@ def test_classifier_routing_and_fallback(spark):
     assert out[4].status == "unknown_fighter" and out[4].model_used is None and out[4].prob_a is None
     assert out[5].model_used == "ensemble" and out[5].prob_a == out[1].prob_a
     assert abs(out[1].prob_a + out[1].prob_b - 1) < 1e-9
+
+
+def test_feature_build_replace_and_append(spark, small_dir):
+    store = FightStore(spark, new_workspace(spark, "test_features"))
+    store.write(history.load_fights(spark, small_dir), "history")
+    n = history.build_feature_table(store, replace=True)
+    assert n == count_rows(store.history())
+    assert history.build_feature_table(store, replace=False) == 0
+    assert count_rows(store.read("features")) == n
+    assert history.build_feature_table(store, replace=True) == n

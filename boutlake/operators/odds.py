@@ -291,3 +291,28 @@ def closing_lines(normalised: DataFrame) -> DataFrame:
         F.col("c.no_vig_1").alias("close_no_vig_1"),
         (F.col("c.no_vig_1") - F.col("o.no_vig_1")).alias("move_1"),
     )
+
+
+def bookmaker_margin_summary(margins: DataFrame, sharpest: DataFrame) -> DataFrame:
+    """Per bookmaker: archived events it priced on the who-wins market with
+    two or more prices, its mean and lowest margin there, and how many of
+    those events it was the sharpest book for (and what share).
+
+    One aggregate per bookmaker over the margin rows (combined on the map
+    side) joined to one per bookmaker over the sharpest choices.
+    """
+    eligible = margins.where(F.col("eligible"))
+    per_book = eligible.groupBy("bookmaker").agg(
+        F.count_distinct("snapshot_file", "event_id").alias("n_events"),
+        F.avg("vig").alias("mean_vig"),
+        F.min("vig").alias("min_vig"),
+    )
+    wins = sharpest.groupBy("bookmaker").agg(F.count(F.lit(1)).alias("n_sharpest"))
+    return per_book.join(wins, "bookmaker", "left").select(
+        "bookmaker",
+        "n_events",
+        "mean_vig",
+        "min_vig",
+        F.coalesce(F.col("n_sharpest"), F.lit(0)).cast("bigint").alias("n_sharpest"),
+        (F.coalesce(F.col("n_sharpest"), F.lit(0)) / F.col("n_events")).alias("sharpest_share"),
+    )

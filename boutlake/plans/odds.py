@@ -153,3 +153,11 @@ def fresh_odds_snapshot(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
     return best.where(F.col("snapshot_ts").isNotNull()).select(
         "snapshot_file", "snapshot_ts", age.alias("age_seconds"), (age < ODDS_LIFETIME_SECONDS).alias("fresh")
     )
+
+
+def bookmaker_margin_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each bookmaker prices the who-wins market across the archive:
+    events priced, mean and lowest margin, and how often it was sharpest."""
+    return odds.bookmaker_margin_summary(
+        bookmaker_margins(spark, data_dir), sharpest_bookmaker(spark, data_dir)
+    )

@@ -38,6 +38,7 @@ JOBS = {
     "normalise_odds": odds.normalise_odds,
     "odds_dropped_events": odds.odds_dropped_events,
     "snapshot_listing": odds.snapshot_listing,
+    "bookmaker_margin_summary": odds.bookmaker_margin_summary,
     "matchup_scores": predict.matchup_scores,
     "matchup_verdicts": predict.matchup_verdicts,
     "score_contributions": predict.score_contributions,

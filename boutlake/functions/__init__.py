@@ -20,6 +20,7 @@ from boutlake.functions.text import (
     parse_int,
     strip,
     strip_lower,
+    utc_date,
 )
 
 __all__ = [
@@ -36,4 +37,5 @@ __all__ = [
     "round_half_even",
     "strip",
     "strip_lower",
+    "utc_date",
 ]

@@ -68,6 +68,12 @@ def parse_bool_flag(c: Column | str) -> Column:
     return F.coalesce(strip_lower(c).isin("true", "1"), F.lit(False))
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone
+    (``to_date`` would use the session's zone)."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
+
+
 def parse_event_date(c: Column | str) -> Column:
     """A bout date written ``YYYY-MM-DD`` or ``M/D/YYYY`` (leading zeros
     optional).  Other text, impossible dates and NULL give NULL."""

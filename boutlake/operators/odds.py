@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boutlake.functions import decimal_odds, implied_prob, no_vig_pair, round_half_even, strip_lower
+from boutlake.functions import decimal_odds, implied_prob, no_vig_pair, round_half_even, strip_lower, utc_date
 
 # Name of an archived payload file, carrying the fetch time in UTC.
 SNAPSHOT_NAME = r"^odds_(\d{8}T\d{6}Z)\.json$"
@@ -231,7 +231,7 @@ def snapshot_listing(archive: DataFrame) -> DataFrame:
     )
     g = g.withColumn("snapshot_ts", ts)
     return g.select(
-        "snapshot_file", "snapshot_ts", F.to_date("snapshot_ts").alias("snapshot_date"), "n_events", "n_rows",
+        "snapshot_file", "snapshot_ts", utc_date(F.col("snapshot_ts")).alias("snapshot_date"), "n_events", "n_rows",
         "first_received_at", "last_received_at",
         (F.col("first_received_at") > F.col("snapshot_ts") + F.expr("INTERVAL 1 HOUR")).alias("late"),
     ).orderBy("snapshot_ts")

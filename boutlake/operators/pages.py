@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boutlake.functions import parse_double, round_half_even, strip
+from boutlake.functions import parse_double, round_half_even, strip, utc_date
 from boutlake.functions import html as H
 
 PAGE_LIFETIME_SECONDS = 6 * 3600
@@ -204,7 +204,7 @@ def dob_date(c: Column) -> Column:
 
 def age_years(dob: Column, as_of: Column) -> Column:
     """Whole days from birth to ``as_of`` over 365.25, 1 place."""
-    return round_half_even(F.datediff(F.to_date(as_of), dob) / 365.25, 1)
+    return round_half_even(F.datediff(utc_date(as_of), dob) / 365.25, 1)
 
 
 def standardise_measures(raw: DataFrame, as_of: Column) -> DataFrame:

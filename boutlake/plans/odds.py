@@ -16,6 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boutlake.functions import utc_date
 from boutlake.operators import odds
 from boutlake.sources.files import write_csv
 from boutlake.sources.store import count_rows, stage
@@ -87,7 +88,7 @@ def write_archive(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame
     snapshot is stored once, under its UTC second."""
     once = raw.dropDuplicates(["snapshot_file", "id"])
     stamped = once.withColumn("snapshot_ts", odds.snapshot_time(F.col("snapshot_file"))).withColumn(
-        "snapshot_date", F.to_date("snapshot_ts")
+        "snapshot_date", utc_date(F.col("snapshot_ts"))
     )
     stamped.write.mode("append").partitionBy("snapshot_date").parquet(folder)
     return spark.read.parquet(folder)

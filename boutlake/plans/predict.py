@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boutlake.functions import utc_date
 from boutlake.operators import evaluation as E
 from boutlake.operators import fighters
 from boutlake.operators import scoring as S
@@ -73,7 +74,7 @@ def request_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions partitioned by request date."""
     out = predictions_with_stat(scored_requests(spark, data_dir))
     folder = os.path.join(new_workspace(spark, "request_predictions"), "predictions")
-    out.withColumn("request_date", F.to_date("requested_at")).write.mode("overwrite").partitionBy(
+    out.withColumn("request_date", utc_date(F.col("requested_at"))).write.mode("overwrite").partitionBy(
         "request_date"
     ).parquet(folder)
     return spark.read.parquet(folder).select(*PREDICTION_COLUMNS)

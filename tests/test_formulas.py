@@ -178,3 +178,16 @@ def test_distributed_medians_match_one_task_median(spark):
     exact = feat.exact_medians(df, ["a", "b", "c", "d"])
     row = df.agg(*[F.median(c).alias(c) for c in "abcd"]).first()
     assert exact == {c: row[c] for c in "abcd"}
+
+
+def test_utc_date_ignores_session_zone(spark):
+    from boutlake.functions import utc_date
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = spark.createDataFrame([("2025-03-07T00:00:00Z",), ("2025-03-06T23:59:59Z",)], "t string")
+        got = [str(r[0]) for r in df.select(utc_date(F.col("t").try_cast("timestamp"))).collect()]
+        assert got == ["2025-03-07", "2025-03-06"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

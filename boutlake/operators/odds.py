@@ -316,3 +316,21 @@ def bookmaker_margin_summary(margins: DataFrame, sharpest: DataFrame) -> DataFra
         F.coalesce(F.col("n_sharpest"), F.lit(0)).cast("bigint").alias("n_sharpest"),
         (F.coalesce(F.col("n_sharpest"), F.lit(0)) / F.col("n_events")).alias("sharpest_share"),
     )
+
+
+ODDS_LIFETIME_SECONDS = 30 * 60
+
+
+def fresh_snapshot(archive: DataFrame, as_of: Column) -> DataFrame:
+    """The newest snapshot received by ``as_of`` (greatest file-name time at
+    or before it) with its age in whole seconds and whether it is younger
+    than the 30-minute odds lifetime.  No row when there is none."""
+    ts = snapshot_time(F.col("snapshot_file"), strict=False)
+    cands = archive.where(F.col("received_at") <= as_of).select("snapshot_file", ts.alias("ts"))
+    best = cands.where(F.col("ts") <= as_of).agg(
+        F.max_by("snapshot_file", "ts").alias("snapshot_file"), F.max("ts").alias("snapshot_ts")
+    )
+    age = (F.unix_seconds(as_of) - F.unix_seconds(F.col("snapshot_ts"))).cast("bigint")
+    return best.where(F.col("snapshot_ts").isNotNull()).select(
+        "snapshot_file", "snapshot_ts", age.alias("age_seconds"), (age < ODDS_LIFETIME_SECONDS).alias("fresh")
+    )

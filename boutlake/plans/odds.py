@@ -23,7 +23,6 @@ from boutlake.sources.store import count_rows, stage
 from boutlake.sources.tables import new_workspace, path_exists, read_table
 
 DEFAULT_AS_OF = "2025-03-07T00:00:00Z"
-ODDS_LIFETIME_SECONDS = 30 * 60
 
 EVENT_KEY = ["snapshot_file", "event_id"]
 
@@ -144,16 +143,7 @@ def closing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def fresh_odds_snapshot(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Whether the newest snapshot received by ``as_of`` is still fresh under
     the 30-minute odds lifetime.  No row when there is none."""
-    t = as_of_ts(as_of)
-    ts = odds.snapshot_time(F.col("snapshot_file"), strict=False)
-    cands = archive(spark, data_dir).where(F.col("received_at") <= t).select("snapshot_file", ts.alias("ts"))
-    best = cands.where(F.col("ts") <= t).agg(
-        F.max_by("snapshot_file", "ts").alias("snapshot_file"), F.max("ts").alias("snapshot_ts")
-    )
-    age = (F.unix_timestamp(t) - F.unix_timestamp("snapshot_ts")).cast("bigint")
-    return best.where(F.col("snapshot_ts").isNotNull()).select(
-        "snapshot_file", "snapshot_ts", age.alias("age_seconds"), (age < ODDS_LIFETIME_SECONDS).alias("fresh")
-    )
+    return odds.fresh_snapshot(archive(spark, data_dir), as_of_ts(as_of))
 
 
 def bookmaker_margin_summary(spark: SparkSession, data_dir: str) -> DataFrame:

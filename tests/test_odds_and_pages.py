@@ -216,3 +216,38 @@ def test_resolve_urls_matches_brute_force(spark):
     qdf = spark.createDataFrame([(q,) for q in queries], "query_name string")
     got = {r.query_name: r.profile_url for r in P.resolve_fighter_urls(qdf, rdf).collect()}
     assert got == _brute_resolve(queries, roster)
+
+
+def test_capture_audit_reasons(spark):
+    # Made-up captures: missing, blank, an error page, a cut-off page and a good one.
+    t = dt.datetime(2025, 3, 1, tzinfo=UTC)
+    rows = [
+        ("u1", None, t),
+        ("u2", "  \n ", t),
+        ("u3", "<html><body><h1> 404 Not Found</h1></body></html>", t),
+        ("u4", "<html><body><table><tr><td>cut", t),
+        ("u5", "<html><body><h1>Fight Night 404</h1></body></HTML>", t),
+        ("u6", "<HTML><body><h1><b>503</b> Service</h1></body></html>", t),
+        ("u3", "<html><body><h1> 404 Not Found</h1></body></html>", t),
+    ]
+    df = spark.createDataFrame(rows, "url string, html string, fetched_at timestamp")
+    got = {r.url: r.problem for r in P.page_capture_audit(df).collect()}
+    # u6's heading text is "503Service" (text nodes joined without a separator), so it is not an error page.
+    assert got == {"u1": "null_html", "u2": "empty_html", "u3": "http_error", "u4": "truncated"}
+
+
+def test_fresh_odds_snapshot_rules(spark):
+    from boutlake.plans import odds as OP
+
+    as_of = OP.as_of_ts("2025-03-07T00:00:00Z")
+    files = [
+        ("odds_20250306T233500Z.json", dt.datetime(2025, 3, 6, 23, 35, 10, tzinfo=UTC)),
+        ("odds_20250306T234000Z.json", dt.datetime(2025, 3, 7, 2, 0, tzinfo=UTC)),
+        ("odds_20250307T010000Z.json", dt.datetime(2025, 3, 6, 23, 0, tzinfo=UTC)),
+    ]
+    df = spark.createDataFrame([(f, r, "e1") for f, r in files], "snapshot_file string, received_at timestamp, id string")
+    rows = O.fresh_snapshot(df, as_of).collect()
+    # The late file (received after as_of) and the future-named file do not count.
+    assert [(r.snapshot_file, r.age_seconds, r.fresh) for r in rows] == [("odds_20250306T233500Z.json", 1500, True)]
+    old = O.fresh_snapshot(df, OP.as_of_ts("2025-03-07T00:05:00Z")).first()
+    assert old.age_seconds == 1800 and old.fresh is False

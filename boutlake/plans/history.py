@@ -102,6 +102,22 @@ def history_append_new(spark: SparkSession, data_dir: str, split_date: str = "20
     return store.history().join(pre, "fight_id", "left_anti").select(*APPEND_COLUMNS)
 
 
+def load_history_csv(spark: SparkSession, csv_path: str, store_root: str, replace: bool = False, strict: bool = False) -> int:
+    """Ingest a headed CSV export into the fights store at ``store_root``:
+    conform, reject, de-duplicate, then either replace the history or append
+    only fights whose key it lacks.  Returns the number of rows inserted; a
+    second load of the same export inserts nothing."""
+    from boutlake.sources.files import read_history_csv
+
+    fights_df = hist.history_load(read_history_csv(spark, csv_path), strict=strict)
+    store = FightStore(spark, store_root)
+    if replace or store.history() is None:
+        staged = stage(spark, fights_df, store.path("_staging_load"))
+        store.write(staged, "history")
+        return count_rows(store.history())
+    return append_history(store, fights_df)
+
+
 # --- features ----------------------------------------------------------------
 
 

@@ -54,3 +54,17 @@ def test_current_odds_csv_reads_back_typed(spark, small_dir):
     back = read_current_odds_csv(spark, folder)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, rows.collect()), key=repr)
     assert dict(back.dtypes)["vig"] == "double" and dict(back.dtypes)["fetched_at"] == "timestamp"
+
+
+def test_csv_load_into_store_is_repeatable(spark, small_dir):
+    from boutlake.plans.history import load_fights, load_history_csv
+    from boutlake.sources.tables import new_workspace
+
+    raw = read_table(spark, small_dir, "fight_history_raw")
+    folder = tempfile.mkdtemp(prefix="export-")
+    raw.orderBy("line_no").toPandas().drop(columns=["line_no"]).to_csv(os.path.join(folder, "export.csv"), index=False)
+    root = new_workspace(spark, "test_csv_load")
+    n = load_history_csv(spark, folder, root)
+    assert n == load_fights(spark, small_dir).count()
+    assert load_history_csv(spark, folder, root) == 0
+    assert load_history_csv(spark, folder, root, replace=True) == n

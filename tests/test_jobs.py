@@ -167,3 +167,21 @@ def test_feature_build_replace_and_append(spark, small_dir):
     assert history.build_feature_table(store, replace=False) == 0
     assert count_rows(store.read("features")) == n
     assert history.build_feature_table(store, replace=True) == n
+
+
+def test_stream_reads_json_payload_files(spark, small_dir):
+    import json as _json
+
+    raw = spark.read.parquet(os.path.join(small_dir, "odds_snapshots.parquet")).dropDuplicates(["snapshot_file", "id"])
+    landing = tempfile.mkdtemp(prefix="landing-json-")
+    by_file: dict[str, list] = {}
+    for r in raw.drop("received_at").collect():
+        d = r.asDict(recursive=True)
+        by_file.setdefault(d.pop("snapshot_file"), []).append(d)
+    for name, events in by_file.items():
+        with open(os.path.join(landing, name), "w") as f:
+            _json.dump(events, f)
+    store = run_odds_stream(spark, landing, new_workspace(spark, "test_stream_json"), max_files_per_trigger=50, file_format="json")
+    got = sorted(map(tuple, history_rows(store).collect()))
+    want = sorted(map(tuple, O.normalise_odds(raw).collect()))
+    assert got == want

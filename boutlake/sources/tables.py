@@ -87,8 +87,13 @@ def spread(df: DataFrame) -> DataFrame:
     partitions than that (a table stored as one or a few files or row
     groups); left as it is otherwise.  Use it on file-backed data before
     heavy per-row work."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) leave the layout to Spark.
+        return df
+    if partitions < target:
         return df.repartition(target)
     return df
 

@@ -221,18 +221,26 @@ def snapshot_scan(events: DataFrame) -> DataFrame:
 
 def snapshot_listing(archive: DataFrame) -> DataFrame:
     """One row per snapshot file, in time order: events, stored rows,
-    arrival range and whether it arrived more than an hour late."""
-    ts = snapshot_time(F.col("snapshot_file"))
-    g = archive.groupBy("snapshot_file").agg(
-        F.count_distinct("id").alias("n_events"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.min("received_at").alias("first_received_at"),
-        F.max("received_at").alias("last_received_at"),
+    arrival range and whether it arrived more than an hour late.
+
+    Two plain aggregates (per file and event, then per file) instead of a
+    distinct count next to other aggregates, which would expand every row.
+    """
+    per_event = archive.groupBy("snapshot_file", "id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min("received_at").alias("_first"),
+        F.max("received_at").alias("_last"),
+    )
+    g = per_event.groupBy("snapshot_file").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.sum("_rows").alias("n_rows"),
+        F.min("_first").alias("first_received_at"),
+        F.max("_last").alias("last_received_at"),
     )
-    g = g.withColumn("snapshot_ts", ts)
+    g = g.withColumn("snapshot_ts", snapshot_time(F.col("snapshot_file")))
     return g.select(
-        "snapshot_file", "snapshot_ts", utc_date(F.col("snapshot_ts")).alias("snapshot_date"), "n_events", "n_rows",
-        "first_received_at", "last_received_at",
+        "snapshot_file", "snapshot_ts", utc_date(F.col("snapshot_ts")).alias("snapshot_date"), "n_events",
+        F.col("n_rows").cast("bigint").alias("n_rows"), "first_received_at", "last_received_at",
         (F.col("first_received_at") > F.col("snapshot_ts") + F.expr("INTERVAL 1 HOUR")).alias("late"),
     ).orderBy("snapshot_ts")
 

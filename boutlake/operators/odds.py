@@ -310,10 +310,15 @@ def bookmaker_margin_summary(margins: DataFrame, sharpest: DataFrame) -> DataFra
     side) joined to one per bookmaker over the sharpest choices.
     """
     eligible = margins.where(F.col("eligible"))
-    per_book = eligible.groupBy("bookmaker").agg(
-        F.count_distinct("snapshot_file", "event_id").alias("n_events"),
-        F.avg("vig").alias("mean_vig"),
-        F.min("vig").alias("min_vig"),
+    # Per bookmaker and event first, then per bookmaker: no row expansion
+    # for the distinct event count.
+    per_event = eligible.groupBy("bookmaker", "snapshot_file", "event_id").agg(
+        F.sum("vig").alias("_sum"), F.count(F.lit(1)).alias("_n"), F.min("vig").alias("_min")
+    )
+    per_book = per_event.groupBy("bookmaker").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        (F.sum("_sum") / F.sum("_n")).alias("mean_vig"),
+        F.min("_min").alias("min_vig"),
     )
     wins = sharpest.groupBy("bookmaker").agg(F.count(F.lit(1)).alias("n_sharpest"))
     return per_book.join(wins, "bookmaker", "left").select(

@@ -21,6 +21,7 @@ from boutlake.sources.tables import new_workspace, read_table
 
 
 def raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw results export (all text) in ``data_dir``."""
     return read_table(spark, data_dir, "fight_history_raw")
 
 

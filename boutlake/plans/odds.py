@@ -28,6 +28,7 @@ EVENT_KEY = ["snapshot_file", "event_id"]
 
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The odds archive in ``data_dir``, read with its explicit nested schema."""
     return read_table(spark, data_dir, "odds_snapshots")
 
 
@@ -55,6 +56,8 @@ def sharpest_bookmaker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalised(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
+    """Normalised rows of every archived event (copies removed), with
+    ``extra`` archive columns carried along."""
     return odds.normalise_odds(archive(spark, data_dir), extra).distinct()
 
 

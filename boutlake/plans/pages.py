@@ -28,10 +28,12 @@ DEFAULT_AS_OF = "2025-03-07T00:00:00Z"
 
 
 def captured(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every captured page in ``data_dir``."""
     return read_table(spark, data_dir, "captured_pages")
 
 
 def current_pages(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The newest usable capture of every URL as of ``as_of``."""
     return P.fresh_captures(captured(spark, data_dir), OP.as_of_ts(as_of))
 
 

@@ -27,14 +27,17 @@ DEFAULT_CUTOFF = "2023-01-01"
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matchup request log in ``data_dir``."""
     return read_table(spark, data_dir, "matchup_requests")
 
 
 def ratings_of(fights_df: DataFrame) -> DataFrame:
+    """Rating inputs of every fighter of ``fights_df`` (one aggregate)."""
     return fighters.fighter_ratings(fighters.fight_appearances(fights_df))
 
 
 def scored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request with its ratings, status and fixed-weight score."""
     return S.score_requests(requests(spark, data_dir), ratings_of(HP.load_fights(spark, data_dir)))
 
 

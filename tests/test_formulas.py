@@ -191,3 +191,28 @@ def test_utc_date_ignores_session_zone(spark):
         assert got == ["2025-03-07", "2025-03-06"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_rejects_and_dedupe_rules(spark):
+    # Made-up export rows: repeats differing in name case and padding, another
+    # date spelling of the same bout, and rows failing several rules.
+    cols = "line_no long, Date string, RedFighter string, BlueFighter string, Winner string, WeightClass string, NumberOfRounds string, TitleBout string, Gender string"
+    rows = [
+        (1, "2024-03-09", "Ana Cruz", "Bo Lind", "Red", "Lightweight", "3", "False", "MALE"),
+        (2, "2024-03-09", " ANA CRUZ", "bo lind ", "Red", "Lightweight", "3.0", "False", "MALE"),
+        (3, "3/9/2024", "Ana Cruz", "Bo Lind", "Red", "Lightweight", "3", "False", "MALE"),
+        (4, "TBD", "  ", "Cy", None, " ", "x", None, "MALE"),
+        (5, None, "Dee", "Eve", "Blue", "Flyweight", "5", "True", "FEMALE"),
+    ]
+    raw = spark.createDataFrame(rows, cols)
+    conformed = hist.conform_columns(raw)
+    rejects = {r.line_no: r.reasons for r in hist.history_rejects(conformed).collect()}
+    assert rejects == {
+        4: ["bad_date", "missing_red", "missing_rounds", "missing_weight_class", "missing_winner"],
+        5: ["bad_date"],
+    }
+    kept = {r.line_no: r.n_dropped for r in hist.dedupe_fights(hist.passing_rows(conformed)).collect()}
+    assert kept == {1: 1, 3: 0}
+    fights = hist.history_load(raw).collect()
+    assert sorted(r.line_no for r in fights) == [1, 3]
+    assert all(r.number_of_rounds == 3 and r.label == 1 for r in fights)

@@ -185,3 +185,22 @@ def test_stream_reads_json_payload_files(spark, small_dir):
     got = sorted(map(tuple, history_rows(store).collect()))
     want = sorted(map(tuple, O.normalise_odds(raw).collect()))
     assert got == want
+
+
+def test_approximate_medians_within_rank_tolerance(spark, mid_dir):
+    from boutlake.operators import features as feat
+
+    f = feat.all_features(history.load_fights(spark, mid_dir))
+    dbl = f.select(*[F.col(c).cast("double").alias(c) for c in feat.FEATURE_COLUMNS])
+    approx = feat.column_medians(dbl, feat.FEATURE_COLUMNS, exact=False)
+    pdf = dbl.toPandas()
+    for c in feat.FEATURE_COLUMNS:
+        vals = sorted(v for v in pdf[c].tolist() if v == v)
+        if not vals:
+            assert approx[c] is None
+            continue
+        n = len(vals)
+        assert approx[c] in vals
+        # Some rank (1-based) holding the fill value lies within 0.01 n of n / 2.
+        ranks = [i + 1 for i, v in enumerate(vals) if v == approx[c]]
+        assert min(abs(r - n / 2) for r in ranks) <= 0.01 * n

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
 
-from pyspark.sql import Column, DataFrame
+import boutlake
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boutlake.sources.tables import new_workspace, table_path
@@ -13,7 +16,21 @@ from boutlake.sources.tables import new_workspace, table_path
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 
 
-def read(spark, data_dir: str, name: str) -> DataFrame:
+_shipped: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this library to the Python workers, once per application, so that
+    they need no installed copy.  Call it before running Python in tasks."""
+    application = spark.sparkContext.applicationId
+    if application not in _shipped:
+        package = os.path.dirname(boutlake.__file__)
+        archive = os.path.join(tempfile.mkdtemp(prefix="boutlake-"), "boutlake")
+        spark.sparkContext.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(package), os.path.basename(package)))
+        _shipped.add(application)
+
+
+def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a dataset folder, in the layout Spark's scan gives it."""
     return spark.read.parquet(table_path(data_dir, name))
 

@@ -11,8 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boutlake.llm.common import read, staged
+from boutlake.llm.common import read, staged, tokenizer_file
+from boutlake.llm.language import keep_identified
+from boutlake.llm.packing import TOKENIZER, digest, pack
 from boutlake.llm.quality import keep_good_documents
+from boutlake.llm.secrets import redact
+from boutlake.llm.simhash import keep_one_per_group
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -20,7 +24,33 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     return keep_good_documents(docs)
 
 
-STAGES = [("quality rules", quality_rules)]
+def language_id(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents whose language can be told."""
+    return keep_identified(docs)
+
+
+def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of every group of near-duplicates."""
+    return keep_one_per_group(docs)
+
+
+def secret_scan(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """All documents, with the secrets in their texts replaced."""
+    return redact(docs)
+
+
+def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Every piece of the documents' tokens, placed in training sequences."""
+    return digest(pack(docs, tokenizer_file(TOKENIZER)))
+
+
+STAGES = [
+    ("quality rules", quality_rules),
+    ("language ID", language_id),
+    ("SimHash near-dedup", near_duplicates),
+    ("secret scans", secret_scan),
+    ("packing", packing),
+]
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -223,10 +223,11 @@ def main_text(html: str | None, weights: np.ndarray) -> str:
     odds = np.clip(np.array([look(b) for b in found]) @ weights, -2, 2) + np.array([b[3] for b in found])
     edges, last = [], {}
     for i, block in enumerate(found):
-        if i:
-            edges.append((i - 1, i, ADJACENT))
+        near = [(i - 1, ADJACENT)] if i else []
         if block[4] in last:
-            edges.append((last[block[4]], i, SAME_PARENT))
+            near.append((last[block[4]], SAME_PARENT))
+        # Blocks that their markup sets apart are cheap to tell apart.
+        edges += [(k, i, cost * float(np.exp(-abs(found[k][3] - block[3]) / 2))) for k, cost in near]
         last[block[4]] = i
     return "\n\n".join(b[0] for b, keep in zip(found, cheapest_labels(odds.tolist(), edges)) if keep)
 

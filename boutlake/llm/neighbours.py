@@ -50,14 +50,14 @@ def usable_vectors(vectors: pd.Series, length: int | None = None) -> tuple[np.nd
 
 def choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
     """At most ``count`` distinct vectors, chosen by a hash of their values."""
-    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    rows = (
-        vectors.filter(finite & F.exists("embedding", lambda x: x != 0)).select(F.xxhash64("embedding").alias("h"), "embedding")
-        .distinct().orderBy("h", "embedding").limit(count).collect()
-    )
-    lengths = [len(r["embedding"]) for r in rows]
-    length = max(set(lengths), key=lambda n: (lengths.count(n), n), default=0)
-    return np.array([r["embedding"] for r in rows if len(r["embedding"]) == length], float).reshape(-1, length)
+    usable = vectors.filter(
+        ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists("embedding", lambda x: x != 0)
+    ).withColumn("h", F.xxhash64("embedding"))
+    lowest = [r["h"] for r in usable.select("h").distinct().orderBy("h").limit(count).collect()]
+    rows = usable.filter(F.col("h").isin(lowest)).groupBy("h").agg(F.min("embedding").alias("v")).orderBy("h").collect() if lowest else []
+    lengths = [len(r["v"]) for r in rows]
+    length = max(set(lengths), key=lambda n: (lengths.count(n), n), default=1)
+    return np.array([r["v"] for r in rows if len(r["v"]) == length], float).reshape(-1, length)
 
 
 def places(x: np.ndarray, pivots: np.ndarray, nearest: int) -> np.ndarray:

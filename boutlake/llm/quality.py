@@ -106,9 +106,12 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         "stutters": share("n_stutters", n, 50),
     }
     fields = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    stats = F.struct(*fields, failed.alias("base_failed"), *[v.alias(f"x_{k}") for k, v in x.items()])
     return df.select(
         "row",
-        F.struct(*fields, failed.alias("base_failed"), *[v.alias(f"x_{k}") for k, v in x.items()]).alias("stats"),
+        # Exploding a single element keeps later filters above this point; moved
+        # below it, they would work the statistics out over and over.
+        F.explode(F.array(stats)).alias("stats"),
         F.to_json(F.struct(F.col("row.lang"), F.col("row.source"))).alias("group"),
         F.to_json(F.struct(F.col("row.lang"))).alias("language"),
     )

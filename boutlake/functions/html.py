@@ -44,12 +44,19 @@ class Node:
     def is_(self, tag: str, cls: str | None = None) -> bool:
         return self.tag == tag and (cls is None or cls in self.classes())
 
+    def walk(self):
+        """Elements and texts below this element in document order.  Uses a
+        stack of its own, since pages with unclosed tags nest thousands deep."""
+        todo = self.children[::-1]
+        while todo:
+            c = todo.pop()
+            yield c
+            if isinstance(c, Node):
+                todo.extend(reversed(c.children))
+
     def iter(self):
         """Descendant elements in document order."""
-        for c in self.children:
-            if isinstance(c, Node):
-                yield c
-                yield from c.iter()
+        return (c for c in self.walk() if isinstance(c, Node))
 
     def find_all(self, tag: str, cls: str | None = None) -> list[Node]:
         return [n for n in self.iter() if n.is_(tag, cls)]
@@ -62,15 +69,7 @@ class Node:
 
     def text_nodes(self) -> list[str]:
         """Stripped, non-blank text nodes below this element, in order."""
-        out = []
-        for c in self.children:
-            if isinstance(c, Node):
-                out.extend(c.text_nodes())
-            else:
-                s = c.strip()
-                if s:
-                    out.append(s)
-        return out
+        return [s for c in self.walk() if not isinstance(c, Node) and (s := c.strip())]
 
     def text(self) -> str:
         return "".join(self.text_nodes())

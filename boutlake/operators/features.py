@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boutlake.functions import implied_prob, no_vig_pair
+from boutlake.operators.ranking import running_total
 
 # Fixed stance codes; anything else (other case, unknown, NULL) is -1.
 STANCE_CODES = [("Orthodox", 0), ("Southpaw", 1), ("Switch", 2), ("Open Stance", 3)]
@@ -165,11 +166,9 @@ def feature_matrix(features: DataFrame, settled_only: bool = False, exact: bool
     """Model-ready matrix: the 32 features as doubles, NULLs filled with their
     column's median, plus the label, ordered by ``fight_id``.
 
-    All 32 medians come from one aggregate: a single pass that returns one
-    row of 32 numbers, which the fill then uses as literals.  ``exact``
-    medians hold each column's values in memory; at scale use
-    ``exact=False``, which uses ``percentile_approx`` with a rank error of at
-    most ``1/accuracy`` of the count.
+    The medians come back as one number per column, which the fill then uses as
+    literals.  ``exact=False`` uses ``percentile_approx``, a single pass with a
+    rank error of at most ``1/accuracy`` of the count.
     """
     df = features
     if settled_only:
@@ -183,49 +182,38 @@ def feature_matrix(features: DataFrame, settled_only: bool = False, exact: bool
     return fill_nulls(dbl, fills).orderBy("fight_id")
 
 
-# Above this many values in all, exact medians are taken from distributed
-# ranks instead of Spark's ``median``, whose final merge holds every distinct
-# value of a column in one task.
-MEDIAN_IN_ONE_TASK_LIMIT = 5_000_000
-
-
 def column_medians(df: DataFrame, columns: list[str], exact: bool = True, accuracy: int = 10000) -> dict:
     """Median of each column over its non-NULL values (NULL when it has
     none): exact (mean of the two middle values for an even count) or, with
     ``exact=False``, ``percentile_approx`` with a rank error of at most
-    ``1/accuracy`` of the count.  Returns one number per column.
-
-    The exact path first counts the rows: small inputs use one ``median``
-    aggregate, larger ones ``exact_medians``."""
-    if not exact:
-        row = df.agg(*[F.percentile_approx(c, 0.5, accuracy).alias(c) for c in columns]).first()
-        return {c: row[c] for c in columns}
-    if df.count() * len(columns) <= MEDIAN_IN_ONE_TASK_LIMIT:
-        row = df.agg(*[F.median(c).alias(c) for c in columns]).first()
-        return {c: row[c] for c in columns}
-    return exact_medians(df, columns)
+    ``1/accuracy`` of the count.  Returns one number per column."""
+    if exact:
+        return exact_medians(df, columns)
+    row = df.agg(*[F.percentile_approx(c, 0.5, accuracy).alias(c) for c in columns]).first()
+    return {c: row[c] for c in columns}
 
 
 def exact_medians(df: DataFrame, columns: list[str]) -> dict:
     """Exact medians without gathering a column into one task.
 
-    The columns are unpivoted to ``(column, value)`` rows and numbered in
-    ``(column, value)`` order across range partitions; each column's first
-    rank and count (one row per column, broadcast) locate its one or two
-    middle ranks, whose values are averaged.
+    Equal values of a column are counted first, so a value that most rows
+    share is a single row from then on.  The counts are added up in
+    ``(column, value)`` order across range partitions; a column's median lies
+    where its running total passes the middle ranks.
     """
-    from boutlake.operators.ranking import global_row_number
-
     cells = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v")) for c in columns])
     long = df.select(F.explode(cells).alias("x")).select("x.c", "x.v").where(F.col("v").isNotNull())
-    ranked = global_row_number(long, [F.col("c"), F.col("v")], name="_r")
-    bounds = ranked.groupBy("c").agg(F.min("_r").alias("_lo"), F.count(F.lit(1)).alias("_n"))
-    pos = F.col("_r") - F.col("_lo")
-    middle = ranked.join(F.broadcast(bounds), "c").where(
-        (pos == F.floor((F.col("_n") - 1) / 2)) | (pos == F.floor(F.col("_n") / 2))
+    counts = long.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
+    ranked = running_total(counts, [F.col("c"), F.col("v")], F.col("n"), "_end")
+    bounds = ranked.groupBy("c").agg(F.min(F.col("_end") - F.col("n")).alias("_lo"), F.sum("n").alias("_total"))
+    end = F.col("_end") - F.col("_lo")
+    holds = lambda rank: (rank >= end - F.col("n")) & (rank < end)
+    lower, upper = F.floor((F.col("_total") - 1) / 2), F.floor(F.col("_total") / 2)
+    found = ranked.join(F.broadcast(bounds), "c").groupBy("c").agg(
+        F.max(F.when(holds(lower), F.col("v"))).alias("a"), F.max(F.when(holds(upper), F.col("v"))).alias("b")
     )
-    found = {r["c"]: r["m"] for r in middle.groupBy("c").agg(F.avg("v").alias("m")).collect()}
-    return {c: found.get(c) for c in columns}
+    medians = {r["c"]: (r["a"] + r["b"]) / 2 for r in found.collect()}
+    return {c: medians.get(c) for c in columns}
 
 
 def fill_nulls(df: DataFrame, fills: dict) -> DataFrame:

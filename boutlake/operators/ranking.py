@@ -1,15 +1,13 @@
-"""Exact global row numbers without a single-partition window.
+"""Exact global running totals and row numbers without a single-partition window.
 
-``row_number()`` over an unpartitioned window moves every row into one
-task.  Here rows are range-partitioned on the ordering, numbered within
-each range partition, and shifted by the row counts of the partitions
-before it; the offsets table has one row per partition, so it is a
-broadcast of known size.
+A window without partitions moves every row into one task.  Here rows are
+range-partitioned on the ordering, summed within each range partition, and
+shifted by the totals of the partitions before it; the offsets table has one
+row per partition, so it is a broadcast of known size.
 
 The range-partitioned rows are checkpointed (in the session's shared
-folder) before they are numbered and counted: re-evaluating a range
-exchange may place rows in other partitions, and the numbers and the counts
-must come from one placement.
+folder) before they are summed: re-evaluating a range exchange may place rows
+in other partitions, and both sums must come from one placement.
 """
 
 from __future__ import annotations
@@ -20,19 +18,22 @@ from pyspark.sql import functions as F
 from boutlake.sources.tables import ensure_checkpoint_dir
 
 
-def global_row_number(df: DataFrame, order: list[Column], partitions: int = 64, name: str = "row_number") -> DataFrame:
-    """``df`` with a 0-based ``name`` column following ``order`` exactly
-    (``order`` must be a total order, e.g. end with a unique key)."""
-    ensure_checkpoint_dir(df.sparkSession)
+def running_total(df: DataFrame, order: list[Column], amount: Column, name: str, partitions: int | None = None) -> DataFrame:
+    """``df`` with ``name``, the sum of ``amount`` up to and including each row
+    in the order ``order``, which must be total (e.g. end with a unique key).
+    Uses the session's shuffle partitions unless told otherwise."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(partitions, *order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
-    within = ranged.withColumn("_i", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)) - 1)
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
-    offsets = counts.withColumn(
-        "_off",
-        F.coalesce(
-            F.sum("_c").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    ).select("_pid", "_off")
-    return within.join(F.broadcast(offsets), "_pid").withColumn(name, (F.col("_off") + F.col("_i")).cast("long")).drop(
-        "_pid", "_i", "_off"
-    )
+    upto = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = ranged.groupBy("_pid").agg(F.sum(amount).alias("_sum"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_pid", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_off"))
+    within = ranged.withColumn("_i", F.sum(amount).over(upto))
+    return within.join(F.broadcast(offsets), "_pid").withColumn(name, (F.col("_off") + F.col("_i")).cast("long")).drop("_pid", "_i", "_off")
+
+
+def global_row_number(df: DataFrame, order: list[Column], partitions: int | None = None, name: str = "row_number") -> DataFrame:
+    """``df`` with a 0-based ``name`` column following ``order`` exactly."""
+    return running_total(df, order, F.lit(1), name, partitions).withColumn(name, F.col(name) - 1)

@@ -34,8 +34,6 @@ WEIGHTS = [
 HIGH_CONFIDENCE = 0.70
 MODERATE_CONFIDENCE = 0.60
 
-SALT_BUCKETS = 16
-
 
 def _rated(ratings: DataFrame, side: str) -> DataFrame:
     return ratings.select(
@@ -45,12 +43,20 @@ def _rated(ratings: DataFrame, side: str) -> DataFrame:
     )
 
 
-def score_pairs(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Score distinct ``(_ka, _kb)`` name-key pairs: status, unrounded ratings
-    and the rounded score and probabilities."""
-    a = _rated(ratings, "a")
-    b = _rated(ratings, "b")
-    j = pairs.join(a, "_ka", "left").join(b, "_kb", "left")
+def with_pair_keys(requests: DataFrame, a: str = "fighter_a", b: str = "fighter_b") -> DataFrame:
+    return requests.withColumn("_ka", name_key(F.col(a))).withColumn("_kb", name_key(F.col(b)))
+
+
+def score_requests(requests: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``requests`` (``fighter_a`` against ``fighter_b``) with their status,
+    unrounded ratings and the rounded score and probabilities.
+
+    Each request meets the ratings table twice, once per fighter.  Ratings hold
+    one row per fighter, so no join multiplies rows; Spark sends them to every
+    task when they are small enough, and splits a popular fighter's requests
+    over several tasks otherwise."""
+    keyed = with_pair_keys(requests)
+    j = keyed.join(_rated(ratings, "a"), "_ka", "left").join(_rated(ratings, "b"), "_kb", "left")
     score = F.lit(0.0)
     for n, w in WEIGHTS:
         score = score + F.lit(w) * (F.col(f"a_{n}") - F.col(f"b_{n}"))
@@ -63,7 +69,7 @@ def score_pairs(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     ok = status == "ok"
     prob_a = F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * score))
     return j.select(
-        "_ka", "_kb", status.alias("status"),
+        *keyed.columns, status.alias("status"),
         *[F.col(f"{s}_{n}") for s in ("a", "b") for n, _ in WEIGHTS],
         F.when(ok, round_half_even(score, 4)).alias("score"),
         F.when(ok, round_half_even(prob_a, 4)).alias("prob_a"),
@@ -71,35 +77,6 @@ def score_pairs(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def with_pair_keys(requests: DataFrame, a: str = "fighter_a", b: str = "fighter_b") -> DataFrame:
-    return requests.withColumn("_ka", name_key(F.col(a))).withColumn("_kb", name_key(F.col(b)))
-
-
-def salted_join(big: DataFrame, small: DataFrame, keys: list[str], salt_from: str, buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Left-join ``big`` to ``small`` (unique on ``keys``, NULL keys
-    matching NULL keys) with the join key salted: ``big`` rows spread over
-    ``buckets`` salts by ``salt_from``, and ``small`` is replicated once per
-    salt.  A key holding a large share of ``big`` is then split across
-    ``buckets`` tasks."""
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_from)), F.lit(buckets)).cast("int"))
-    renamed = small.select(*[F.col(c).alias(f"_r{c}" if c in keys else c) for c in small.columns])
-    salted_small = renamed.withColumn("_rsalt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    cond = salted_big["_salt"] == salted_small["_rsalt"]
-    for k in keys:
-        cond = cond & salted_big[k].eqNullSafe(salted_small[f"_r{k}"])
-    joined = salted_big.join(salted_small, cond, "left")
-    return joined.drop("_salt", "_rsalt", *[f"_r{k}" for k in keys])
-
-
-def score_requests(requests: DataFrame, ratings: DataFrame, id_col: str = "request_id") -> DataFrame:
-    """Score every request (``fighter_a`` against ``fighter_b``) once per
-    distinct pair and attach the scores to each request."""
-    keyed = with_pair_keys(requests)
-    pairs = keyed.select("_ka", "_kb").dropDuplicates()
-    scored = score_pairs(pairs, ratings)
-    return salted_join(keyed, scored, ["_ka", "_kb"], id_col)
-
-
 def matchup_scores(scored: DataFrame) -> DataFrame:
     return scored.select("request_id", "fighter_a", "fighter_b", "status", "score", "prob_a", "prob_b")
 

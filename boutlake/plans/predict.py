@@ -89,7 +89,7 @@ def score_fights(fights_df: DataFrame, ratings: DataFrame) -> DataFrame:
         "fight_id", F.col("red_fighter").alias("fighter_a"), F.col("blue_fighter").alias("fighter_b"),
         *[c for c in fights_df.columns if c not in ("fight_id", "red_fighter", "blue_fighter")],
     )
-    return S.score_requests(reqs, ratings, id_col="fight_id")
+    return S.score_requests(reqs, ratings)
 
 
 def card_predictions_df(spark: SparkSession, data_dir: str, ws: str, as_of: str) -> tuple[DataFrame, DataFrame]:

@@ -9,13 +9,15 @@ Raw inputs are Parquet tables, one folder of tables per dataset:
 
 Jobs that write (features, current odds, exports, streams) write below a
 workspace in the cluster's shared checkpoint folder, named by the session
-setting ``spark.checkpoint.dir``; they never fall back to a machine-local
-temporary folder.
+setting ``spark.checkpoint.dir``; on a cluster they never fall back to a
+machine-local temporary folder.
 """
 
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,51 +68,34 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table.  Column pruning and filters reach the Parquet scan
-    because callers select and filter on the returned DataFrame lazily (both
-    pass through the repartition below).
-
-    A Parquet row group is never split, so a table stored as one or a few
-    large row groups would be parsed by one or a few tasks.  When the scan
-    yields fewer partitions than the session's parallelism, the rows are
-    spread over that many partitions before any per-row work; a large table
-    of many files already has enough partitions and is left as it is.
-    """
+    """Read one raw table, in the layout Spark's scan gives it.  Column pruning
+    and filters reach the Parquet scan because callers select and filter on the
+    returned DataFrame lazily."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return spread(reader.parquet(table_path(data_dir, name)))
+    return reader.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over the session's parallelism when it has fewer
-    partitions than that (a table stored as one or a few files or row
-    groups); left as it is otherwise.  Use it on file-backed data before
-    heavy per-row work."""
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) leave the layout to Spark.
-        return df
-    if partitions < target:
-        return df.repartition(target)
-    return df
+_local_dirs: dict[str, str] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs.
 
-    Read from ``spark.checkpoint.dir``; a session without it is a
-    configuration error, since a local temporary folder is not visible to
-    other executors.
+    Read from ``spark.checkpoint.dir``.  A session on one machine may leave it
+    unset and gets a fresh temporary folder; on a cluster that is an error,
+    since other executors would not see a local folder.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    return d
+    d = spark.conf.get("spark.checkpoint.dir", None)
+    if d:
+        return d
+    context = spark.sparkContext
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+    if context.applicationId not in _local_dirs:
+        _local_dirs[context.applicationId] = tempfile.mkdtemp(prefix="boutlake-")
+    return _local_dirs[context.applicationId]
 
 
 def new_workspace(spark: SparkSession, job: str) -> str:

@@ -61,17 +61,17 @@ def fresh_captures(pages: DataFrame, as_of: Column) -> DataFrame:
     """Newest usable capture (non-blank html, fetched at or before ``as_of``)
     of every URL, flagged fresh when strictly younger than 6 hours.
 
-    One aggregate per URL with ``max_by``; a page recaptured thousands of
-    times reduces on the map side before the shuffle."""
+    The newest time per URL is a small hash aggregate without the pages
+    themselves; only the newest captures then meet it again, and exact copies of
+    a capture count once."""
     usable = pages.where(F.col("html").isNotNull() & (strip(F.col("html")) != "") & (F.col("fetched_at") <= as_of))
-    newest = usable.groupBy("url").agg(
-        F.max_by(F.struct("fetched_at", "html"), F.col("fetched_at")).alias("p")
-    )
-    age = _micros_between(as_of, F.col("p.fetched_at"))
-    return newest.select(
+    newest = usable.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
+    latest = usable.select("url", "fetched_at", "html").join(newest, ["url", "fetched_at"], "left_semi").dropDuplicates(["url", "fetched_at"])
+    age = _micros_between(as_of, F.col("fetched_at"))
+    return latest.select(
         "url",
-        F.col("p.fetched_at").alias("fetched_at"),
-        F.col("p.html").alias("html"),
+        "fetched_at",
+        "html",
         (age < F.lit(PAGE_LIFETIME_SECONDS * 1_000_000)).alias("fresh"),
         F.floor(age / 1_000_000).cast("bigint").alias("age_seconds"),
     )
@@ -329,10 +329,10 @@ def _bouts(df: DataFrame, arr: Column, source: str, event_name: Column, event_ur
     )
 
 
-def extract_primary_card(current: DataFrame) -> DataFrame:
-    """The next event's card: the first event link of the upcoming-events
-    listing, then every bout row of that event page."""
-    listing = (
+def next_event(current: DataFrame) -> DataFrame:
+    """The first event link of the upcoming-events listing: one row
+    ``(event_url, event_name)``, or none."""
+    return (
         current.where(F.col("url").endswith("/statistics/events/upcoming"))
         .select("url", H.first_listing_link_udf(F.col("html")).alias("l"))
         .where(F.col("l.href").isNotNull())
@@ -340,8 +340,11 @@ def extract_primary_card(current: DataFrame) -> DataFrame:
         .where(F.col("l").isNotNull())
         .select(F.col("l.href").alias("event_url"), F.col("l.text").alias("event_name"))
     )
-    event = current.join(F.broadcast(listing), current["url"] == listing["event_url"], "inner")
-    return _bouts(event, H.event_bouts_udf(F.col("html")), "primary", F.col("event_name"), F.col("event_url"))
+
+
+def extract_primary_card(event_page: DataFrame, event_name: str | None) -> DataFrame:
+    """Every bout row of the next event's page."""
+    return _bouts(event_page, H.event_bouts_udf(F.col("html")), "primary", F.lit(event_name), F.col("url"))
 
 
 def extract_backup_card(current: DataFrame) -> DataFrame:

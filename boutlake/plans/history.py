@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boutlake.functions import implied_prob, no_vig_pair, parse_american, parse_event_date
+from boutlake.functions import implied_prob, name_key, no_vig_pair, parse_american, parse_event_date
 from boutlake.operators import features as feat
 from boutlake.operators import fighters, fights
 from boutlake.operators import history as hist
@@ -217,19 +217,26 @@ def fighter_search(spark: SparkSession, data_dir: str, q: str = "mor") -> DataFr
     return fights.fighter_search(load_fights(spark, data_dir), q)
 
 
-def fighter_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Career summary of every fighter."""
-    return fighters.fighter_profiles(fighters.fight_appearances(load_fights(spark, data_dir)))
+def appearances_of(spark: SparkSession, data_dir: str, name: str | None) -> DataFrame:
+    """Corner rows of every fighter, or of the one called ``name`` (ignoring
+    case and outer spaces), filtered before anything is grouped."""
+    rows = fighters.fight_appearances(load_fights(spark, data_dir))
+    return rows if name is None else rows.where(F.col("name_key") == name_key(F.lit(name)))
 
 
-def fighter_recent_results(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Each fighter's last ten settled fights."""
-    return fighters.fighter_recent_results(fighters.fight_appearances(load_fights(spark, data_dir)), k)
+def fighter_profiles(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """Career summary of every fighter, or of one."""
+    return fighters.fighter_profiles(appearances_of(spark, data_dir, name))
 
 
-def fighter_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rating inputs of every fighter for the fixed-weight model."""
-    return fighters.fighter_ratings(fighters.fight_appearances(load_fights(spark, data_dir)))
+def fighter_recent_results(spark: SparkSession, data_dir: str, k: int = 10, name: str | None = None) -> DataFrame:
+    """The last ten settled fights of every fighter, or of one."""
+    return fighters.fighter_recent_results(appearances_of(spark, data_dir, name), k)
+
+
+def fighter_ratings(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """Rating inputs of every fighter, or of one, for the fixed-weight model."""
+    return fighters.fighter_ratings(appearances_of(spark, data_dir, name))
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from boutlake.operators import scoring as S
 from boutlake.operators.ranking import global_row_number
 from boutlake.plans import history as HP
 from boutlake.plans import predict as PR
-from boutlake.sources.tables import ensure_checkpoint_dir, new_workspace
+from boutlake.sources.tables import ensure_checkpoint_dir, new_workspace, path_exists
 
 SEED = 42
 N_BLOCKS = 6
@@ -256,14 +256,15 @@ def score_with_models(scored: DataFrame, models: dict) -> DataFrame:
     )
 
 
-def model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score the request log with saved classifiers where a request asks for
-    an available one (lr, rf, gbt, or their ensemble; trained out of time
-    on rating differences), falling back to the fixed-weight model for
-    other requests or when training fails."""
-    ws = new_workspace(spark, "model_scoring")
-    try:
-        models = train_request_classifiers(spark, data_dir, os.path.join(ws, "models"))
-    except Exception:
-        models = {}
+    an available one (lr, rf, gbt, or their ensemble), and with the fixed-weight
+    model otherwise.  ``model_dir`` is a folder of classifiers saved by
+    ``train_request_classifiers``; models missing there are not available.
+    Without it, they are trained first, out of time on rating differences."""
+    if model_dir is None:
+        models = train_request_classifiers(spark, data_dir, os.path.join(new_workspace(spark, "model_scoring"), "models"))
+    else:
+        paths = {kind: os.path.join(model_dir, kind) for kind in REQUEST_MODEL_TYPES}
+        models = {kind: PipelineModel.load(path) for kind, path in paths.items() if path_exists(spark, path)}
     return score_with_models(PR.scored_requests(spark, data_dir), models)

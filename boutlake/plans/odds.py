@@ -20,7 +20,7 @@ from boutlake.functions import utc_date
 from boutlake.operators import odds
 from boutlake.sources.files import write_csv
 from boutlake.sources.store import count_rows, stage
-from boutlake.sources.tables import new_workspace, path_exists, read_table
+from boutlake.sources.tables import ODDS_SNAPSHOT_SCHEMA, new_workspace, path_exists, read_table
 
 DEFAULT_AS_OF = "2025-03-07T00:00:00Z"
 
@@ -87,20 +87,25 @@ def odds_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_archive(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame:
     """Keep the payload rows as a history partitioned by snapshot date; each
-    snapshot is stored once, under its UTC second."""
+    snapshot event is stored once, however often it is written.  One writer
+    per archive is assumed."""
     once = raw.dropDuplicates(["snapshot_file", "id"])
     stamped = once.withColumn("snapshot_ts", odds.snapshot_time(F.col("snapshot_file"))).withColumn(
         "snapshot_date", utc_date(F.col("snapshot_ts"))
     )
+    if path_exists(spark, folder):
+        held = spark.read.schema(stamped.schema).parquet(folder).select("snapshot_file", "id")
+        stamped = stamped.join(held, ["snapshot_file", "id"], "left_anti").select(*stamped.columns)
     stamped.write.mode("append").partitionBy("snapshot_date").parquet(folder)
-    return spark.read.parquet(folder)
+    return spark.read.schema(stamped.schema).parquet(folder)
 
 
-def snapshot_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_listing(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Write the archive partitioned by snapshot date and list every snapshot
-    in time order with its event and row counts and arrival range."""
+    in time order with its event and row counts and arrival range.  The archive
+    is kept below ``store_root`` across runs, or in a folder of this run."""
     raw = archive(spark, data_dir)
-    write_archive(spark, raw, os.path.join(new_workspace(spark, "snapshot_listing"), "archive"))
+    write_archive(spark, raw, os.path.join(store_root or new_workspace(spark, "snapshot_listing"), "archive"))
     return odds.snapshot_listing(raw)
 
 
@@ -109,6 +114,11 @@ def current_odds(normalised_rows: DataFrame) -> DataFrame:
     return odds.latest_snapshot(normalised_rows).select(*odds.NORMALISED_COLUMNS)
 
 
+def no_odds(spark: SparkSession) -> DataFrame:
+    """Current odds of an archive without any: no rows, the usual columns."""
+    return odds.normalise_odds(spark.createDataFrame([], ODDS_SNAPSHOT_SCHEMA)).select(*odds.NORMALISED_COLUMNS)
+
+
 def publish_current_odds(spark: SparkSession, rows: DataFrame, folder: str) -> int:
     """Overwrite the current-odds table and its headed 12-column CSV.  Empty
     input keeps whatever was published before.  Returns the rows published."""
@@ -120,10 +130,13 @@ def publish_current_odds(spark: SparkSession, rows: DataFrame, folder: str) -> i
     return n
 
 
-def odds_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def odds_refresh(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Odds refresh: normalise the archive, take the newest snapshot that
-    yields rows, archive its payload, and publish it as the current odds."""
-    ws = new_workspace(spark, "odds_refresh")
+    yields rows, archive its payload, and publish it as the current odds.  The
+    archive and the current odds are kept below ``store_root`` across runs, or in
+    a folder of this run; a refresh without rows leaves the current odds as they
+    were."""
+    ws = store_root or new_workspace(spark, "odds_refresh")
     rows = current_odds(normalised(spark, data_dir))
     staged = stage(spark, rows, os.path.join(ws, "_refresh"))
     # The newest snapshot is one file (one per UTC second): a literal filter

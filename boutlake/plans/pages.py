@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boutlake.functions import strip
@@ -32,9 +32,12 @@ def captured(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "captured_pages")
 
 
-def current_pages(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The newest usable capture of every URL as of ``as_of``."""
-    return P.fresh_captures(captured(spark, data_dir), OP.as_of_ts(as_of))
+def current_pages(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, only: Column | None = None) -> DataFrame:
+    """The newest usable capture of every URL as of ``as_of``.  ``only`` is a
+    condition on ``url``; it is applied to the captures themselves, so other
+    pages are neither compared nor moved."""
+    pages = captured(spark, data_dir)
+    return P.fresh_captures(pages if only is None else pages.where(only), OP.as_of_ts(as_of))
 
 
 def fresh_captures(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -49,12 +52,12 @@ def page_capture_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_roster(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Every fighter link of the current roster pages."""
-    return P.extract_roster(current_pages(spark, data_dir, as_of))
+    return P.extract_roster(current_pages(spark, data_dir, as_of, F.col("url").contains("/statistics/fighters?")))
 
 
 def extract_profiles(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """A typed profile from every current profile page."""
-    return P.extract_profiles(current_pages(spark, data_dir, as_of), OP.as_of_ts(as_of))
+    return P.extract_profiles(current_pages(spark, data_dir, as_of, F.col("url").contains("/fighter-details/")), OP.as_of_ts(as_of))
 
 
 def standardise_measures(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -75,39 +78,53 @@ def recent_form(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF)
 
 def extract_primary_card(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The next event's card from the events listing and its event page."""
-    return P.extract_primary_card(current_pages(spark, data_dir, as_of))
+    url = F.col("url")
+    event = P.next_event(current_pages(spark, data_dir, as_of, url.endswith("/statistics/events/upcoming"))).first()
+    # Without a listed event no page is read, and the card is empty.
+    page = current_pages(spark, data_dir, as_of, url == event["event_url"] if event else F.lit(False))
+    return P.extract_primary_card(page, event["event_name"] if event else None)
 
 
 def extract_backup_card(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The upcoming card from the backup fight-center page."""
-    return P.extract_backup_card(current_pages(spark, data_dir, as_of))
+    return P.extract_backup_card(current_pages(spark, data_dir, as_of, F.col("url").endswith("/fightcenter")))
 
 
 def resolve_fighter_urls(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Profile links for the backup card's names, found in the roster."""
-    cur = current_pages(spark, data_dir, as_of)
-    backup = P.extract_backup_card(cur)
+    backup = extract_backup_card(spark, data_dir, as_of)
     names = backup.select(F.explode(F.array(strip(F.col("fighter_a")), strip(F.col("fighter_b")))).alias("query_name"))
-    return P.resolve_fighter_urls(names, P.extract_roster(cur))
+    return P.resolve_fighter_urls(names, extract_roster(spark, data_dir, as_of))
 
 
 class CardContext:
-    """The parsed inputs of one card job, staged once to the workspace."""
+    """The inputs of one card job: the chosen card, its fighters' links and their
+    profiles.  Only the pages a card needs are read: the listing and the event
+    page, the roster if some fighter has no link, and the linked profiles.
 
-    def __init__(self, spark: SparkSession, data_dir: str, as_of: str, workspace: str):
+    Each part is written to ``workspace`` once and read from there; without a
+    workspace (a dry run) nothing is written."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, as_of: str, workspace: str | None):
         self.spark = spark
         self.as_of = as_of
         self.ts = OP.as_of_ts(as_of)
         self.ws = workspace
-        cur = stage(spark, current_pages(spark, data_dir, as_of), os.path.join(workspace, "pages"))
-        self.current = cur
-        self.profiles = stage(spark, P.extract_profiles(cur, self.ts), os.path.join(workspace, "profiles"))
-        self.roster = stage(spark, P.extract_roster(cur), os.path.join(workspace, "roster"))
-        card = P.card_source_fallback(P.extract_primary_card(cur), P.extract_backup_card(cur))
-        self.card = stage(spark, card, os.path.join(workspace, "card"))
-        self.links = stage(spark, P.card_links(self.card, self.roster), os.path.join(workspace, "links"))
+        self.card = self.keep(card_source_fallback(spark, data_dir, as_of), "card")
+        linked = P.card_candidates(self.card)
+        # Nobody to look up: the roster pages stay unread.
+        unlinked = linked.where(F.col("given_url") == "").limit(1).count() > 0
+        pages = F.col("url").contains("/statistics/fighters?") if unlinked else F.lit(False)
+        roster = P.extract_roster(current_pages(spark, data_dir, as_of, pages))
+        self.links = self.keep(P.card_links(self.card, roster), "links")
+        # A card has a few dozen fighters, so their links fit in a filter.
+        urls = [r["profile_url"] for r in self.links.where(F.col("profile_url").isNotNull()).select("profile_url").distinct().collect()]
+        self.profiles = self.keep(P.extract_profiles(current_pages(spark, data_dir, as_of, F.col("url").isin(urls)), self.ts), "profiles")
         self.participants = P.card_participants(self.links, self.profiles)
 
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        return stage(self.spark, df, os.path.join(self.ws, name)) if self.ws else df
+
 
 def _context(spark: SparkSession, data_dir: str, as_of: str, job: str) -> CardContext:
     return CardContext(spark, data_dir, as_of, new_workspace(spark, job))
@@ -115,8 +132,7 @@ def _context(spark: SparkSession, data_dir: str, as_of: str, job: str) -> CardCo
 
 def card_source_fallback(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The chosen upcoming card: primary if it has bouts, else backup."""
-    cur = current_pages(spark, data_dir, as_of)
-    return P.card_source_fallback(P.extract_primary_card(cur), P.extract_backup_card(cur))
+    return P.card_source_fallback(extract_primary_card(spark, data_dir, as_of), extract_backup_card(spark, data_dir, as_of))
 
 
 def card_participants(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -144,10 +160,10 @@ def card_profile_rows(ctx: CardContext) -> DataFrame:
 def card_profiles_export(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, dry_run: bool = False) -> DataFrame:
     """Profiles of every fighter on the chosen card, exported as a headed CSV
     (nothing is written in a dry run)."""
+    if dry_run:
+        return card_profile_rows(CardContext(spark, data_dir, as_of, None))
     ctx = _context(spark, data_dir, as_of, "card_profiles_export")
     rows = card_profile_rows(ctx)
-    if dry_run:
-        return rows
     staged = stage(spark, rows, os.path.join(ctx.ws, "card_profiles"))
     write_csv(staged, os.path.join(ctx.ws, "card_profiles_csv"))
     return staged
@@ -239,45 +255,48 @@ def replace_upcoming(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS
     return store.fights().where(F.col("label") == -1).select("fight_id", "red_fighter", "blue_fighter", "event_date", "label")
 
 
-def refresh_store(spark: SparkSession, data_dir: str, store: FightStore, as_of: str, fetch_odds: bool, dry_run: bool) -> dict:
+def refresh_store(spark: SparkSession, data_dir: str, store: FightStore | None, as_of: str, fetch_odds: bool) -> dict:
     """Card, profiles, optional odds, upcoming replacement and a full feature
-    rebuild.  Each step's error is recorded and the later steps still run."""
+    rebuild.  Each step's error is recorded and the later steps still run: without
+    usable odds the card is stored unpriced, and features are always rebuilt.
+    Without a store (a dry run) everything is worked out and nothing written."""
     errors: list[str] = []
-    report = {"matchups": 0, "fighters": 0, "odds_fetched": False, "rows_upserted": 0, "feature_rows": 0}
-    ctx = None
-    try:
-        ctx = CardContext(spark, data_dir, as_of, store.path("card_inputs"))
-        report["matchups"] = count_rows(ctx.card)
-        report["fighters"] = count_rows(ctx.participants)
-        if not dry_run:
-            write_csv(card_profile_rows(ctx), store.path("card_profiles_csv"))
-    except Exception as e:
-        errors.append(f"card: {e}")
-    rows = None
-    if ctx is not None:
+    report = {"matchups": 0, "fighters": 0, "odds_fetched": False, "rows_upserted": 0, "feature_rows": 0, "errors": errors}
+
+    def attempt(step: str, work):
         try:
-            current = None
-            if fetch_odds:
-                current = staged_current_odds(spark, data_dir, store.path("current_odds"))
-            with_odds = current is not None and count_rows(current) > 0
-            report["odds_fetched"] = with_odds
-            if not with_odds:
-                # Without usable odds the card is stored unpriced.
-                current = OP.current_odds(OP.normalised(spark, data_dir)).limit(0)
-            rows = stage(spark, card_upcoming_rows(spark, data_dir, ctx, current), store.path("_new_upcoming"))
-            report["rows_upserted"] = count_rows(rows)
+            return work()
         except Exception as e:
-            errors.append(f"odds: {e}")
-    if rows is not None and not dry_run:
-        try:
+            errors.append(f"{step}: {e}")
+            return None
+
+    def card() -> CardContext:
+        ctx = CardContext(spark, data_dir, as_of, store.path("card_inputs") if store else None)
+        report["matchups"], report["fighters"] = count_rows(ctx.card), count_rows(ctx.participants)
+        if store:
+            write_csv(card_profile_rows(ctx), store.path("card_profiles_csv"))
+        return ctx
+
+    def prices() -> DataFrame:
+        current = OP.current_odds(OP.normalised(spark, data_dir))
+        current = stage(spark, current, store.path("current_odds")) if store else current
+        report["odds_fetched"] = current.limit(1).count() > 0
+        return current
+
+    def upsert(current: DataFrame) -> None:
+        rows = card_upcoming_rows(spark, data_dir, ctx, current)
+        rows = stage(spark, rows, store.path("_new_upcoming")) if store else rows
+        n = count_rows(rows)
+        if store:
             replace_in_store(store, rows)
-        except Exception as e:
-            errors.append(f"upsert: {e}")
-        try:
-            report["feature_rows"] = HP.build_feature_table(store, replace=True)
-        except Exception as e:
-            errors.append(f"features: {e}")
-    report["errors"] = errors
+        report["rows_upserted"] = n
+
+    ctx = attempt("card", card)
+    current = attempt("odds", prices) if fetch_odds else None
+    if ctx is not None:
+        attempt("upsert", lambda: upsert(current if current is not None else OP.no_odds(spark)))
+    if store:
+        report["feature_rows"] = attempt("features", lambda: HP.build_feature_table(store, replace=True)) or 0
     return report
 
 
@@ -285,8 +304,8 @@ def card_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
     """Refresh job over a fights store built from the export: returns its
     one-row report (matchups, fighters, odds_fetched, rows_upserted,
     feature_rows, errors)."""
-    store = _store_with_history(spark, data_dir, "card_refresh")
-    r = refresh_store(spark, data_dir, store, as_of, fetch_odds, dry_run)
+    store = None if dry_run else _store_with_history(spark, data_dir, "card_refresh")
+    r = refresh_store(spark, data_dir, store, as_of, fetch_odds)
     schema = "matchups int, fighters int, odds_fetched boolean, rows_upserted int, feature_rows bigint, errors array<string>"
     return spark.createDataFrame(
         [(r["matchups"], r["fighters"], r["odds_fetched"], r["rows_upserted"], r["feature_rows"], r["errors"])], schema

@@ -31,6 +31,12 @@ EVENT = """<html><body><table><tbody>
 </tbody></table></body></html>"""
 
 
+def _primary_card(current):
+    event = P.next_event(current).first()
+    page = current.where(F.col("url") == event["event_url"]) if event else current.limit(0)
+    return P.extract_primary_card(page, event["event_name"] if event else None)
+
+
 def _profile(name, wins, losses):
     return f"""<html><body><span class="b-content__title-highlight">{name}</span>
 <span class="b-content__title-record">Record: {wins}-{losses}-0</span></body></html>"""
@@ -53,23 +59,23 @@ def _pages(spark, with_event=True):
 
 def test_primary_card_and_fallback(spark):
     cur = P.fresh_captures(_pages(spark), F.lit(AS_OF_TEXT).try_cast("timestamp"))
-    primary = P.extract_primary_card(cur).orderBy("bout_pos").collect()
+    primary = _primary_card(cur).orderBy("bout_pos").collect()
     assert [(r.bout_pos, r.fighter_a, r.fighter_b, r.weight_class, r.title_bout) for r in primary] == [
         (0, "Ana Cruz", "Bo Lind", "Lightweight Title Bout", True),
         (1, "Cy Moss", "Dee Fox", "", False),
     ]
     assert primary[0].event_name == "Fight Night 1" and primary[0].source == "primary"
-    chosen = P.card_source_fallback(P.extract_primary_card(cur), P.extract_backup_card(cur)).collect()
+    chosen = P.card_source_fallback(_primary_card(cur), P.extract_backup_card(cur)).collect()
     assert {r.source for r in chosen} == {"primary"}
     # Without the event page the primary card is empty and the backup is used whole.
     cur2 = P.fresh_captures(_pages(spark, with_event=False), F.lit(AS_OF_TEXT).try_cast("timestamp"))
-    chosen2 = P.card_source_fallback(P.extract_primary_card(cur2), P.extract_backup_card(cur2)).collect()
+    chosen2 = P.card_source_fallback(_primary_card(cur2), P.extract_backup_card(cur2)).collect()
     assert [(r.source, r.fighter_a, r.fighter_b) for r in chosen2] == [("backup", "Eve Rowe", "Fay Dunn")]
 
 
 def test_participants_and_unresolved(spark):
     cur = P.fresh_captures(_pages(spark), F.lit(AS_OF_TEXT).try_cast("timestamp"))
-    card = P.card_source_fallback(P.extract_primary_card(cur), P.extract_backup_card(cur))
+    card = P.card_source_fallback(_primary_card(cur), P.extract_backup_card(cur))
     roster = spark.createDataFrame([], "roster_url string, letter string, page int, row_pos int, name string, profile_url string")
     links = P.card_links(card, roster)
     profiles = P.extract_profiles(cur, F.lit(AS_OF_TEXT).try_cast("timestamp"))

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from boutlake.operators import odds as O
 from boutlake.plans import history, pages, predict
+from boutlake.plans import odds as odds_plans
 from boutlake.sources.store import FightStore, count_rows
 from boutlake.sources.tables import ODDS_SNAPSHOT_SCHEMA, new_workspace
-from boutlake.streaming.odds_stream import OddsStreamStore, history_rows, run_odds_stream
+from boutlake.streaming.odds_stream import OddsStreamStore, history_rows, process_batch, run_odds_stream
 
 
 def test_append_twice_adds_nothing(spark, small_dir):
@@ -66,9 +67,57 @@ def test_replace_upcoming_is_repeatable_and_keeps_history(spark, mid_dir):
     assert sorted(r.fight_id for r in store.upcoming().collect()) == snap1
 
 
+def _files(spark):
+    return {os.path.join(d, f) for d, _, names in os.walk(spark.conf.get("spark.checkpoint.dir")) for f in names}
+
+
 def test_card_refresh_dry_run_writes_nothing(spark, mid_dir):
+    before = _files(spark)
     row = pages.card_refresh(spark, mid_dir, dry_run=True).first()
-    assert row.feature_rows == 0 and row.errors == [] and row.matchups > 0
+    assert row.feature_rows == 0 and row.errors == [] and row.matchups > 0 and row.rows_upserted > 0
+    assert pages.card_profiles_export(spark, mid_dir, dry_run=True).count() > 0
+    assert _files(spark) == before
+
+
+def test_card_refresh_without_odds_stores_the_card_and_rebuilds_features(spark, mid_dir, tmp_path):
+    for table in ("fight_history_raw", "captured_pages"):
+        os.symlink(os.path.join(mid_dir, f"{table}.parquet"), tmp_path / f"{table}.parquet")
+    row = pages.card_refresh(spark, str(tmp_path)).first()
+    assert [e.split(":")[0] for e in row.errors] == ["odds"] and not row.odds_fetched
+    assert row.rows_upserted > 0 and row.feature_rows > 0
+    assert pages.card_refresh(spark, str(tmp_path), fetch_odds=False).first().errors == []
+
+
+def test_archive_keeps_each_snapshot_once_over_runs(spark, mid_dir, tmp_path):
+    raw = odds_plans.archive(spark, mid_dir)
+    first = odds_plans.write_archive(spark, raw, str(tmp_path / "a")).count()
+    assert first == raw.select("snapshot_file", "id").distinct().count()
+    assert odds_plans.write_archive(spark, raw, str(tmp_path / "a")).count() == first
+    refreshed = [sorted(odds_plans.odds_refresh(spark, mid_dir, str(tmp_path / "b")).collect()) for _ in range(2)]
+    assert refreshed[0] == refreshed[1] and refreshed[0]
+
+
+def test_one_fighter_equals_their_row_among_all(spark, mid_dir):
+    name = history.fighter_profiles(spark, mid_dir).orderBy(F.desc("name")).first()["name"]
+    for job in (history.fighter_profiles, history.fighter_recent_results, history.fighter_ratings):
+        one = sorted(job(spark, mid_dir, name=f"{name.upper()}").collect(), key=str)
+        everyone = job(spark, mid_dir)
+        key = "name_key" if "name_key" in everyone.columns else "name"
+        assert one == sorted(everyone.where(F.lower(key) == name.lower()).collect(), key=str)
+
+
+def test_current_odds_of_a_snapshot_split_over_batches(spark, mid_dir, tmp_path):
+    raw = odds_plans.archive(spark, mid_dir)
+    whole = odds_plans.current_odds(odds_plans.normalised(spark, mid_dir))
+    newest = raw.where(F.col("snapshot_file") == whole.first()["snapshot_file"])
+    ids = [r["id"] for r in newest.select("id").distinct().orderBy("id").collect()]
+    store = OddsStreamStore(spark, str(tmp_path / "odds"))
+    assert not process_batch(store, raw.limit(0), 0)  # nothing usable comes first
+    parts = [newest.where(F.col("id") == ids[0]), newest.where(F.col("id") != ids[0])]
+    for epoch, part in enumerate(parts, 1):
+        process_batch(store, part, epoch)
+    assert process_batch(store, parts[1], 2)  # a replay repeats what follows from it
+    assert sorted(store.current().collect(), key=str) == sorted(whole.collect(), key=str)
 
 
 def _write_parquet(rows, folder, name):

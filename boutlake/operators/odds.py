@@ -12,7 +12,7 @@ aggregates (closing lines) shuffle, and those aggregate on the map side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boutlake.functions import decimal_odds, implied_prob, no_vig_pair, round_half_even, strip_lower, utc_date
@@ -347,3 +347,34 @@ def fresh_snapshot(archive: DataFrame, as_of: Column) -> DataFrame:
     return best.where(F.col("snapshot_ts").isNotNull()).select(
         "snapshot_file", "snapshot_ts", age.alias("age_seconds"), (age < ODDS_LIFETIME_SECONDS).alias("fresh")
     )
+
+
+def best_price_total(events: DataFrame) -> Column:
+    """Lowest implied probability of one fighter plus the lowest of the other,
+    over the ``h2h`` markets that price these two only; NULL if either has no
+    price.  Names match whatever their case and spacing."""
+    spelled = lambda name: F.lower(F.trim(F.regexp_replace(name, r"(?U)\s+", " ")))
+    home, away = spelled(F.col("home_team")), spelled(F.col("away_team"))
+    markets = F.flatten(F.transform(F.coalesce(F.col("bookmakers"), F.array()), lambda b: F.coalesce(b["markets"], F.array())))
+    usable = F.filter(
+        markets, lambda m: (m["key"] == "h2h") & F.forall(F.coalesce(m["outcomes"], F.array()), lambda o: F.coalesce(spelled(o["name"]).isin(home, away), F.lit(False)))
+    )
+    quotes = F.filter(F.flatten(F.transform(usable, lambda m: F.coalesce(m["outcomes"], F.array()))), lambda o: o["price"] != 0)
+    lowest = lambda name: F.array_min(F.transform(F.filter(quotes, lambda o: spelled(o["name"]) == name), lambda o: implied_prob(o["price"])))
+    return lowest(home) + lowest(away)
+
+
+def arbitrage_windows(events: DataFrame) -> DataFrame:
+    """Longest unbroken runs of snapshots in which backing both fighters at
+    their best prices pays more than it costs, per event."""
+    rows = events.select(
+        F.col("id").alias("event_id"), snapshot_time(F.col("snapshot_file")).alias("at"), best_price_total(events).alias("total")
+    ).distinct()
+    # Prices such as +110 and -110 add up to one exactly, but not in binary.
+    pays = F.coalesce(F.round("total", 12) < 1, F.lit(False))
+    so_far = Window.partitionBy("event_id").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = rows.withColumn("pays", pays).withColumn("breaks", F.count(F.when(~F.col("pays"), 1)).over(so_far)).where("pays")
+    return runs.groupBy("event_id", "breaks").agg(
+        F.min("at").alias("started_at"), F.max("at").alias("ended_at"), F.count(F.lit(1)).alias("n_snapshots"),
+        (F.lit(1.0) / F.min("total") - 1).alias("best_return"),
+    ).drop("breaks")

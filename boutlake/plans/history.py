@@ -219,7 +219,7 @@ def fighter_search(spark: SparkSession, data_dir: str, q: str = "mor") -> DataFr
 
 def appearances_of(spark: SparkSession, data_dir: str, name: str | None) -> DataFrame:
     """Corner rows of every fighter, or of the one called ``name`` (ignoring
-    case and outer spaces), filtered before anything is grouped."""
+    case), filtered before anything is grouped."""
     rows = fighters.fight_appearances(load_fights(spark, data_dir))
     return rows if name is None else rows.where(F.col("name_key") == name_key(F.lit(name)))
 
@@ -239,6 +239,21 @@ def fighter_ratings(spark: SparkSession, data_dir: str, name: str | None = None)
     return fighters.fighter_ratings(appearances_of(spark, data_dir, name))
 
 
+def fighter_page(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """What a fighter's page shows: career record, rating inputs and the last ten
+    results, newest first, of every fighter or of one."""
+    rows = appearances_of(spark, data_dir, name)
+    profiles = fighters.fighter_profiles(rows).select("name_key", "name", "total_fights", "wins", "losses", "stance", "win_rate")
+    ratings = fighters.fighter_ratings(rows).select("name_key", "slpm", "td_avg", "win_streak")
+    shown = ["fight_id", "event_date", "opponent", "result", "finish", "finish_round"]
+    recent = fighters.fighter_recent_results(rows).groupBy("name_key").agg(
+        F.array_sort(F.collect_list(F.struct("rank", F.struct(*shown).alias("fight")))).alias("recent")
+    )
+    page = profiles.join(ratings, "name_key").join(recent, "name_key", "left")
+    none = F.array().cast("array<struct<fight_id:string,event_date:date,opponent:string,result:string,finish:string,finish_round:smallint>>")
+    return page.withColumn("recent", F.coalesce(F.transform("recent", lambda r: r["fight"]), none))
+
+
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settled fight count and date range, and the feature row count."""
     f = load_fights(spark, data_dir)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from boutlake.functions import utc_date
 from boutlake.operators import odds
-from boutlake.sources.files import write_csv
+from boutlake.sources.files import read_current_odds_csv, write_csv
 from boutlake.sources.store import count_rows, stage
 from boutlake.sources.tables import ODDS_SNAPSHOT_SCHEMA, new_workspace, path_exists, read_table
 
@@ -150,6 +150,44 @@ def odds_refresh(spark: SparkSession, data_dir: str, store_root: str | None = No
     return spark.read.parquet(path) if path_exists(spark, path) else staged
 
 
+def published_odds(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Publish the current odds as a headed CSV file and answer from that file
+    alone, as a reader without an odds feed does."""
+    root = store_root or new_workspace(spark, "published_odds")
+    odds_refresh(spark, data_dir, root)
+    return read_current_odds_csv(spark, os.path.join(root, "current_odds_csv"))
+
+
+def odds_archive_load(spark: SparkSession, data_dir: str, store_root: str | None = None, cut: str = "2025-02-01T00:00:00Z") -> DataFrame:
+    """Load the odds snapshots into a lasting archive in two runs (what had
+    arrived before ``cut``, then everything), each setting the current odds, and
+    report per run and snapshot date what was added, skipped and stored."""
+    root = store_root or new_workspace(spark, "odds_archive_load")
+    folder, raw = os.path.join(root, "archive"), archive(spark, data_dir)
+    reports = []
+    for run, rows in enumerate((raw.where(F.col("received_at") < as_of_ts(cut)), raw), 1):
+        held = spark.read.parquet(folder).groupBy("snapshot_date").count() if run > 1 or path_exists(spark, folder) else None
+        held = stage(spark, held, os.path.join(root, f"_held_{run}")) if held is not None else None
+        stored = write_archive(spark, rows, folder)
+        publish_current_odds(spark, current_odds(odds.normalise_odds(stored).distinct()), root)
+        given = rows.groupBy(utc_date(odds.snapshot_time(F.col("snapshot_file"))).alias("snapshot_date")).agg(F.count(F.lit(1)).alias("given"))
+        after = stored.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("events_stored"))
+        report = given.join(after, "snapshot_date")
+        report = report.join(held.withColumnRenamed("count", "before"), "snapshot_date", "left") if held is not None else report.withColumn("before", F.lit(0))
+        added = F.col("events_stored") - F.coalesce("before", F.lit(0))
+        report = report.select(
+            F.lit(run).alias("run"), "snapshot_date", added.alias("events_added"), (F.col("given") - added).alias("rows_skipped"), "events_stored"
+        )
+        # Written now: the next run changes the archive that it counts.
+        reports.append(stage(spark, report, os.path.join(root, f"_report_{run}")))
+    return reports[0].union(reports[1])
+
+
+def arbitrage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which the best prices across bookmakers guaranteed a profit."""
+    return odds.arbitrage_windows(archive(spark, data_dir))
+
+
 def closing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opening and closing market of every bout before it starts."""
     rows = normalised(spark, data_dir, extra=["home_team", "away_team"])

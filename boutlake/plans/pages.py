@@ -185,7 +185,7 @@ def roster_profile_export(spark: SparkSession, data_dir: str, as_of: str = DEFAU
     prof = P.extract_profiles(cur, OP.as_of_ts(as_of))
     rows = prof.join(links, "profile_url", "left_semi").select(*ROSTER_EXPORT_COLUMNS)
     staged = stage(spark, rows, os.path.join(ws, "profiles"))
-    write_csv(staged, os.path.join(ws, "profiles_csv"))
+    write_csv(staged, os.path.join(ws, "profiles_csv"), one_file=False)
     return staged
 
 
@@ -325,3 +325,22 @@ def upcoming_card(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
     """Upcoming fights of the fights table after the card replacement, title
     bouts first."""
     return FQ.upcoming_card(fights_after_replace(spark, data_dir, as_of, "upcoming_card"))
+
+
+def card_answer(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, use_stored: bool = True) -> DataFrame:
+    """The upcoming card from the first source that has one: the stored fights,
+    the captured primary card, the captured backup card.  A stored card is
+    answered as it is, even when a newer page was captured."""
+    priced = ["fight_id", "red_odds", "blue_odds", "red_imp_prob", "blue_imp_prob"]
+    shown = ["source", "fight_id", "fighter_a", "fighter_b", "weight_class", "title_bout", "red_odds", "blue_odds", "red_imp_prob", "blue_imp_prob"]
+    if use_stored:
+        rows = fights_after_replace(spark, data_dir, as_of, "card_answer").where(F.col("label") == -1)
+        answer = rows.select(
+            F.lit("stored").alias("source"), F.col("red_fighter").alias("fighter_a"), F.col("blue_fighter").alias("fighter_b"), "weight_class",
+            F.col("title_bout").cast("boolean").alias("title_bout"), "fight_id", *[F.col(c).cast("double").alias(c) for c in priced[1:]],
+        )
+        if answer.limit(1).count():
+            return answer.select(*shown).orderBy(F.col("title_bout").desc_nulls_last(), "fight_id")
+    captured_card = card_source_fallback(spark, data_dir, as_of)
+    empty = [F.lit(None).cast("string" if c == "fight_id" else "double").alias(c) for c in priced]
+    return captured_card.select("*", *empty).orderBy(F.col("title_bout").desc_nulls_last(), "bout_pos").select(*shown)

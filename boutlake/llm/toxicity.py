@@ -37,7 +37,7 @@ FEATURES = 2000
 MIN_DOCUMENTS = 4
 LENGTHS = (4, 5, 6)
 STEPS = 300
-SHRINK = 1e-3
+SHRINK = 1e-4
 #: Words whose weight a worker remembers; beyond it, it starts anew.
 CACHE_WORDS = 1_000_000
 

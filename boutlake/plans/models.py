@@ -166,12 +166,21 @@ def model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def probability_calibration(spark: SparkSession, data_dir: str, kind: str = "lr", bins: int = 10) -> DataFrame:
     """Isotonic calibration of a model's out-of-fold win probabilities,
     reported as a reliability table: per probability bin, the count, mean
-    raw and calibrated probability and the observed win rate."""
+    raw and calibrated probability and the observed win rate.
+
+    The calibrator is fitted on the earlier folds, saved, and judged on the
+    later ones, which it has not seen.  It learns from the win rate in each of
+    ``CALIBRATION_POINTS`` narrow ranges of probability, so the fit stays small
+    for any number of fights."""
     rows, _ = training_rows(spark, data_dir)
     _, oof = cross_validate(rows, [kind])
-    held = oof.select("fight_id", "label", F.col(f"p_{kind}").alias("p"))
-    iso = IsotonicRegression(featuresCol="p", labelCol="label", predictionCol="p_cal", isotonic=True).fit(held)
-    cal = iso.transform(held)
+    held = oof.select("fold", "label", F.col(f"p_{kind}").alias("p"))
+    earlier = F.col("fold") <= (N_BLOCKS - 1) // 2
+    point = F.floor(F.col("p") * CALIBRATION_POINTS)
+    points = held.where(earlier).groupBy(point.alias("point")).agg(F.avg("p").alias("p"), F.avg("label").alias("label"), F.count(F.lit(1)).cast("double").alias("n"))
+    iso = IsotonicRegression(featuresCol="p", labelCol="label", weightCol="n", predictionCol="p_cal", isotonic=True).fit(points)
+    iso.write().save(os.path.join(new_workspace(spark, "probability_calibration"), "calibrator"))
+    cal = iso.transform(held.where(~earlier))
     b = F.least(F.floor(F.col("p") * bins), F.lit(bins - 1)).cast("int")
     return (
         cal.groupBy(b.alias("bin"))
@@ -199,6 +208,7 @@ def rating_difference_rows(spark: SparkSession, data_dir: str, cutoff: str = PR.
     )
 
 
+CALIBRATION_POINTS = 1000
 REQUEST_MODEL_TYPES = ["lr", "rf", "gbt"]
 
 

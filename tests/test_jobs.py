@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boutlake.operators import odds as O
-from boutlake.plans import history, pages, predict
+from boutlake.plans import history, models, pages, predict
 from boutlake.plans import odds as odds_plans
 from boutlake.sources.store import FightStore, count_rows
 from boutlake.sources.tables import ODDS_SNAPSHOT_SCHEMA, new_workspace
@@ -253,3 +253,11 @@ def test_approximate_medians_within_rank_tolerance(spark, mid_dir):
         # Some rank (1-based) holding the fill value lies within 0.01 n of n / 2.
         ranks = [i + 1 for i, v in enumerate(vals) if v == approx[c]]
         assert min(abs(r - n / 2) for r in ranks) <= 0.01 * n
+
+
+def test_calibration_is_judged_on_later_folds(spark, mid_dir):
+    rows = models.probability_calibration(spark, mid_dir).collect()
+    _, n = models.training_rows(spark, mid_dir)
+    assert 0 < sum(r.n for r in rows) < 0.7 * n
+    calibrated = [r.mean_calibrated for r in rows]
+    assert calibrated == sorted(calibrated) and all(0 <= c <= 1 for c in calibrated)

@@ -37,9 +37,32 @@ PIECE = 2_000_000
 CACHE_WORDS = 500_000
 DATABASE_MEMORY = "300MB"
 
-#: Rows of a word are replaced under their position; a token merged into its
-#: left neighbour is marked -1.
+#: Every step writes the rows of the words that still changed; a word's last
+#: step holds its tokens.
 ENCODE = """
+WITH RECURSIVE tokens(word, position, token, step) AS (
+    SELECT word, position, token, 0 FROM bytes
+    UNION ALL
+    (WITH pairs AS (
+        SELECT word, position, token, step, lead(token) OVER w AS next_token, lead(position) OVER w AS next_position
+        FROM tokens WINDOW w AS (PARTITION BY word ORDER BY position)
+    ), best AS (
+        SELECT word, min((merged::BIGINT << 32) | position) AS pair, arg_min(next_position, (merged::BIGINT << 32) | position) AS gone
+        FROM pairs JOIN merges ON merges.a = token AND merges.b = next_token
+        GROUP BY word
+    )
+    SELECT word, position, CASE WHEN position = (pair & 4294967295) THEN (pair >> 32)::INT ELSE token END, step + 1
+    FROM pairs JOIN best USING (word) WHERE position <> gone)
+)
+SELECT word, position, token
+FROM tokens SEMI JOIN (SELECT word, max(step) AS step FROM tokens GROUP BY word) USING (word, step)
+ORDER BY word, position
+"""
+
+#: The same for long words, whose steps would fill the memory: here a row is
+#: replaced under its position, and a token merged into its left neighbour is
+#: marked -1.
+ENCODE_LONG = """
 WITH RECURSIVE tokens(word, position, token) USING KEY (word, position) AS (
     SELECT word, position, token FROM bytes
     UNION
@@ -50,14 +73,15 @@ WITH RECURSIVE tokens(word, position, token) USING KEY (word, position) AS (
         SELECT word, position, token, lead(token) OVER w AS next_token, lead(position) OVER w AS next_position
         FROM live WINDOW w AS (PARTITION BY word ORDER BY position)
     ), best AS (
-        SELECT word, min((merged, position)) AS pair, arg_min(next_position, (merged, position)) AS gone
+        SELECT word, min((merged::BIGINT << 32) | position) AS pair, arg_min(next_position, (merged::BIGINT << 32) | position) AS gone
         FROM pairs JOIN merges ON merges.a = token AND merges.b = next_token
         GROUP BY word
     )
-    SELECT word, unnest([pair[2], gone]), unnest([pair[1], -1]) FROM best)
+    SELECT word, unnest([(pair & 4294967295)::INT, gone]), unnest([(pair >> 32)::INT, -1]) FROM best)
 )
 SELECT word, position, token FROM tokens WHERE token >= 0 ORDER BY word, position
 """
+LONG_WORD = 256
 
 DECODE = """
 SELECT word, string_agg(hex(piece), '' ORDER BY position) AS text
@@ -83,8 +107,10 @@ class Codec:
         merges = np.array([(r[t[:i]], r[t[i:]], k) for t, k in r.items() for i in range(1, len(t)) if t[:i] in r and t[i:] in r], np.int32)
         self.pattern = regex.compile(PATTERN)
         self.byte_tokens = np.array([r[bytes([i])] for i in range(256)], np.int32)
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.parts: dict[str, tuple[str, bytes]] = {}
+        self.text = [f"{i}," for i in range(max(r.values()) + 1)]
+        # Tokens as decimal text, and the bytes that they decode to.
+        self.words: dict[str, tuple[str, bytes]] = {}
+        self.parts: dict[str | tuple[str], tuple[str, bytes]] = {}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": DATABASE_MEMORY, "temp_directory": tempfile.mkdtemp(prefix="bpe-")})
         self._table("merges", a=merges[:, 0], b=merges[:, 1], merged=merges[:, 2])
         self._table("vocabulary", token=np.array(list(r.values()), np.int32), piece=list(r))
@@ -94,70 +120,72 @@ class Codec:
         self.db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM given")
         self.db.unregister("given")
 
-    def encode_words(self, words: list[str]) -> None:
-        """Work out the tokens of ``words``, each a match of the pattern."""
-        raw = {w: w.encode("utf-8", "replace") for w in words}
-        self.words |= {w: (self.ranks[b],) for w, b in raw.items() if b in self.ranks}
-        todo = [w for w, b in raw.items() if b not in self.ranks]
-        if not todo:
-            return
-        lengths = np.array([len(raw[w]) for w in todo])
-        starts = np.cumsum(lengths) - lengths
-        self._table(
-            "bytes", word=np.repeat(np.arange(len(todo), dtype=np.int32), lengths),
-            position=(np.arange(lengths.sum()) - np.repeat(starts, lengths)).astype(np.int32),
-            token=self.byte_tokens[np.frombuffer(b"".join(raw[w] for w in todo), np.uint8)],
-        )
-        found = self.db.execute(ENCODE).fetchnumpy()
-        ends = np.searchsorted(found["word"], np.arange(len(todo)), side="right").tolist()
-        tokens, at = found["token"].tolist(), 0
-        for w, end in zip(todo, ends):
-            self.words[w] = tuple(tokens[at:end])
-            at = end
-
-    def decode(self, sequences: list[tuple[int, ...]]) -> list[bytes]:
+    def encode(self, words: list[bytes]) -> list[list[int]]:
+        """Tokens of each word, a match of the pattern."""
+        out = [[self.ranks[w]] if w in self.ranks else [] for w in words]
+        unknown = [i for i, w in enumerate(words) if w not in self.ranks]
+        for query, todo in (
+            (ENCODE, [i for i in unknown if len(words[i]) <= LONG_WORD]), (ENCODE_LONG, [i for i in unknown if len(words[i]) > LONG_WORD])
+        ):
+            if todo:
+                joined = np.frombuffer(b"".join(words[i] for i in todo), np.uint8)
+                self._rows("bytes", [len(words[i]) for i in todo], self.byte_tokens[joined])
+                found = self.db.execute(query).fetchnumpy()
+                ends = np.searchsorted(found["word"], np.arange(len(todo)), side="right").tolist()
+                tokens, at = found["token"].tolist(), 0
+                for i, end in zip(todo, ends):
+                    out[i], at = tokens[at:end], end
+        return out
+
+    def decode(self, sequences: list[list[int]]) -> list[bytes]:
         """Bytes of each sequence of tokens."""
-        lengths = np.array([len(s) for s in sequences], int)
         out = [b""] * len(sequences)
-        if lengths.sum():
-            starts = np.cumsum(lengths) - lengths
-            self._table(
-                "ids", word=np.repeat(np.arange(len(sequences), dtype=np.int32), lengths),
-                position=(np.arange(lengths.sum()) - np.repeat(starts, lengths)).astype(np.int32),
-                token=np.fromiter((t for s in sequences for t in s), np.int32, lengths.sum()),
-            )
-            found = self.db.execute(DECODE).fetchnumpy()
-            for word, text in zip(found["word"].tolist(), found["text"].tolist()):
-                out[word] = bytes.fromhex(text)
+        self._rows("ids", [len(s) for s in sequences], np.array([t for s in sequences for t in s], np.int32))
+        found = self.db.execute(DECODE).fetchnumpy()
+        for word, text in zip(found["word"].tolist(), found["text"].tolist()):
+            out[word] = bytes.fromhex(text)
         return out
 
-    def learn(self, parts: set[str]) -> None:
+    def _rows(self, name: str, lengths: list[int], tokens: np.ndarray) -> None:
+        """Make a table of (word, position, token) from tokens laid end to end."""
+        n = np.array(lengths, np.int64)
+        position = np.arange(len(tokens)) - np.repeat(np.cumsum(n) - n, n)
+        self._table(name, word=np.repeat(np.arange(len(n), dtype=np.int32), n), position=position.astype(np.int32), token=tokens)
+
+    def learn(self, parts: set[str | tuple[str]]) -> None:
         """Encode and decode new parts of texts."""
-        split = {p: self.pattern.findall(p) for p in parts}
+        split = {p: self.pattern.findall(p[0] if isinstance(p, tuple) else " " + p) for p in parts}
         if len(self.words) > CACHE_WORDS:
             self.words.clear()
-        self.encode_words(list({w for ws in split.values() for w in ws} - self.words.keys()))
-        tokens = {p: tuple(t for w in ws for t in self.words[w]) for p, ws in split.items()}
-        decoded = self.decode(list(tokens.values()))
-        for (p, ids), text in zip(tokens.items(), decoded):
-            self.parts[p] = "".join(f"{t}," for t in ids), text
+        new = list({w for ws in split.values() for w in ws} - self.words.keys())
+        if new:
+            ids = self.encode([w.encode("utf-8", "replace") for w in new])
+            text = self.text.__getitem__
+            self.words |= {w: ("".join(map(text, s)), d) for w, s, d in zip(new, ids, self.decode(ids))}
+        for p, ws in split.items():
+            self.parts[p] = self.words[ws[0]] if len(ws) == 1 else self._joined([self.words[w] for w in ws])
+
+    @staticmethod
+    def _joined(found: list[tuple[str, bytes]]) -> tuple[str, bytes]:
+        tokens, texts = zip(*found) if found else ((), ())
+        return "".join(tokens), b"".join(texts)
 
     def round_trip(self, texts: list[str | None]) -> list[tuple[str, bytes]]:
         """Tokens of each text, as decimal numbers joined by commas, and the
         bytes that they decode to."""
-        cut = []
-        for text in texts:
-            first, *rest = _CUT.split(text or "")
-            cut.append([first, *(" " + p for p in rest)])
+        # A text's first part stands without the space that the others follow.
+        cut = [_CUT.split(text or "") for text in texts]
+        for parts in cut:
+            parts[0] = (parts[0],)
         if len(self.parts) > CACHE_WORDS:
             self.parts.clear()
-        new = {p for parts in cut for p in parts} - self.parts.keys()
+        new = set().union(*cut) - self.parts.keys()
         if new:
             self.learn(new)
         out = []
         for parts in cut:
-            found = [self.parts[p] for p in parts]
-            out.append(("".join([f[0] for f in found])[:-1], b"".join([f[1] for f in found])))
+            tokens, raw = self._joined([self.parts[p] for p in parts])
+            out.append((tokens[:-1], raw))
         return out
 
 

@@ -15,7 +15,8 @@ the two blocks left out only, so however many documents there are, at most
 Defined results: a null or white-space text has the fingerprint zero, which
 links like any other.  A text shorter than a shingle is one shingle.  Repeated
 rows share a component.  A null id never names a component unless all ids of
-the component are null.
+the component are null.  One row of a component is kept, also where ids are
+null or stand on several rows.
 """
 
 from __future__ import annotations
@@ -26,10 +27,10 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boutlake.llm.common import read, ship_library, staged
+from boutlake.llm.common import boxed, read, ship_library, staged
 from boutlake.llm.components import connected_components
 
 SHINGLE = 3
@@ -59,7 +60,7 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
 
 
 def with_fingerprint(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id`` and ``f``, the fingerprint of the whole text."""
+    """``docs`` with ``f``, the fingerprint of the whole text, in place of ``text``."""
     ship_library(docs.sparkSession)
 
     @F.pandas_udf("bigint")
@@ -67,7 +68,7 @@ def with_fingerprint(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
         for texts in batches:
             yield pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", fingerprints("text").alias("f"))
+    return docs.select(*[c for c in docs.columns if c != "text"], fingerprints("text").alias("f"))
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -84,25 +85,34 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     return posted.join(other, ["choice", "blocks"]).filter(close).select(F.col("f").alias("a"), F.col("g").alias("b")).distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``doc_id``, ``f`` and ``component_id``, the smallest id reachable."""
-    marked = staged(with_fingerprint(docs, shingle), "fingerprints")
+def first_of_groups(marked: DataFrame, order: Column, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """``f`` and ``first``, the smallest ``order`` of all rows in its component."""
     # Copies meet here once and for all: from now on a fingerprint is one row.
-    distinct = staged(marked.groupBy("f").agg(F.min("doc_id").alias("first")), "distinct_fingerprints")
+    distinct = staged(marked.groupBy("f").agg(F.min(order).alias("first")), "distinct_fingerprints")
     groups = connected_components(close_pairs(distinct.select("f"), max_distance))
     named = distinct.join(groups.withColumnRenamed("node", "f"), "f", "left").withColumn("component", F.coalesce("component", "f"))
-    smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = staged(named.join(smallest, "component").select("f", "component_id"), "fingerprint_components")
-    return marked.join(named, "f").select("doc_id", "f", "component_id")
+    smallest = named.groupBy("component").agg(F.min("first").alias("smallest"))
+    return staged(named.join(smallest, "component").select("f", F.col("smallest").alias("first")), "fingerprint_components")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """``doc_id``, ``f`` and ``component_id``, the smallest id reachable."""
+    marked = staged(with_fingerprint(docs.select("doc_id", "text"), shingle), "fingerprints")
+    named = first_of_groups(marked, F.col("doc_id"), max_distance)
+    return marked.join(named, "f").select("doc_id", "f", F.col("first").alias("component_id"))
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """One document of every group of near-duplicates, the one with the
-    smallest id, with its columns unchanged.  Texts are not shuffled unless
-    the ids to drop are too many to send to every task."""
-    found = near_duplicates(docs)
-    drop = staged(found.filter("doc_id > component_id").select(F.col("doc_id").alias("_dropped")), "dropped_copies")
-    return docs.join(drop, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    """One row of every group of near-duplicates, the one with the smallest
+    id, with its columns unchanged.  Ids may repeat or be null, so rows are
+    written with a key of their own and told apart by it.  Texts are not
+    shuffled unless the keys to drop are too many to send to every task."""
+    rows = staged(boxed(docs, F.monotonically_increasing_id().alias("key")), "keyed_documents")
+    marked = staged(with_fingerprint(rows.select("key", "row.doc_id", "row.text")), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
+    kept = first_of_groups(marked, order).select("first.key").distinct()
+    drop = staged(marked.select("key").join(kept, "key", "left_anti"), "dropped_copies")
+    return rows.join(drop, "key", "left_anti").select("row.*")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,9 @@ MIN_DOCUMENTS = 4
 LENGTHS = (4, 5, 6)
 STEPS = 300
 SHRINK = 1e-4
+#: Lowest probability of a sentence that is to blame.
+OFFENDING = 0.5
+PLACES = "array<struct<start:bigint,length:bigint,score:double>>"
 #: Words whose weight a worker remembers; beyond it, it starts anew.
 CACHE_WORDS = 1_000_000
 
@@ -76,11 +79,17 @@ class Model(dict):
         z = self.bias + sum(map(self.__getitem__, text.lower().split()))
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, z))))
 
-    def document(self, text: str | None) -> float:
+    def document(self, text: str | None, least: float = OFFENDING) -> tuple[float, list[dict]]:
+        """Probability that the text is toxic, and the place and probability
+        of every sentence that reaches ``least``."""
         harmless = 1 - 1 / (1 + math.exp(-self.bias)) if not (text or "").strip() else 1.0
+        blamed = []
         for s in sentences(text):
-            harmless *= 1 - self.sentence(s.group())
-        return 1 - harmless
+            p = self.sentence(s.group())
+            harmless *= 1 - p
+            if p >= least:
+                blamed.append({"start": s.start(), "length": s.end() - s.start(), "score": p})
+        return 1 - harmless, blamed
 
 
 def fit(texts: list[str], toxic: list[int]) -> Model | None:
@@ -133,39 +142,26 @@ def fit_on(docs: DataFrame, labels: DataFrame) -> Model | None:
 
 
 def score(docs: DataFrame, model: Model | None) -> DataFrame:
-    """``doc_id`` and ``score``, the probability that the document is toxic."""
+    """``doc_id``, ``score``, the probability that the document is toxic, and
+    ``offending``: ``start``, ``length`` and ``score`` of every sentence whose
+    own probability is at least ``OFFENDING``, in the order of the text."""
     ship_library(docs.sparkSession)
     if model is None:
-        return docs.select("doc_id", F.lit(0.0).alias("score"))
+        return docs.select("doc_id", F.lit(0.0).alias("score"), F.array().cast(PLACES).alias("offending"))
 
-    @F.pandas_udf("double")
-    def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf(f"score double, offending {PLACES}")
+    def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield texts.map(model.document).astype(float)
+            yield pd.DataFrame([model.document(t) for t in texts], columns=["score", "offending"])
 
-    return docs.select("doc_id", toxicity("text").alias("score"))
-
-
-def offending_sentences(docs: DataFrame, model: Model, least: float = 0.5) -> DataFrame:
-    """``doc_id``, ``start``, ``length`` and ``score`` of every sentence whose
-    probability is at least ``least``."""
-    ship_library(docs.sparkSession)
-
-    @F.pandas_udf("array<struct<start:bigint,length:bigint,score:double>>")
-    def blamed(texts: pd.Series) -> pd.Series:
-        def of(text):
-            scored = ((s, model.sentence(s.group())) for s in sentences(text))
-            return [{"start": s.start(), "length": len(s.group()), "score": p} for s, p in scored if p >= least]
-
-        return texts.map(of)
-
-    return docs.select("doc_id", F.explode(blamed("text")).alias("s")).select("doc_id", "s.*")
+    return docs.select("doc_id", toxicity("text").alias("found")).select("doc_id", "found.*")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity of every document, and whether it was held out."""
+    """Toxicity of every document, whether it was held out, and the places of
+    its offending sentences."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     scored = score(docs, fit_on(docs, read(spark, data_dir, "labels")))
     return scored.select(
-        "doc_id", (id_hash_remainder(F.col("doc_id"), 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+        "doc_id", (id_hash_remainder(F.col("doc_id"), 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending"
     )

@@ -7,7 +7,7 @@ import shutil
 import tempfile
 
 import boutlake
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boutlake.sources.tables import new_workspace, table_path
@@ -63,6 +63,19 @@ def id_hash_remainder(doc_id: Column, divisor: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % divisor
 
 
+def hashed_sample(df: DataFrame, label: str, key: list[str], per_label: int) -> DataFrame:
+    """At most ``per_label`` distinct rows (columns ``label`` and ``key``) for
+    every value of ``label``, those with the lowest key hash.  Hashes above a
+    limit that leaves about twice as many are dropped before rows of one label
+    meet, so a label that most rows carry is no load on one task."""
+    rows = df.select(label, *key).distinct().withColumn("_hash", F.xxhash64(*key))
+    sizes = rows.groupBy(label).agg(F.count(F.lit(1)).alias("_size")).withColumnRenamed(label, "_label")
+    share = F.pmod(F.col("_hash"), F.lit(1 << 40)) / (1 << 40)
+    near = rows.join(sizes, F.col(label).eqNullSafe(F.col("_label"))).filter(share * F.col("_size") <= 2 * per_label + 50)
+    first = Window.partitionBy(label).orderBy(share, *key)
+    return near.withColumn("_place", F.row_number().over(first)).filter(F.col("_place") <= per_label).select(label, *key)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default the folder that the
     environment variable ``TOKENIZER_DIR`` names."""

@@ -144,6 +144,31 @@ def strategy_returns(ledger: DataFrame, fights: DataFrame, run_id: str, computed
     )
 
 
+def yearly_backtest(scored: DataFrame) -> DataFrame:
+    """Per calendar year of ``event_date``: how well the scored fights (status
+    ok) were predicted, how well the market did on those it priced, and what
+    staking 1 on every side worth more than its price returned."""
+    ok = scored.where(F.col("status") == "ok")
+    d_r, d_b = decimal_odds(F.col("red_odds")), decimal_odds(F.col("blue_odds"))
+    value_r, value_b = (F.coalesce(p * d, F.lit(0.0)) for p, d in ((F.col("prob_a"), d_r), (F.col("prob_b"), d_b)))
+    red = value_r >= value_b
+    bet = F.greatest(value_r, value_b) > 1
+    won = bet & (F.col("label") == F.when(red, 1).otherwise(0))
+    market = F.col("red_imp_prob")
+    right = lambda p: ((p >= 0.5).cast("int") == F.col("label")).cast("double")
+    years = ok.groupBy(F.year("event_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("n_fights"),
+        F.avg(right(F.col("prob_a"))).alias("accuracy"),
+        F.avg(_log_loss_term(F.col("prob_a"), F.col("label"), F.col("prob_b"))).alias("log_loss"),
+        F.count(market).alias("market_n"),
+        F.avg(F.when(market.isNotNull(), right(market))).alias("market_accuracy"),
+        F.count(F.when(bet, 1)).alias("n_bets"),
+        F.count(F.when(won, 1)).alias("n_wins"),
+        F.coalesce(F.sum(F.when(won, F.when(red, d_r).otherwise(d_b))), F.lit(0.0)).alias("total_return"),
+    )
+    return years.withColumn("roi", F.try_divide(F.col("total_return") - F.col("n_bets"), F.col("n_bets")))
+
+
 def card_market_edges(card_preds: DataFrame, upcoming: DataFrame) -> DataFrame:
     """Model minus margin-free market probability for each scored card bout,
     and the side worth backing at the quoted prices."""

@@ -183,7 +183,11 @@ def fighter_ratings(appearances: DataFrame) -> DataFrame:
             _by_corner(F.avg, c, F.coalesce(F.col(src).cast("double"), F.lit(fill))).alias(f"{c}_{name}")
             for name, src, fill in RATING_MEANS
         ]
-    g = appearances.groupBy("name_key").agg(*aggs)
+    return _rated_corner(appearances.groupBy("name_key").agg(*aggs), "name_key")
+
+
+def _rated_corner(g: DataFrame, *keys: str) -> DataFrame:
+    """Rating inputs of the corner that counts, from both corners' totals."""
     use_red = ((F.col("red_wins") + F.col("red_losses")) > 0) | (F.col("blue_n") == 0)
 
     def pick(name: str) -> Column:
@@ -191,7 +195,7 @@ def fighter_ratings(appearances: DataFrame) -> DataFrame:
 
     wins, losses = pick("wins").cast("bigint"), pick("losses").cast("bigint")
     return g.select(
-        "name_key",
+        *keys,
         F.when(use_red, "red").otherwise("blue").alias("corner"),
         *[pick(name).alias(name) for name, _, _ in RATING_MEANS],
         wins.alias("wins"),
@@ -200,3 +204,36 @@ def fighter_ratings(appearances: DataFrame) -> DataFrame:
         pick("wins_ko").cast("int").alias("wins_ko"),
         F.when(wins + losses > 0, wins / (wins + losses)).otherwise(F.lit(0.5)).alias("win_rate"),
     )
+
+
+def fighter_ratings_before(appearances: DataFrame) -> DataFrame:
+    """Rating inputs per ``name_key`` and ``event_date`` of a fight, from the
+    fighter's earlier dates only: what ``fighter_ratings`` would have said on the
+    eve of that day.  Fighters have no row for the day of their first fight.
+
+    Rows are added up per fighter and day first, so the running totals pass over
+    one row per day however many rows a popular fighter has."""
+    corner = F.col("corner")
+    day = []
+    for c in ("red", "blue"):
+        mine = corner == c
+        day += [
+            F.count(F.when(mine, 1)).alias(f"{c}_n"),
+            F.count(F.when(mine & _is_win(corner), 1)).alias(f"{c}_wins"),
+            F.count(F.when(mine & _is_loss(corner), 1)).alias(f"{c}_losses"),
+            _by_corner(F.max, c, F.coalesce(F.col("current_win_streak").cast("int"), F.lit(0))).alias(f"{c}_win_streak"),
+            _by_corner(F.max, c, F.coalesce(F.col("wins_ko").cast("int"), F.lit(0))).alias(f"{c}_wins_ko"),
+        ]
+        day += [
+            F.coalesce(_by_corner(F.sum, c, F.coalesce(F.col(src).cast("double"), F.lit(fill))), F.lit(0.0)).alias(f"{c}_{name}")
+            for name, src, fill in RATING_MEANS
+        ]
+    days = appearances.where(F.col("event_date").isNotNull()).groupBy("name_key", "event_date").agg(*day)
+    earlier = Window.partitionBy("name_key").orderBy("event_date").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = [F.sum(f"{c}_{x}").over(earlier).alias(f"{c}_{x}") for c in ("red", "blue") for x in ("n", "wins", "losses")]
+    so_far += [F.max(f"{c}_{x}").over(earlier).alias(f"{c}_{x}") for c in ("red", "blue") for x in ("win_streak", "wins_ko")]
+    so_far += [F.sum(f"{c}_{x}").over(earlier).alias(f"{c}_{x}") for c in ("red", "blue") for x, _, _ in RATING_MEANS]
+    totals = days.select("name_key", "event_date", *so_far).where(F.col("red_n") + F.col("blue_n") > 0)
+    means = [F.try_divide(F.col(f"{c}_{x}"), F.col(f"{c}_n")).alias(f"{c}_{x}") for c in ("red", "blue") for x, _, _ in RATING_MEANS]
+    kept = [f"{c}_{x}" for c in ("red", "blue") for x in ("n", "wins", "losses", "win_streak", "wins_ko")]
+    return _rated_corner(totals.select("name_key", "event_date", *kept, *means), "name_key", "event_date")

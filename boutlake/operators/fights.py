@@ -8,7 +8,7 @@ rather than a full sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boutlake.operators.features import FEATURE_COLUMNS
@@ -125,3 +125,23 @@ def feature_sample(features: DataFrame, n: int = 5) -> DataFrame:
         return F.col(c)
 
     return features.select("fight_id", "label", *[finite(c) for c in FEATURE_COLUMNS]).orderBy("fight_id").limit(n)
+
+
+BREAKDOWN = {"year": "all_years", "weight_class": "all_classes", "gender": "all_genders", "finish": "all_finishes"}
+
+
+def finish_breakdown(fights: DataFrame) -> DataFrame:
+    """Settled fights by year, weight class, gender and finish, with every
+    subtotal.  A column that is summed over is NULL and its flag true; a NULL
+    with a false flag is a value like any other.  ``share`` compares a finish
+    with all fights of its group.
+
+    Fights are counted per group first, so only those few rows are repeated for
+    the subtotals."""
+    groups = fights.where(F.col("label") != -1).groupBy(F.year("event_date").alias("year"), "weight_class", "gender", F.upper("finish").alias("finish"))
+    counts = groups.agg(F.count(F.lit(1)).alias("n"))
+    sums = counts.cube(*BREAKDOWN).agg(F.sum("n").alias("n_fights"), *[(F.grouping(c) == 1).alias(flag) for c, flag in BREAKDOWN.items()])
+    others = [x for x in (*BREAKDOWN, *BREAKDOWN.values()) if x not in ("finish", "all_finishes")]
+    whole = F.max(F.when(F.col("all_finishes"), F.col("n_fights"))).over(Window.partitionBy(*others))
+    found = sums.withColumn("share", F.col("n_fights") / whole).where(F.col("n_fights") > 0)
+    return found.select(*BREAKDOWN, *BREAKDOWN.values(), "n_fights", "share")

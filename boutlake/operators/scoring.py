@@ -5,10 +5,9 @@ the weighted sum of rating differences and its probability a logistic of
 twice the score.
 
 Scale notes: request logs are heavily skewed (one marquee pair can be a
-tenth of all requests), so pairs are scored once per distinct pair and the
-scores are joined back to the requests with a salted join: each request
-picks one of ``SALT_BUCKETS`` copies of its pair's score by its id, so the
-hot pair is spread over many tasks instead of one.
+tenth of all requests).  Requests meet the ratings in two joins against a table
+of one row per fighter; Spark sends that table to every task while it is small,
+and splits a popular fighter's requests over several tasks otherwise.
 """
 
 from __future__ import annotations
@@ -35,8 +34,9 @@ HIGH_CONFIDENCE = 0.70
 MODERATE_CONFIDENCE = 0.60
 
 
-def _rated(ratings: DataFrame, side: str) -> DataFrame:
+def _rated(ratings: DataFrame, side: str, at: tuple[str, ...]) -> DataFrame:
     return ratings.select(
+        *at,
         F.col("name_key").alias(f"_k{side}"),
         F.lit(True).alias(f"_has_{side}"),
         *[F.col(n).cast("double").alias(f"{side}_{n}") for n, _ in WEIGHTS],
@@ -47,16 +47,17 @@ def with_pair_keys(requests: DataFrame, a: str = "fighter_a", b: str = "fighter_
     return requests.withColumn("_ka", name_key(F.col(a))).withColumn("_kb", name_key(F.col(b)))
 
 
-def score_requests(requests: DataFrame, ratings: DataFrame) -> DataFrame:
+def score_requests(requests: DataFrame, ratings: DataFrame, at: tuple[str, ...] = ()) -> DataFrame:
     """``requests`` (``fighter_a`` against ``fighter_b``) with their status,
     unrounded ratings and the rounded score and probabilities.
 
     Each request meets the ratings table twice, once per fighter.  Ratings hold
     one row per fighter, so no join multiplies rows; Spark sends them to every
     task when they are small enough, and splits a popular fighter's requests
-    over several tasks otherwise."""
+    over several tasks otherwise.  Ratings with one row per fighter and value of
+    the columns ``at`` (such as a date) are met at the request's own values."""
     keyed = with_pair_keys(requests)
-    j = keyed.join(_rated(ratings, "a"), "_ka", "left").join(_rated(ratings, "b"), "_kb", "left")
+    j = keyed.join(_rated(ratings, "a", at), ["_ka", *at], "left").join(_rated(ratings, "b", at), ["_kb", *at], "left")
     score = F.lit(0.0)
     for n, w in WEIGHTS:
         score = score + F.lit(w) * (F.col(f"a_{n}") - F.col(f"b_{n}"))

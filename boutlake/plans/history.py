@@ -263,3 +263,8 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def weight_class_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten weight classes with the most settled fights."""
     return fights.weight_class_breakdown(load_fights(spark, data_dir))
+
+
+def finish_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fights end, by year, weight class and gender, with all subtotals."""
+    return fights.finish_breakdown(load_fights(spark, data_dir))

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boutlake.functions import utc_date
-from boutlake.operators import odds
+from boutlake.operators import margins, odds
+from boutlake.operators.intervals import overlapping_pairs
 from boutlake.sources.files import read_current_odds_csv, write_csv
 from boutlake.sources.store import count_rows, stage
 from boutlake.sources.tables import ODDS_SNAPSHOT_SCHEMA, new_workspace, path_exists, read_table
@@ -188,6 +189,62 @@ def arbitrage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return odds.arbitrage_windows(archive(spark, data_dir))
 
 
+def concurrent_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of guaranteed profit on different bouts that shared a moment and
+    so competed for the same money, each pair once."""
+    folder = new_workspace(spark, "concurrent_arbitrage")
+    periods = stage(spark, arbitrage_windows(spark, data_dir), os.path.join(folder, "periods"))
+    pairs = overlapping_pairs(periods, "started_at", "ended_at", "event_id")
+    a, b = F.col("earlier"), F.col("later")
+    first = a["event_id"] < b["event_id"]
+    one, two = F.when(first, a).otherwise(b), F.when(first, b).otherwise(a)
+    return pairs.select(one.alias("one"), two.alias("two")).select(
+        F.col("one.event_id").alias("event_id_1"), F.col("one.started_at").alias("started_at_1"),
+        F.col("two.event_id").alias("event_id_2"), F.col("two.started_at").alias("started_at_2"),
+        F.greatest("one.started_at", "two.started_at").alias("overlap_start"), F.least("one.ended_at", "two.ended_at").alias("overlap_end"),
+        F.col("one.best_return").alias("return_1"), F.col("two.best_return").alias("return_2"),
+    )
+
+
+def snapshot_date(file_name: str = "snapshot_file"):
+    return utc_date(odds.snapshot_time(F.col(file_name), strict=False))
+
+
+def add_margin_days(spark: SparkSession, data_dir: str, root: str, dates: list[dt.date] | None = None) -> None:
+    """Summarise the margins of snapshot dates into the store at ``root``, one
+    row per bookmaker and date.  By default these are the archive's dates that
+    the store lacks; only their snapshots are read.  A date given by name is
+    worked out again, which takes in files that arrived late."""
+    folder = os.path.join(root, "daily_margins")
+    if dates is None:
+        listed = archive(spark, data_dir).select(snapshot_date().alias("date")).where(F.col("date").isNotNull()).distinct()
+        if path_exists(spark, folder):
+            listed = listed.join(spark.read.parquet(folder).select("date").distinct(), "date", "left_anti")
+        dates = [r["date"] for r in listed.collect()]
+    if not dates:
+        return
+    # Names carry the date, so a range of names reaches the scan.
+    name = F.col("snapshot_file")
+    between = (name >= f"odds_{min(dates):%Y%m%d}") & (name < f"odds_{max(dates) + dt.timedelta(days=1):%Y%m%d}")
+    events = archive(spark, data_dir).where(between & snapshot_date().isin(dates))
+    rows = odds.bookmaker_margins(events).distinct().where("eligible").withColumn("date", snapshot_date())
+    days = margins.daily_margins(rows)
+    days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(folder)
+
+
+def margin_trend(spark: SparkSession, data_dir: str, days: int = 7, store_root: str | None = None) -> DataFrame:
+    """Every bookmaker's margin over the ``days`` dates up to each date: markets
+    and events priced, mean and median margin.  Answered from daily summaries
+    kept below ``store_root`` (or in a folder of this run), to which new dates are
+    added first."""
+    root = store_root or new_workspace(spark, "margin_trend")
+    add_margin_days(spark, data_dir, root)
+    folder = os.path.join(root, "daily_margins")
+    if not path_exists(spark, folder):
+        return margins.margins_over_spans(margins.daily_margins(odds.bookmaker_margins(archive(spark, data_dir).limit(0)).withColumn("date", snapshot_date())), days)
+    return margins.margins_over_spans(spark.read.parquet(folder), days)
+
+
 def closing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opening and closing market of every bout before it starts."""
     rows = normalised(spark, data_dir, extra=["home_team", "away_team"])

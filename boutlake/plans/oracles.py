@@ -15,7 +15,7 @@ ORACLE_QUERIES = [
     "features_win_methods", "features_stance", "features_context", "features_ranking", "dataset_summary",
     "fighter_profiles", "fighter_ratings", "fighter_recent_results", "fighter_search",
     "price_conversion", "bookmaker_margins", "sharpest_bookmaker", "normalise_odds", "odds_dropped_events",
-    "snapshot_listing", "bookmaker_margin_summary",
+    "snapshot_listing", "bookmaker_margin_summary", "finish_breakdown",
 ]
 
 # Queries whose SQL agrees up to one unit in the last rounded place: their

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from boutlake.functions import utc_date
 from boutlake.operators import evaluation as E
-from boutlake.operators import fighters
+from boutlake.operators import as_of, fighters, names
 from boutlake.operators import scoring as S
 from boutlake.plans import history as HP
 from boutlake.plans import odds as OP
@@ -83,13 +83,13 @@ def request_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder).select(*PREDICTION_COLUMNS)
 
 
-def score_fights(fights_df: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Score fights as red (A) against blue (B)."""
+def score_fights(fights_df: DataFrame, ratings: DataFrame, at: tuple[str, ...] = ()) -> DataFrame:
+    """Score fights as red (A) against blue (B); ``at`` as in ``score_requests``."""
     reqs = fights_df.select(
         "fight_id", F.col("red_fighter").alias("fighter_a"), F.col("blue_fighter").alias("fighter_b"),
         *[c for c in fights_df.columns if c not in ("fight_id", "red_fighter", "blue_fighter")],
     )
-    return S.score_requests(reqs, ratings)
+    return S.score_requests(reqs, ratings, at)
 
 
 def card_predictions_df(spark: SparkSession, data_dir: str, ws: str, as_of: str) -> tuple[DataFrame, DataFrame]:
@@ -157,3 +157,37 @@ def strategy_returns(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_C
     ledger, fights_df = ledger_df(spark, data_dir, cutoff, run_id)
     staged = stage(spark, ledger, os.path.join(new_workspace(spark, "strategy_returns"), "ledger"))
     return E.strategy_returns(staged, fights_df, run_id)
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixed-weight model year by year, every fight scored from the fights
+    before its day only, beside the market and flat betting at its prices."""
+    fights_df = HP.load_fights(spark, data_dir)
+    columns = ["fight_id", "event_date", "label", "winner", "red_fighter", "blue_fighter", "red_odds", "blue_odds", "red_imp_prob"]
+    ratings = fighters.fighter_ratings_before(fighters.fight_appearances(fights_df))
+    scored = score_fights(E.settled_two_sided(fights_df).select(*columns), ratings, at=("event_date",))
+    return E.yearly_backtest(scored)
+
+
+def request_name_suggestions(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    """Requested names that fail the lookup, how many requests hold each, and
+    the known fighter whose spelling is nearest, at most ``max_distance``
+    characters away (NULL if there is none)."""
+    folder = new_workspace(spark, "request_name_suggestions")
+    known = stage(spark, names.fights_per_name(fighters.fight_appearances(HP.load_fights(spark, data_dir))), os.path.join(folder, "known"))
+    failing = stage(spark, names.failed_lookups(requests(spark, data_dir), known), os.path.join(folder, "failing"))
+    return failing.join(names.nearest_names(failing, known, max_distance), "name_text", "left")
+
+
+def request_market_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's model probability beside the price in force when it was
+    made, and the difference between model and market."""
+    folder = new_workspace(spark, "request_market_edges")
+    quotes = stage(spark, as_of.quotes_by_pair(OP.normalised(spark, data_dir)), os.path.join(folder, "quotes"))
+    log = requests(spark, data_dir).select("request_id", "requested_at", "fighter_a", "fighter_b")
+    prices = as_of.price_in_force(stage(spark, as_of.line_up(log, quotes), os.path.join(folder, "by_time")))
+    scored = scored_requests(spark, data_dir).select("request_id", "requested_at", "status", "prob_a")
+    return scored.join(prices, "request_id", "left").select(
+        "request_id", "requested_at", "status", "event_id", "quoted_at", "odds_a", "odds_b", "prob_a", "market_a",
+        (F.col("prob_a") - F.col("market_a")).alias("edge_a"),
+    )

@@ -12,6 +12,7 @@ WITH c AS (
          nullif(trim(Winner), '') AS winner,
          CAST(CASE WHEN lower(trim(Winner)) = 'red' THEN 1 ELSE 0 END AS TINYINT) AS label,
          CASE WHEN trim(WeightClass) <> '' THEN WeightClass END AS weight_class,
+         coalesce(CASE WHEN trim(Gender) <> '' THEN Gender END, 'MALE') AS gender,
          try_cast(round(try_cast(trim(NumberOfRounds) AS DOUBLE)) AS INTEGER) AS number_of_rounds,
          coalesce(lower(trim(TitleBout)) IN ('true', '1'), false) AS title_bout,
          coalesce(lower(trim(EmptyArena)) IN ('true', '1'), false) AS empty_arena,

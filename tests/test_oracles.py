@@ -20,6 +20,7 @@ JOBS = {
     "weight_class_breakdown": history.weight_class_breakdown,
     "recent_fights": history.recent_fights,
     "weight_classes": history.weight_classes,
+    "finish_breakdown": history.finish_breakdown,
     "features_market": history.features_market,
     "features_physical": history.features_physical,
     "features_record": history.features_record,

@@ -11,13 +11,15 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import IsotonicRegression
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,9 @@ from boutlake.operators import features as feat
 from boutlake.operators import scoring as S
 from boutlake.operators.ranking import global_row_number
 from boutlake.plans import history as HP
+from boutlake.plans import pages as PP
 from boutlake.plans import predict as PR
+from boutlake.sources.store import stage
 from boutlake.sources.tables import ensure_checkpoint_dir, new_workspace, path_exists
 
 SEED = 42
@@ -76,9 +80,14 @@ def build_pipeline(kind: str, columns: list[str], fills: dict) -> Pipeline:
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """Training rows of all settled fights, and how many there are."""
+    return numbered_rows(HP.load_fights(spark, data_dir))
+
+
+def numbered_rows(fights_df: DataFrame) -> tuple[DataFrame, int]:
     """Settled fights won by a corner, with the 32 features and the label,
     numbered in date order and cut into ``N_BLOCKS`` contiguous blocks."""
-    fights_df = HP.load_fights(spark, data_dir)
+    spark = fights_df.sparkSession
     rows = E.settled_two_sided(fights_df)
     f = feat.all_features(rows).drop("built_at").join(rows.select("fight_id", "event_date"), "fight_id")
     f = f.select("fight_id", "event_date", F.col("label").cast("double").alias("label"),
@@ -92,8 +101,10 @@ def training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     return rows.checkpoint(eager=True), n
 
 
-def _prob(pred: DataFrame) -> DataFrame:
-    return pred.withColumn("p", vector_to_array("probability")[1])
+def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the model's probability of class 1 in column ``name``.
+    Columns the model adds are dropped, so several models chain without a join."""
+    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 
 def _fold_metrics(pred: DataFrame) -> dict:
@@ -107,31 +118,35 @@ def _fold_metrics(pred: DataFrame) -> dict:
     return {"acc": row["acc"], "auc": auc, "ll": row["ll"]}
 
 
-def cross_validate(rows: DataFrame, kinds: list[str]) -> tuple[dict, DataFrame]:
-    """Date-ordered folds: fold k trains on blocks before k and validates on
-    block k.  Returns mean metrics per model type (and the ensemble) and the
-    out-of-fold predictions."""
+def fold_predictions(rows: DataFrame, kinds: list[str], first: int = 1) -> Iterator[DataFrame]:
+    """Date-ordered folds from ``first`` on: fold k trains on the blocks before k
+    and predicts block k.  Each fold's rows carry ``fold``, ``label``, one
+    probability ``p_<kind>`` per model type and their mean ``p_ensemble``."""
     cols = feat.FEATURE_COLUMNS
-    per = {k: [] for k in kinds + ["ensemble"]}
-    oof = None
-    for k in range(1, N_BLOCKS):
+    for k in range(first, N_BLOCKS):
         train = rows.where(F.col("block") < k)
-        valid = rows.where(F.col("block") == k)
         fills = feat.column_medians(train, cols)
-        preds = None
+        found = rows.where(F.col("block") == k)
         for kind in kinds:
-            model = build_pipeline(kind, cols, fills).fit(train)
-            p = _prob(model.transform(valid)).select("fight_id", "label", F.col("p").alias(f"p_{kind}"))
-            per[kind].append(_fold_metrics(p.withColumnRenamed(f"p_{kind}", "p")))
-            preds = p if preds is None else preds.join(p.drop("label"), "fight_id")
-        ens = preds.withColumn("p", sum(F.col(f"p_{kind}") for kind in kinds) / len(kinds))
-        per["ensemble"].append(_fold_metrics(ens))
-        fold = ens.withColumn("fold", F.lit(k))
-        oof = fold if oof is None else oof.unionByName(fold)
+            found = with_probability(build_pipeline(kind, cols, fills).fit(train), found, f"p_{kind}")
+        mean = sum(F.col(f"p_{kind}") for kind in kinds) / len(kinds)
+        kept = found.select("fight_id", "label", F.lit(k).alias("fold"), *[f"p_{kind}" for kind in kinds], mean.alias("p_ensemble"))
+        yield kept.checkpoint(eager=True)
+
+
+def cross_validate(rows: DataFrame, kinds: list[str]) -> tuple[dict, DataFrame]:
+    """Mean metrics over the date-ordered folds per model type (and the
+    ensemble), and the out-of-fold predictions."""
+    per = {k: [] for k in [*kinds, "ensemble"]}
+    folds = []
+    for fold in fold_predictions(rows, kinds):
+        for kind in per:
+            per[kind].append(_fold_metrics(fold.select("label", F.col(f"p_{kind}").alias("p"))))
+        folds.append(fold)
     means = {
-        m: {key: sum(f[key] for f in folds) / len(folds) for key in ("acc", "auc", "ll")} for m, folds in per.items()
+        m: {key: sum(f[key] for f in found) / len(found) for key in ("acc", "auc", "ll")} for m, found in per.items()
     }
-    return means, oof
+    return means, reduce(DataFrame.unionByName, folds)
 
 
 def model_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,22 +178,28 @@ def model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(ws, "model_runs"))
 
 
+def fit_calibrator(held: DataFrame) -> IsotonicRegressionModel:
+    """Isotonic calibrator of predictions (``p``, ``label``) for fights that the
+    predicting model had not seen.  It learns from the win rate in each of
+    ``CALIBRATION_POINTS`` narrow ranges of probability, so the fit stays small
+    for any number of fights."""
+    point = F.floor(F.col("p") * CALIBRATION_POINTS)
+    points = held.groupBy(point.alias("point")).agg(F.avg("p").alias("p"), F.avg("label").alias("label"), F.count(F.lit(1)).cast("double").alias("n"))
+    return IsotonicRegression(featuresCol="p", labelCol="label", weightCol="n", predictionCol="p_cal", isotonic=True).fit(points)
+
+
 def probability_calibration(spark: SparkSession, data_dir: str, kind: str = "lr", bins: int = 10) -> DataFrame:
     """Isotonic calibration of a model's out-of-fold win probabilities,
     reported as a reliability table: per probability bin, the count, mean
     raw and calibrated probability and the observed win rate.
 
     The calibrator is fitted on the earlier folds, saved, and judged on the
-    later ones, which it has not seen.  It learns from the win rate in each of
-    ``CALIBRATION_POINTS`` narrow ranges of probability, so the fit stays small
-    for any number of fights."""
+    later ones, which it has not seen."""
     rows, _ = training_rows(spark, data_dir)
     _, oof = cross_validate(rows, [kind])
     held = oof.select("fold", "label", F.col(f"p_{kind}").alias("p"))
     earlier = F.col("fold") <= (N_BLOCKS - 1) // 2
-    point = F.floor(F.col("p") * CALIBRATION_POINTS)
-    points = held.where(earlier).groupBy(point.alias("point")).agg(F.avg("p").alias("p"), F.avg("label").alias("label"), F.count(F.lit(1)).cast("double").alias("n"))
-    iso = IsotonicRegression(featuresCol="p", labelCol="label", weightCol="n", predictionCol="p_cal", isotonic=True).fit(points)
+    iso = fit_calibrator(held.where(earlier))
     iso.write().save(os.path.join(new_workspace(spark, "probability_calibration"), "calibrator"))
     cal = iso.transform(held.where(~earlier))
     b = F.least(F.floor(F.col("p") * bins), F.lit(bins - 1)).cast("int")
@@ -226,40 +247,32 @@ def train_request_classifiers(spark: SparkSession, data_dir: str, folder: str) -
     return models
 
 
-def _class_one_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
-    return model.transform(rows).select("request_id", vector_to_array("probability")[1].alias(f"_p_{name}"))
-
-
 def score_with_models(scored: DataFrame, models: dict) -> DataFrame:
     """Request predictions with the classifier named in each request's
     ``model`` column when it is available (``ensemble`` is the mean
     probability of all available classifiers), else the fixed-weight score;
-    ``model_used`` says which.  Class 1 means fighter A wins."""
-    base = scored.select("*", *S.rating_differences(scored))
-    ok = F.col("status") == "ok"
-    wanted = list(models) + (["ensemble"] if models else [])
-    use_model = ok & F.coalesce(F.col("model").isin(wanted), F.lit(False))
-    model_rows = base.where(use_model)
-    probs = None
+    ``model_used`` says which.  Class 1 means fighter A wins.
+
+    Every classifier adds its probability to the request's own row, so the log
+    passes through all of them without a shuffle."""
+    kept = ["request_id", "requested_at", "fighter_a", "fighter_b", "status", "model", "prob_a", "prob_b"]
+    rows = scored.select(*kept, *S.rating_differences(scored))
     for name, model in models.items():
-        p = _class_one_probability(model, model_rows, name)
-        probs = p if probs is None else probs.join(p, "request_id")
-    if probs is not None:
-        mean = sum(F.col(f"_p_{n}") for n in models) / len(models)
-        chosen = F.when(F.col("model") == "ensemble", mean)
+        rows = with_probability(model, rows, f"_p_{name}")
+    chosen = F.lit(None).cast("double")
+    if models:
+        chosen = F.when(F.col("model") == "ensemble", sum(F.col(f"_p_{name}") for name in models) / len(models))
         for name in models:
             chosen = chosen.when(F.col("model") == name, F.col(f"_p_{name}"))
-        by_model = model_rows.join(probs, "request_id").select(
-            "request_id", "requested_at", "fighter_a", "fighter_b", "status", "model",
-            F.col("model").alias("model_used"),
-            round_half_even(chosen, 4).alias("prob_a"),
-            round_half_even(F.lit(1.0) - chosen, 4).alias("prob_b"),
-        )
-    stat_rows = base.where(~use_model).select(
+    ok = F.col("status") == "ok"
+    rows = rows.withColumn("_chosen", F.when(ok, chosen))
+    by_model = F.col("_chosen").isNotNull()
+    out = rows.select(
         "request_id", "requested_at", "fighter_a", "fighter_b", "status", "model",
-        F.when(ok, F.lit("stat")).alias("model_used"), "prob_a", "prob_b",
+        F.when(by_model, F.col("model")).when(ok, "stat").alias("model_used"),
+        F.when(by_model, round_half_even(F.col("_chosen"), 4)).otherwise(F.col("prob_a")).alias("prob_a"),
+        F.when(by_model, round_half_even(F.lit(1.0) - F.col("_chosen"), 4)).otherwise(F.col("prob_b")).alias("prob_b"),
     )
-    out = stat_rows if probs is None else by_model.unionByName(stat_rows)
     return out.select(
         "request_id", "requested_at", "status", F.col("model").alias("model_requested"), "model_used", "prob_a",
         "prob_b", *S.verdict_columns(F.col("fighter_a"), F.col("fighter_b")),
@@ -278,3 +291,92 @@ def model_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = No
         paths = {kind: os.path.join(model_dir, kind) for kind in REQUEST_MODEL_TYPES}
         models = {kind: PipelineModel.load(path) for kind, path in paths.items() if path_exists(spark, path)}
     return score_with_models(PR.scored_requests(spark, data_dir), models)
+
+
+#: Folds whose predictions calibrate a saved model: from this one on, so that
+#: the predicting models have seen at least half of the fights.
+CALIBRATION_FOLD = N_BLOCKS // 2
+
+
+def save_calibrated_models(rows: DataFrame, kinds: list[str], folder: str) -> None:
+    """Fit one classifier per model type on ``rows`` (of ``numbered_rows``) and
+    save it below ``folder``, with a calibrator for each and for their mean.
+    Calibrators learn from fights that the predicting models had not seen."""
+    cols = feat.FEATURE_COLUMNS
+    held = reduce(DataFrame.unionByName, fold_predictions(rows, kinds, CALIBRATION_FOLD))
+    fills = feat.column_medians(rows, cols)
+    for kind in kinds:
+        build_pipeline(kind, cols, fills).fit(rows).write().overwrite().save(os.path.join(folder, kind))
+    for name in [*kinds, "ensemble"]:
+        fit_calibrator(held.select("label", F.col(f"p_{name}").alias("p"))).write().overwrite().save(os.path.join(folder, f"{name}_calibrator"))
+
+
+def calibrated_probabilities(features: DataFrame, folder: str, names: list[str]) -> DataFrame:
+    """``features`` with the calibrated win probability ``p_<name>`` of each of
+    ``names`` (model types or ``ensemble``), by the models saved in ``folder``."""
+    spark = features.sparkSession
+    kinds = [k for k in MODEL_TYPES if path_exists(spark, os.path.join(folder, k))] if "ensemble" in names else names
+    doubles = [F.col(c).cast("double").alias(c) for c in feat.FEATURE_COLUMNS]
+    found = features.select(*[c for c in features.columns if c not in feat.FEATURE_COLUMNS], *doubles)
+    for kind in kinds:
+        found = with_probability(PipelineModel.load(os.path.join(folder, kind)), found, f"raw_{kind}")
+    found = found.withColumn("raw_ensemble", sum(F.col(f"raw_{k}") for k in kinds) / len(kinds))
+    for name in names:
+        calibrator = IsotonicRegressionModel.load(os.path.join(folder, f"{name}_calibrator"))
+        given = found.withColumn("p", F.col(f"raw_{name}"))
+        sure = F.least(F.greatest(F.col("p_cal"), F.lit(0.0)), F.lit(1.0))
+        found = calibrator.transform(given).select(*found.columns, sure.alias(f"p_{name}"))
+    return found.drop(*feat.FEATURE_COLUMNS, *[c for c in found.columns if c.startswith("raw_")])
+
+
+def card_model_predictions(
+    spark: SparkSession, data_dir: str, as_of: str = PP.DEFAULT_AS_OF, model: str = "ensemble", model_dir: str | None = None
+) -> DataFrame:
+    """The upcoming card predicted by a trained classifier (``lr``, ``rf``,
+    ``gbt`` or their ``ensemble``) with calibrated probabilities, beside the
+    market.  ``model_dir`` names models saved by an earlier run; without it, they
+    are fitted on all settled fights and saved first."""
+    if model not in (*MODEL_TYPES, "ensemble"):
+        raise ValueError(f"unknown model {model!r}; choose one of {', '.join(MODEL_TYPES)} or ensemble")
+    folder = new_workspace(spark, "card_model_predictions")
+    if model_dir is None:
+        model_dir = os.path.join(folder, "models")
+        save_calibrated_models(training_rows(spark, data_dir)[0], MODEL_TYPES if model == "ensemble" else [model], model_dir)
+    upcoming = PP.fights_after_replace(spark, data_dir, as_of, "card_model_predictions").where(F.col("label") == -1)
+    shown = upcoming.select("fight_id", "red_fighter", "blue_fighter", F.col("red_imp_prob").alias("market_red"))
+    scored = calibrated_probabilities(feat.all_features(upcoming), model_dir, [model])
+    p = F.col(f"p_{model}")
+    out = scored.join(shown, "fight_id").select(
+        "fight_id", "red_fighter", "blue_fighter", F.lit(model).alias("model_used"), p.alias("prob_red"), (1 - p).alias("prob_blue"), "market_red",
+        F.when(p >= 0.5, F.col("red_fighter")).otherwise(F.col("blue_fighter")).alias("predicted_winner"),
+    )
+    return stage(spark, out, os.path.join(folder, "predictions"))
+
+
+def model_backtest(spark: SparkSession, data_dir: str, cutoff: str = PR.DEFAULT_CUTOFF) -> DataFrame:
+    """What betting on the trained classifiers would have returned: models are
+    fitted and calibrated on fights before ``cutoff``, predict every later one, and
+    each strategy's returns are worked out per model.  Models, predictions and
+    results are written."""
+    folder = new_workspace(spark, "model_backtest")
+    fights_df = stage(spark, HP.load_fights(spark, data_dir), os.path.join(folder, "fights"))
+    cut = F.lit(cutoff).cast("date")
+    models, names = os.path.join(folder, "models"), [*MODEL_TYPES, "ensemble"]
+    save_calibrated_models(numbered_rows(fights_df.where(F.col("event_date") < cut))[0], MODEL_TYPES, models)
+    later = E.settled_two_sided(fights_df.where(F.col("event_date") >= cut))
+    scored = calibrated_probabilities(feat.all_features(later), models, names)
+    each = F.explode(F.array(*[F.struct(F.lit(n).alias("model_type"), F.col(f"p_{n}").alias("prob_red_wins")) for n in names])).alias("m")
+    predictions = scored.select("fight_id", F.col("label").alias("actual_label"), each).select("fight_id", "actual_label", "m.*")
+    predictions = stage(spark, predictions.withColumn("prob_blue_wins", 1 - F.col("prob_red_wins")), os.path.join(folder, "predictions"))
+    right = ((F.col("prob_red_wins") >= 0.5).cast("int") == F.col("actual_label")).cast("double")
+    quality = predictions.groupBy("model_type").agg(F.count(F.lit(1)).alias("n_fights"), F.avg(right).alias("accuracy"))
+    wanted = quality.withColumn("strategy", F.explode(F.array(*[F.lit(s) for s in E.STRATEGIES])))
+    run = uuid.uuid4().hex
+    returns = [E.strategy_returns(predictions.where(F.col("model_type") == n), fights_df, f"{run}:{n}").withColumn("model_type", F.lit(n)) for n in names]
+    found = wanted.join(reduce(DataFrame.unionByName, returns).drop("run_id", "bt_id", "computed_at"), ["model_type", "strategy"], "left")
+    zero = lambda c, kind: F.coalesce(F.col(c), F.lit(0)).cast(kind).alias(c)
+    out = found.select(
+        F.concat(F.lit(f"{run}:"), "model_type").alias("run_id"), "model_type", "strategy", "n_fights", "accuracy", zero("n_bets", "int"), zero("n_wins", "int"),
+        "win_rate", zero("total_staked", "double"), zero("total_return", "double"), "roi", "avg_clv", zero("max_drawdown", "double"),
+    )
+    return stage(spark, out, os.path.join(folder, "backtest_results"))

@@ -110,9 +110,20 @@ def snapshot_listing(spark: SparkSession, data_dir: str, store_root: str | None
     return odds.snapshot_listing(raw)
 
 
-def current_odds(normalised_rows: DataFrame) -> DataFrame:
-    """Normalised rows of the newest snapshot (by file-name time) that yields any row."""
-    return odds.latest_snapshot(normalised_rows).select(*odds.NORMALISED_COLUMNS)
+def newest_odds(events: DataFrame) -> DataFrame:
+    """Normalised rows of the newest snapshot (by file-name time) that yields any.
+
+    File names are listed newest first, and only the payloads of the first few
+    are opened; more follow only while none of those has a usable price."""
+    times = events.select("snapshot_file", odds.snapshot_time(F.col("snapshot_file"), strict=False).alias("at")).where(F.col("at").isNotNull())
+    seen, step = None, 1
+    while True:
+        more = times if seen is None else times.where(F.col("at") < F.lit(seen))
+        names = more.distinct().orderBy(F.col("at").desc()).limit(step).collect()
+        rows = odds.normalise_odds(events.where(F.col("snapshot_file").isin([r["snapshot_file"] for r in names]))).distinct()
+        if not names or rows.limit(1).count():
+            return odds.latest_snapshot(rows).select(*odds.NORMALISED_COLUMNS)
+        seen, step = names[-1]["at"], 4 * step
 
 
 def no_odds(spark: SparkSession) -> DataFrame:
@@ -138,7 +149,7 @@ def odds_refresh(spark: SparkSession, data_dir: str, store_root: str | None = No
     a folder of this run; a refresh without rows leaves the current odds as they
     were."""
     ws = store_root or new_workspace(spark, "odds_refresh")
-    rows = current_odds(normalised(spark, data_dir))
+    rows = newest_odds(archive(spark, data_dir))
     staged = stage(spark, rows, os.path.join(ws, "_refresh"))
     # The newest snapshot is one file (one per UTC second): a literal filter
     # on its name reaches the Parquet scan and skips other row groups.
@@ -170,7 +181,7 @@ def odds_archive_load(spark: SparkSession, data_dir: str, store_root: str | None
         held = spark.read.parquet(folder).groupBy("snapshot_date").count() if run > 1 or path_exists(spark, folder) else None
         held = stage(spark, held, os.path.join(root, f"_held_{run}")) if held is not None else None
         stored = write_archive(spark, rows, folder)
-        publish_current_odds(spark, current_odds(odds.normalise_odds(stored).distinct()), root)
+        publish_current_odds(spark, newest_odds(stored), root)
         given = rows.groupBy(utc_date(odds.snapshot_time(F.col("snapshot_file"))).alias("snapshot_date")).agg(F.count(F.lit(1)).alias("given"))
         after = stored.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("events_stored"))
         report = given.join(after, "snapshot_date")

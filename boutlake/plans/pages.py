@@ -198,12 +198,12 @@ def attach_profiles(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
 def attach_odds(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Each card bout's current prices, matched by fighter pair."""
     card = card_source_fallback(spark, data_dir, as_of)
-    return C.attach_odds(card, OP.current_odds(OP.normalised(spark, data_dir)))
+    return C.attach_odds(card, OP.newest_odds(OP.archive(spark, data_dir)))
 
 
 def staged_current_odds(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """The current odds (newest snapshot that yields rows), staged once per job."""
-    return stage(spark, OP.current_odds(OP.normalised(spark, data_dir)), folder)
+    return stage(spark, OP.newest_odds(OP.archive(spark, data_dir)), folder)
 
 
 def card_upcoming_rows(spark: SparkSession, data_dir: str, ctx: CardContext, current: DataFrame | None = None) -> DataFrame:
@@ -237,9 +237,12 @@ def replace_in_store(store: FightStore, new_rows: DataFrame) -> int:
     return count_rows(store.upcoming())
 
 
-def _store_with_history(spark: SparkSession, data_dir: str, job: str) -> FightStore:
-    store = FightStore(spark, new_workspace(spark, job))
-    store.write(HP.load_fights(spark, data_dir), "history")
+def _store_with_history(spark: SparkSession, data_dir: str, job: str, root: str | None = None) -> FightStore:
+    """The fights store at ``root`` (or in a folder of this run).  The results
+    export fills it once; later runs read the stored fights."""
+    store = FightStore(spark, root or new_workspace(spark, job))
+    if not store.exists("history"):
+        store.write(HP.load_fights(spark, data_dir), "history")
     return store
 
 
@@ -278,7 +281,7 @@ def refresh_store(spark: SparkSession, data_dir: str, store: FightStore | None,
         return ctx
 
     def prices() -> DataFrame:
-        current = OP.current_odds(OP.normalised(spark, data_dir))
+        current = OP.newest_odds(OP.archive(spark, data_dir))
         current = stage(spark, current, store.path("current_odds")) if store else current
         report["odds_fetched"] = current.limit(1).count() > 0
         return current
@@ -300,11 +303,13 @@ def refresh_store(spark: SparkSession, data_dir: str, store: FightStore | None,
     return report
 
 
-def card_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, fetch_odds: bool = True, dry_run: bool = False) -> DataFrame:
-    """Refresh job over a fights store built from the export: returns its
-    one-row report (matchups, fighters, odds_fetched, rows_upserted,
-    feature_rows, errors)."""
-    store = None if dry_run else _store_with_history(spark, data_dir, "card_refresh")
+def card_refresh(
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, fetch_odds: bool = True, dry_run: bool = False, store_root: str | None = None
+) -> DataFrame:
+    """Refresh job over the fights store at ``store_root``, or one built from the
+    export for this run: returns its one-row report (matchups, fighters,
+    odds_fetched, rows_upserted, feature_rows, errors)."""
+    store = None if dry_run else _store_with_history(spark, data_dir, "card_refresh", store_root)
     r = refresh_store(spark, data_dir, store, as_of, fetch_odds)
     schema = "matchups int, fighters int, odds_fetched boolean, rows_upserted int, feature_rows bigint, errors array<string>"
     return spark.createDataFrame(
@@ -321,20 +326,32 @@ def fights_after_replace(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
     return store.fights()
 
 
-def upcoming_card(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Upcoming fights of the fights table after the card replacement, title
-    bouts first."""
-    return FQ.upcoming_card(fights_after_replace(spark, data_dir, as_of, "upcoming_card"))
+def stored_fights(spark: SparkSession, data_dir: str, as_of: str, job: str, root: str | None) -> DataFrame:
+    """The fights kept at ``root`` as they are.  A store that never held a card
+    gets the captured one first."""
+    store = _store_with_history(spark, data_dir, job, root)
+    if not store.exists("upcoming"):
+        ctx = CardContext(spark, data_dir, as_of, store.path("card_inputs"))
+        replace_in_store(store, card_upcoming_rows(spark, data_dir, ctx))
+    return store.fights()
+
+
+def upcoming_card(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, store_root: str | None = None) -> DataFrame:
+    """Upcoming fights of the fights table, title bouts first.  ``store_root``
+    names a store kept by earlier runs, such as that of ``card_refresh``."""
+    return FQ.upcoming_card(stored_fights(spark, data_dir, as_of, "upcoming_card", store_root))
 
 
-def card_answer(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, use_stored: bool = True) -> DataFrame:
+def card_answer(
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, use_stored: bool = True, store_root: str | None = None
+) -> DataFrame:
     """The upcoming card from the first source that has one: the stored fights,
-    the captured primary card, the captured backup card.  A stored card is
-    answered as it is, even when a newer page was captured."""
+    the captured primary card, the captured backup card.  A card already stored at
+    ``store_root`` is answered as it is, even when a newer page was captured."""
     priced = ["fight_id", "red_odds", "blue_odds", "red_imp_prob", "blue_imp_prob"]
     shown = ["source", "fight_id", "fighter_a", "fighter_b", "weight_class", "title_bout", "red_odds", "blue_odds", "red_imp_prob", "blue_imp_prob"]
     if use_stored:
-        rows = fights_after_replace(spark, data_dir, as_of, "card_answer").where(F.col("label") == -1)
+        rows = stored_fights(spark, data_dir, as_of, "card_answer", store_root).where(F.col("label") == -1)
         answer = rows.select(
             F.lit("stored").alias("source"), F.col("red_fighter").alias("fighter_a"), F.col("blue_fighter").alias("fighter_b"), "weight_class",
             F.col("title_bout").cast("boolean").alias("title_bout"), "fight_id", *[F.col(c).cast("double").alias(c) for c in priced[1:]],

@@ -32,7 +32,9 @@ class FightStore:
         return os.path.join(self.root, name)
 
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name))
+        """Whether a finished write left the dataset.  One that was stopped
+        half-way counts as absent, and the job that repeats it writes it anew."""
+        return path_exists(self.spark, os.path.join(self.path(name), "_SUCCESS"))
 
     def read(self, name: str) -> DataFrame | None:
         if not self.exists(name):

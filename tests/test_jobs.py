@@ -108,7 +108,7 @@ def test_one_fighter_equals_their_row_among_all(spark, mid_dir):
 
 def test_current_odds_of_a_snapshot_split_over_batches(spark, mid_dir, tmp_path):
     raw = odds_plans.archive(spark, mid_dir)
-    whole = odds_plans.current_odds(odds_plans.normalised(spark, mid_dir))
+    whole = odds_plans.newest_odds(raw)
     newest = raw.where(F.col("snapshot_file") == whole.first()["snapshot_file"])
     ids = [r["id"] for r in newest.select("id").distinct().orderBy("id").collect()]
     store = OddsStreamStore(spark, str(tmp_path / "odds"))

@@ -25,14 +25,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boutlake.llm.common import boxed, id_hash_remainder, read, ship_library
+from boutlake.llm.common import boxed, hashed_sample, id_hash_remainder, read, ship_library
 
 ORDERS = (2, 3, 4)
 BUCKETS = 1 << 16
 TRAIN_PER_LANGUAGE = 600
+#: Longer texts are not learned from, so that the sample stays bounded.
+TRAIN_CHARS = 200_000
 LANDMARKS_PER_LANGUAGE = 80
 RIDGE = 1.0
 #: Texts in a matrix product.
@@ -108,19 +110,12 @@ def training_rows(docs: DataFrame) -> tuple[list[str], list[str]]:
     """Texts and languages to learn from: a fixed number per language, lowest
     id hash first, out of the documents that are not held out."""
     usable = docs.filter(
-        F.col("lang").isNotNull() & F.col("text").isNotNull() & (id_hash_remainder(F.col("doc_id"), 3) != 1)
+        F.col("lang").isNotNull() & (F.length("text") <= TRAIN_CHARS) & (id_hash_remainder(F.col("doc_id"), 3) != 1)
     )
-    first = Window.partitionBy("lang").orderBy("h", "doc_id")
-    ids = (
-        usable.select("lang", "doc_id", F.xxhash64("doc_id").alias("h"))
-        .withColumn("n", F.row_number().over(first))
-        .filter(F.col("n") <= TRAIN_PER_LANGUAGE)
-        .select("doc_id")
-    )
-    chosen = [r[0] for r in ids.collect()]
-    rows = usable.filter(F.col("doc_id").isin(chosen)).select("doc_id", "text", "lang").collect() if chosen else []
-    rows.sort(key=lambda r: (r["doc_id"], r["lang"], r["text"]))
-    return [r["text"] for r in rows], [r["lang"] for r in rows]
+    ids = [r["doc_id"] for r in hashed_sample(usable, "lang", ["doc_id"], TRAIN_PER_LANGUAGE).collect()]
+    rows = usable.filter(F.col("doc_id").isin(ids)).groupBy("doc_id").agg(F.min(F.struct("lang", "text")).alias("r")).collect() if ids else []
+    rows.sort(key=lambda r: r["doc_id"])
+    return [r["r"]["text"] for r in rows], [r["r"]["lang"] for r in rows]
 
 
 def classify(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
@@ -152,8 +147,12 @@ def fit_on(docs: DataFrame) -> tuple[list[str], np.ndarray]:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told, with their columns unchanged."""
-    return classify(docs, fit_on(docs)).filter(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    """The documents whose language can be told, with their columns unchanged.
+    Where no language could be learned, all texts with a letter stay."""
+    model = fit_on(docs)
+    if not model[0]:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    return classify(docs, model).filter(F.col("lang_pred") != UNDETERMINED).select("row.*")
 
 
 def document_language(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ stray short paragraph thus stays with the article around it, and a long advert
 line with its menu.
 
 The classifier adds two parts.  Markup gives evidence by element and class names
-(``EVIDENCE``).  The look of the text (length, links, punctuation) is judged by
+(``EVIDENCE``).  Names such as ``has-sidebar`` also stand on wrappers around the
+whole page, so an element is judged by what it holds: one that encloses the
+article is no sidebar, whatever it is called.  The look of the text (length, links, punctuation) is judged by
 a logistic regression, fitted on blocks whose elements leave no doubt, from at
 most ``TRAIN_PAGES`` pages chosen by a hash of their id.
 
@@ -62,24 +64,32 @@ WEIGHT = {word: weight for weight, words in EVIDENCE.items() for word in words.s
 ADJACENT = 0.6
 SAME_PARENT = 0.9
 TRAIN_PAGES = 1000
+#: Longer pages are not learned from, so that the sample stays bounded.
+TRAIN_CHARS = 500_000
+#: Share of the text that a wrapper with a main heading holds, and of one where
+#: the page has no such heading.
+WRAPPER_WITH_HEADING, WRAPPER = 0.25, 0.5
 
 
 class Blocks(HTMLParser):
-    """Collects ``(text, characters in links, is a heading, markup evidence, parent)``."""
+    """Collects ``(text, characters in links, is a heading, element, parent)`` and,
+    for every element, its name, its parent and the evidence of its own names
+    against and for content."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[str, int, bool, float, int]] = []
-        self.stack: list[tuple[str, float, int]] = [("", 0.0, 0)]  # element, evidence so far, number
-        self.elements = self.hidden = self.links = self.linked = 0
+        self.found: list[tuple[str, int, bool, int, int]] = []
+        self.stack: list[tuple[str, int]] = [("", 0)]  # element and its number
+        self.elements: list[tuple[str, int, float, float]] = [("", 0, 0.0, 0.0)]
+        self.hidden = self.links = self.linked = 0
         self.text: list[str] = []
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            tag, evidence, number = next((x for x in reversed(self.stack) if x[0] in BLOCKS), self.stack[0])
-            above = next((x[2] for x in reversed(self.stack) if x[0] in BLOCKS and x[2] != number), 0)
-            self.found.append((text, self.linked, tag[:1] == "h" and tag[1:].isdigit(), evidence, above))
+            tag, number = next((x for x in reversed(self.stack) if x[0] in BLOCKS), self.stack[0])
+            above = next((x[1] for x in reversed(self.stack) if x[0] in BLOCKS and x[1] != number), 0)
+            self.found.append((text, self.linked, tag[:1] == "h" and tag[1:].isdigit(), number, above))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -105,9 +115,8 @@ class Blocks(HTMLParser):
         weights = [WEIGHT[n] for n in names if n in WEIGHT]
         if tag in ("body", "html"):
             weights = []
-        own = min(weights, default=0.0) if min(weights, default=0.0) < 0 else max(weights, default=0.0)
-        self.elements += 1
-        self.stack.append((tag, self.stack[-1][1] + own, self.elements))
+        self.elements.append((tag, self.stack[-1][1], min([0.0, *weights]), max([0.0, *weights])))
+        self.stack.append((tag, len(self.elements) - 1))
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 
@@ -116,7 +125,7 @@ class Blocks(HTMLParser):
 
     def _pop_to(self, i: int) -> None:
         self.flush()
-        for tag, _, _ in self.stack[i:]:
+        for tag, _ in self.stack[i:]:
             self.hidden -= tag in HIDDEN
             self.links -= tag == "a"
         del self.stack[i:]
@@ -141,12 +150,52 @@ class Blocks(HTMLParser):
                 self.linked += len(data.strip())
 
 
+def wrappers(parser: Blocks) -> set[int]:
+    """Elements that enclose the article, whatever their names say.
+
+    The article is an ``article`` or ``main`` element without a name against it,
+    best one that holds the main heading.  One in a part that is set apart (named
+    against, and without a main heading) is only taken if it is longer than all
+    text outside such parts.  Where no element is the article, those count as its
+    wrappers that hold enough of the text outside such parts, and its heading."""
+    elements = parser.elements
+    own, heading = [0] * len(elements), [False] * len(elements)
+    for text, _, _, number, _ in parser.found:
+        own[number] += len(text)
+        heading[number] |= elements[number][0] == "h1"
+    for i in range(len(elements) - 1, 0, -1):  # elements come after their parents
+        heading[elements[i][1]] |= heading[i]
+    apart = [False] * len(elements)
+    for i, (_, parent, against, _) in enumerate(elements[1:], 1):
+        apart[i] = apart[parent] or (against < 0 and not heading[i])
+    held, outside = own[:], [0 if a else n for a, n in zip(apart, own)]
+    for i in range(len(elements) - 1, 0, -1):
+        held[elements[i][1]] += held[i]
+        outside[elements[i][1]] += outside[i]
+    articles = [i for i, (tag, _, against, _) in enumerate(elements) if held[i] and (tag == "main" or tag == "article" and not against)]
+    best = max(articles, key=lambda i: (heading[i], not apart[i], held[i], -i), default=0)
+    if best and (heading[best] or not apart[best] or held[best] > outside[0]):
+        found = set()
+        while best:
+            found.add(best)
+            best = elements[best][1]
+        return found
+    least = (WRAPPER_WITH_HEADING if heading[0] else WRAPPER) * (outside[0] or held[0])
+    return {i for i in range(1, len(elements)) if (outside if outside[0] else held)[i] > least and heading[i] == heading[0]}
+
+
 def page_blocks(html: str | None) -> list[tuple[str, int, bool, float, int]]:
+    """``(text, characters in links, is a heading, markup evidence, parent)`` of
+    every block.  Evidence adds up over the elements around it."""
     parser = Blocks()
     parser.feed(html or "")
     parser.close()
     parser.flush()
-    return parser.found
+    around = wrappers(parser)
+    evidence = [0.0]
+    for i, (_, parent, against, in_favour) in enumerate(parser.elements[1:], 1):
+        evidence.append(evidence[parent] + (against if against and i not in around else in_favour))
+    return [(text, linked, heading, evidence[number], above) for text, linked, heading, number, above in parser.found]
 
 
 def look(block: tuple[str, int, bool, float, int]) -> list[float]:
@@ -235,10 +284,10 @@ def main_text(html: str | None, weights: np.ndarray) -> str:
 def extract(pages: DataFrame) -> DataFrame:
     """``row`` (the page) and ``text``, its main text."""
     ship_library(pages.sparkSession)
-    sample = pages.filter("html IS NOT NULL").select(F.xxhash64("page_id").alias("h"), "page_id").orderBy("h", "page_id").limit(TRAIN_PAGES)
-    ids = [r["page_id"] for r in sample.collect()]
-    clear = pages.filter(F.col("page_id").isin(ids)).select("page_id", "html").collect() if ids else []
-    weights = fit([r["html"] for r in sorted(clear, key=lambda r: (r["page_id"], r["html"] or ""))])
+    usable = pages.filter(F.length("html") <= TRAIN_CHARS)
+    ids = [r["page_id"] for r in usable.select(F.xxhash64("page_id").alias("h"), "page_id").distinct().orderBy("h", "page_id").limit(TRAIN_PAGES).collect()]
+    clear = usable.filter(F.col("page_id").isin(ids)).groupBy("page_id").agg(F.min("html").alias("html")).collect() if ids else []
+    weights = fit([r["html"] for r in sorted(clear, key=lambda r: r["page_id"])])
 
     @F.pandas_udf("string")
     def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -31,6 +31,8 @@ MAX_REPEATED_PERCENT = 20
 WINDOW = 5
 
 MIN_GROUP = 200
+#: Most groups whose estimates are sent to every task.
+SENT_GROUPS = 20_000
 #: Share of a group that the covariance is estimated on.
 CORE = 0.75
 #: Concentration steps; each one lowers the determinant or leaves it.
@@ -157,6 +159,13 @@ def _vectors() -> list[Column]:
     return [(F.col(f"stats.x_{name}") / least).alias(f"x_{i}") for i, (name, least) in enumerate(FEATURES.items())]
 
 
+def _sent_along(df: DataFrame) -> DataFrame:
+    """A table of one row per group, marked to be sent to every task unless the
+    groups are too many for that.  Rows then stay where they are, also those of a
+    group that holds most of them."""
+    return F.broadcast(df) if df.count() <= SENT_GROUPS else df
+
+
 def fit(statistics: DataFrame) -> DataFrame:
     """Minimum-covariance-determinant estimates: ``key`` (a group, a language,
     or ``all``), centre and Cholesky factor.  Documents failing the base rules
@@ -172,10 +181,10 @@ def fit(statistics: DataFrame) -> DataFrame:
     keys = large.select(F.col("group").alias("key")).union(languages.select("language")).distinct()
     keys = staged(keys, "quality_keys")
     members = x.withColumn("key", F.explode(F.array("group", "language", F.lit("all")))).select("key", *[f"x_{i}" for i in p])
-    members = staged(members.join(keys.union(members.sparkSession.createDataFrame([("all",)], "key string")), "key", "left_semi"), "quality_members")
+    members = staged(members.join(_sent_along(keys.union(members.sparkSession.createDataFrame([("all",)], "key string"))), "key", "left_semi"), "quality_members")
     # Start: the median and the median absolute deviation of each statistic.
-    medians = members.groupBy("key").agg(*[F.percentile_approx(f"x_{i}", 0.5, 1000).alias(f"m_{i}") for i in p])
-    spread = members.join(medians, "key").groupBy("key").agg(
+    medians = staged(members.groupBy("key").agg(*[F.percentile_approx(f"x_{i}", 0.5, 1000).alias(f"m_{i}") for i in p]), "quality_medians")
+    spread = members.join(_sent_along(medians), "key").groupBy("key").agg(
         *[F.first(f"m_{i}").alias(f"m_{i}") for i in p],
         *[F.percentile_approx(F.abs(F.col(f"x_{i}") - F.col(f"m_{i}")), 0.5, 1000).alias(f"d_{i}") for i in p],
     )
@@ -187,9 +196,9 @@ def fit(statistics: DataFrame) -> DataFrame:
         "quality_estimate",
     )
     for _ in range(STEPS):
-        near = members.join(estimate, "key").select("key", *[f"x_{i}" for i in p], _distance_column().alias("d2"))
-        limits = near.groupBy("key").agg(F.percentile_approx("d2", CORE, 1000).alias("limit"))
-        core = near.join(limits, "key").filter(F.col("d2") <= F.col("limit"))
+        near = members.join(_sent_along(estimate), "key").select("key", *[f"x_{i}" for i in p], _distance_column().alias("d2"))
+        limits = staged(near.groupBy("key").agg(F.percentile_approx("d2", CORE, 1000).alias("limit")), "quality_limits")
+        core = near.join(_sent_along(limits), "key").filter(F.col("d2") <= F.col("limit"))
         moments = core.groupBy("key").agg(
             F.count(F.lit(1)).alias("n"), *[F.sum(f"x_{i}").alias(f"s_{i}") for i in p],
             *[F.sum(F.col(f"x_{i}") * F.col(f"x_{k}")).alias(f"s_{i}_{k}") for i in p for k in range(i + 1)],
@@ -204,7 +213,7 @@ def judge(statistics: DataFrame, estimate: DataFrame) -> DataFrame:
     out = statistics.select("*", *_vectors())
     params = [c for c in estimate.columns if c != "key"]
     for level, key in (("g", F.col("group")), ("a", F.col("language")), ("z", F.lit("all"))):
-        side = estimate.select(F.col("key").alias(f"{level}_key"), F.struct(*params).alias(level))
+        side = _sent_along(estimate.select(F.col("key").alias(f"{level}_key"), F.struct(*params).alias(level)))
         out = out.join(side, key == F.col(f"{level}_key"), "left").drop(f"{level}_key")
     out = out.withColumn("e", F.coalesce("g", "a", "z")).select("row", "stats", *[f"x_{i}" for i in range(len(FEATURES))], "e.*")
     out = out.select("row", "stats", _distance_column().alias("distance"))
@@ -212,8 +221,9 @@ def judge(statistics: DataFrame, estimate: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their columns unchanged."""
-    statistics = with_statistics(docs)
+    """The documents that pass, with their columns unchanged.  They are written
+    beside their statistics, which are thus worked out once."""
+    statistics = staged(with_statistics(docs), "quality_statistics")
     return judge(statistics, fit(statistics)).filter("kept").select("row.*")
 
 

@@ -4,11 +4,15 @@ A toxic document usually owes its label to a sentence or two.  Each sentence
 gets a probability from its words, and a document is toxic unless all of its
 sentences are harmless (noisy-or).  Training on document labels therefore
 teaches the model which sentences are to blame, and it can point at them.
+When a text is scored, every sentence to blame counts, and of the others only
+the likeliest: a trace of doubt about each of a thousand harmless sentences
+would otherwise add up, and any long text would count as toxic.
 
 A word's weight is the sum of the weights of its letter sequences, so inflected
 and compound forms of a word count too.  The model is fitted on at most
 ``TRAIN_PER_LABEL`` whole documents per label, chosen by a hash of their id;
-every document is then scored whole.
+every document is then scored whole.  Texts above ``TRAIN_CHARS`` characters are
+not learned from, so the sample stays bounded.
 
 Defined results: a null or empty text has no sentence and scores as one without
 words.  Without labelled documents of both kinds every score is 0.  Rows with a
@@ -25,12 +29,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boutlake.llm.common import id_hash_remainder, read, ship_library
+from boutlake.llm.common import hashed_sample, id_hash_remainder, read, ship_library
 
 TRAIN_PER_LABEL = 2000
+TRAIN_CHARS = 200_000
 #: Letter sequences the model may use, and the fewest toxic documents that
 #: must hold one.
 FEATURES = 2000
@@ -82,14 +87,16 @@ class Model(dict):
     def document(self, text: str | None, least: float = OFFENDING) -> tuple[float, list[dict]]:
         """Probability that the text is toxic, and the place and probability
         of every sentence that reaches ``least``."""
-        harmless = 1 - 1 / (1 + math.exp(-self.bias)) if not (text or "").strip() else 1.0
+        harmless, doubt = 1.0, 1 / (1 + math.exp(-self.bias))
         blamed = []
         for s in sentences(text):
             p = self.sentence(s.group())
-            harmless *= 1 - p
             if p >= least:
+                harmless *= 1 - p
                 blamed.append({"start": s.start(), "length": s.end() - s.start(), "score": p})
-        return 1 - harmless, blamed
+            else:
+                doubt = max(doubt, p)
+        return 1 - harmless * (1 - doubt), blamed
 
 
 def fit(texts: list[str], toxic: list[int]) -> Model | None:
@@ -131,14 +138,12 @@ def fit(texts: list[str], toxic: list[int]) -> Model | None:
 def fit_on(docs: DataFrame, labels: DataFrame) -> Model | None:
     """A model of the labelled documents that are not held out."""
     usable = labels.filter(F.col("toxic").isin(0, 1) & (id_hash_remainder(F.col("doc_id"), 5) != 0)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= TRAIN_PER_LABEL).select("doc_id", "toxic")
-    toxic = {r["doc_id"]: r["toxic"] for r in chosen.collect()}
+    toxic = {r["doc_id"]: r["toxic"] for r in hashed_sample(usable, "toxic", ["doc_id"], TRAIN_PER_LABEL).collect()}
     if len(set(toxic.values())) < 2:
         return None
-    rows = docs.filter(F.col("doc_id").isin(list(toxic)) & F.col("text").isNotNull()).select("doc_id", "text").collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["text"]))
-    return fit([r["text"] for r in rows], [toxic[r["doc_id"]] for r in rows])
+    rows = docs.filter(F.col("doc_id").isin(list(toxic)) & (F.length("text") <= TRAIN_CHARS)).groupBy("doc_id").agg(F.min("text").alias("text"))
+    found = sorted(rows.collect(), key=lambda r: r["doc_id"])
+    return fit([r["text"] for r in found], [toxic[r["doc_id"]] for r in found])
 
 
 def score(docs: DataFrame, model: Model | None) -> DataFrame:

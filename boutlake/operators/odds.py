@@ -364,17 +364,55 @@ def best_price_total(events: DataFrame) -> Column:
     return lowest(home) + lowest(away)
 
 
-def arbitrage_windows(events: DataFrame) -> DataFrame:
-    """Longest unbroken runs of snapshots in which backing both fighters at
-    their best prices pays more than it costs, per event."""
+def best_totals(events: DataFrame) -> DataFrame:
+    """What backing both fighters at their best prices costs per unit paid, once
+    per event and snapshot, and whether that is a sure profit."""
     rows = events.select(
         F.col("id").alias("event_id"), snapshot_time(F.col("snapshot_file")).alias("at"), best_price_total(events).alias("total")
     ).distinct()
     # Prices such as +110 and -110 add up to one exactly, but not in binary.
-    pays = F.coalesce(F.round("total", 12) < 1, F.lit(False))
+    return rows.withColumn("pays", F.coalesce(F.round("total", 12) < 1, F.lit(False)))
+
+
+def arbitrage_windows(events: DataFrame) -> DataFrame:
+    """Longest unbroken runs of snapshots in which backing both fighters at
+    their best prices pays more than it costs, per event."""
     so_far = Window.partitionBy("event_id").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = rows.withColumn("pays", pays).withColumn("breaks", F.count(F.when(~F.col("pays"), 1)).over(so_far)).where("pays")
+    runs = best_totals(events).withColumn("breaks", F.count(F.when(~F.col("pays"), 1)).over(so_far)).where("pays")
     return runs.groupBy("event_id", "breaks").agg(
         F.min("at").alias("started_at"), F.max("at").alias("ended_at"), F.count(F.lit(1)).alias("n_snapshots"),
         (F.lit(1.0) / F.min("total") - 1).alias("best_return"),
     ).drop("breaks")
+
+
+def daily_arbitrage(totals: DataFrame) -> DataFrame:
+    """The runs of profitable snapshots inside each event's days, from rows of
+    ``best_totals`` with their ``snapshot_date``.
+
+    ``from_start`` and ``to_end`` tell whether a run holds the day's first and
+    last snapshot of the event, so that it may go on in the day beside it.  A day
+    that ends without profit also has a row with no snapshots."""
+    day = Window.partitionBy("event_id", "snapshot_date")
+    so_far = day.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    loses = F.count(F.when(~F.col("pays"), 1))
+    marked = totals.withColumn("breaks", loses.over(so_far)).withColumn("to_end", F.col("breaks") == loses.over(day))
+    of_profit = lambda c: F.when(F.col("pays"), F.col(c))
+    return marked.groupBy("event_id", "snapshot_date", "breaks", "to_end").agg(
+        F.min(of_profit("at")).alias("started_at"), F.max(of_profit("at")).alias("ended_at"),
+        F.count(of_profit("at")).alias("n_snapshots"), F.min(of_profit("total")).alias("total"),
+    ).where("to_end OR n_snapshots > 0").withColumn("from_start", F.col("breaks") == 0)
+
+
+def joined_arbitrage(days: DataFrame) -> DataFrame:
+    """Whole periods of guaranteed profit from the rows of ``daily_arbitrage``:
+    runs that meet at midnight become one.  ``is_open`` marks the period that
+    holds the event's newest snapshot."""
+    event = Window.partitionBy("event_id").orderBy("snapshot_date", "breaks")
+    profit_to_end = F.col("to_end") & (F.col("n_snapshots") > 0)
+    goes_on = F.col("from_start") & F.coalesce(F.lag(profit_to_end).over(event), F.lit(False))
+    rows = days.withColumn("starts", F.when(goes_on, 0).otherwise(1)).withColumn("newest", F.lead("breaks").over(event).isNull())
+    periods = rows.withColumn("period", F.sum("starts").over(event)).where("n_snapshots > 0")
+    return periods.groupBy("event_id", "period").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("n_snapshots").alias("n_snapshots"),
+        (F.lit(1.0) / F.min("total") - 1).alias("best_return"), F.max(F.col("newest") & F.col("to_end")).alias("is_open"),
+    ).drop("period")

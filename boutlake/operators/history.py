@@ -291,15 +291,11 @@ def constraint_audit(conformed: DataFrame) -> DataFrame:
 
     A collision is one key shared by rows whose date or stripped lower-cased
     names differ, which a 48-bit key makes likely at tens of millions of
-    fights.  Both key checks are one aggregate per key with a map-side
-    combine.
+    fights.  The missing values are found in one pass over the rows, and both key
+    checks in one aggregate per key with a map-side combine.
     """
-    not_null = [
-        conformed.where(F.col(c).isNull()).select(
-            F.lit(f"not_null:{c}").alias("rule"), F.col("line_no").cast("string").alias("key")
-        )
-        for c in NOT_NULL_COLUMNS
-    ]
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in NOT_NULL_COLUMNS]))
+    nulls = conformed.select(F.explode(missing).alias("rule"), F.col("line_no").cast("string").alias("key")).distinct()
     # A key's rows collide when they disagree on the date (NULL counts as a
     # value of its own) or on a stripped, lower-cased name: their smallest and
     # largest values differ.  (A non-NULL key implies non-NULL names.)
@@ -309,18 +305,14 @@ def constraint_audit(conformed: DataFrame) -> DataFrame:
         "blue": strip_lower(F.col("blue_fighter")),
     }
     aggs = [F.count(F.lit(1)).alias("n")]
+    differs = F.lit(False)
     for name, value in parts.items():
         aggs += [F.min(value).alias(f"lo_{name}"), F.max(value).alias(f"hi_{name}")]
-    per_key = conformed.where(F.col("fight_id").isNotNull()).groupBy("fight_id").agg(*aggs)
-    dup = per_key.where(F.col("n") > 1).select(F.lit("duplicate_key").alias("rule"), F.col("fight_id").alias("key"))
-    differs = F.lit(False)
-    for name in parts:
         differs = differs | (F.col(f"lo_{name}") != F.col(f"hi_{name}"))
-    collision = per_key.where(differs).select(F.lit("key_collision").alias("rule"), F.col("fight_id").alias("key"))
-    out = not_null[0]
-    for d in not_null[1:] + [dup, collision]:
-        out = out.unionByName(d)
-    return out.select(F.lit("fights").alias("table_name"), "rule", "key").distinct()
+    per_key = conformed.where(F.col("fight_id").isNotNull()).groupBy("fight_id").agg(*aggs)
+    broken = F.array_compact(F.array(F.when(F.col("n") > 1, F.lit("duplicate_key")), F.when(differs, F.lit("key_collision"))))
+    keys = per_key.select(F.explode(broken).alias("rule"), F.col("fight_id").alias("key"))
+    return nulls.unionByName(keys).select(F.lit("fights").alias("table_name"), "rule", "key")
 
 
 def append_new_fights(existing: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -57,16 +57,22 @@ def _micros_between(later: Column, earlier: Column) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
+def usable_captures(pages: DataFrame, as_of: Column) -> DataFrame:
+    """Captures with a non-blank html, fetched at or before ``as_of``."""
+    return pages.where(F.col("html").isNotNull() & (strip(F.col("html")) != "") & (F.col("fetched_at") <= as_of))
+
+
+def newest_times(usable: DataFrame) -> DataFrame:
+    """The newest time of every URL: a small aggregate without the pages."""
+    return usable.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
+
+
 def fresh_captures(pages: DataFrame, as_of: Column) -> DataFrame:
-    """Newest usable capture (non-blank html, fetched at or before ``as_of``)
-    of every URL, flagged fresh when strictly younger than 6 hours.
-
-    The newest time per URL is a small hash aggregate without the pages
-    themselves; only the newest captures then meet it again, and exact copies of
-    a capture count once."""
-    usable = pages.where(F.col("html").isNotNull() & (strip(F.col("html")) != "") & (F.col("fetched_at") <= as_of))
-    newest = usable.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
-    latest = usable.select("url", "fetched_at", "html").join(newest, ["url", "fetched_at"], "left_semi").dropDuplicates(["url", "fetched_at"])
+    """Newest usable capture of every URL, flagged fresh when strictly younger
+    than 6 hours.  Exact copies of a capture count once."""
+    usable = usable_captures(pages, as_of)
+    newest = usable.select("url", "fetched_at", "html").join(newest_times(usable), ["url", "fetched_at"], "left_semi")
+    latest = newest.dropDuplicates(["url", "fetched_at"])
     age = _micros_between(as_of, F.col("fetched_at"))
     return latest.select(
         "url",

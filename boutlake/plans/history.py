@@ -16,7 +16,7 @@ from boutlake.functions import implied_prob, name_key, no_vig_pair, parse_americ
 from boutlake.operators import features as feat
 from boutlake.operators import fighters, fights
 from boutlake.operators import history as hist
-from boutlake.sources.store import FightStore, count_rows, stage
+from boutlake.sources.store import FightStore, count_rows, report_run, stage
 from boutlake.sources.tables import new_workspace, read_table
 
 
@@ -85,19 +85,24 @@ def append_history(store: FightStore, incoming: DataFrame) -> int:
     return n
 
 
-def history_append_new(spark: SparkSession, data_dir: str, split_date: str = "2020-01-01") -> DataFrame:
-    """Incremental load: a store holding fights dated before ``split_date``
-    receives the whole export in append mode; returns the appended fights.
+def history_append_new(spark: SparkSession, data_dir: str, split_date: str = "2020-01-01", store_root: str | None = None) -> DataFrame:
+    """Incremental load: a store of fights receives the whole export in append
+    mode; returns the appended fights.  A store without fights first gets those
+    dated before ``split_date``.
 
-    A second append of the same export adds nothing."""
-    store = FightStore(spark, new_workspace(spark, "history_append_new"))
+    A second append of the same export adds nothing.  The store is kept at
+    ``store_root``, or in a folder of this run, with a report of the rows that each
+    append inserted."""
+    store = FightStore(spark, store_root or new_workspace(spark, "history_append_new"))
     raw = raw_history(spark, data_dir)
-    before = hist.history_load(raw.where(parse_event_date(F.col("Date")) < F.lit(split_date).cast("date")))
-    store.write(before, "history")
+    if store.history() is None:
+        before = hist.history_load(raw.where(parse_event_date(F.col("Date")) < F.lit(split_date).cast("date")))
+        store.write(before, "history")
     pre = store.history().select("fight_id")
     full = hist.history_load(raw)
-    append_history(store, full)
+    report_run(spark, store.root, "history_append_new", append_history(store, full))
     again = append_history(store, full)
+    report_run(spark, store.root, "history_append_new", again)
     if again:
         raise RuntimeError(f"a second append added {again} rows")
     return store.history().join(pre, "fight_id", "left_anti").select(*APPEND_COLUMNS)
@@ -171,11 +176,15 @@ def build_feature_table(store: FightStore, replace: bool = True, built_at=None)
     return n
 
 
-def feature_table_build(spark: SparkSession, data_dir: str, replace: bool = True) -> DataFrame:
-    """Build the features table (32 features per fight) and return it."""
-    store = FightStore(spark, new_workspace(spark, "feature_table_build"))
-    store.write(load_fights(spark, data_dir), "history")
-    build_feature_table(store, replace=replace)
+def feature_table_build(spark: SparkSession, data_dir: str, replace: bool = True, store_root: str | None = None) -> DataFrame:
+    """Build the features table (32 features per fight) from the store's fights
+    and return it.  A store without fights loads them first.  It is kept at
+    ``store_root``, or in a folder of this run, with a report of the feature rows
+    written."""
+    store = FightStore(spark, store_root or new_workspace(spark, "feature_table_build"))
+    if store.history() is None:
+        store.write(load_fights(spark, data_dir), "history")
+    report_run(spark, store.root, "feature_table_build", build_feature_table(store, replace=replace))
     return store.read("features")
 
 

@@ -78,12 +78,10 @@ def odds_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     event of each snapshot, stamped with the snapshot time.  A file name that
     does not parse fails the job."""
     scanned = odds.snapshot_scan(archive(spark, data_dir))
-    others = [c for c in scanned.columns if c not in EVENT_KEY + ["received_at"]]
-    return (
-        scanned.groupBy(*EVENT_KEY)
-        .agg(F.min("received_at").alias("received_at"), *[F.first(c).alias(c) for c in others])
-        .select(*scanned.columns)
-    )
+    # Copies differ in their arrival only, so all else is the key: a hash
+    # aggregate over flat rows, with nothing to sort.
+    others = [c for c in scanned.columns if c != "received_at"]
+    return scanned.groupBy(*others).agg(F.min("received_at").alias("received_at")).select(*scanned.columns)
 
 
 def write_archive(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame:
@@ -95,7 +93,9 @@ def write_archive(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame
         "snapshot_date", utc_date(F.col("snapshot_ts"))
     )
     if path_exists(spark, folder):
-        held = spark.read.schema(stamped.schema).parquet(folder).select("snapshot_file", "id")
+        # A copy has the same snapshot date: only these dates' keys are read.
+        dates = [r[0] for r in raw.select(snapshot_date().alias("date")).distinct().collect()]
+        held = spark.read.schema(stamped.schema).parquet(folder).where(F.col("snapshot_date").isin(dates)).select("snapshot_file", "id")
         stamped = stamped.join(held, ["snapshot_file", "id"], "left_anti").select(*stamped.columns)
     stamped.write.mode("append").partitionBy("snapshot_date").parquet(folder)
     return spark.read.schema(stamped.schema).parquet(folder)

@@ -21,7 +21,7 @@ from boutlake.operators import pages as P
 from boutlake.plans import history as HP
 from boutlake.plans import odds as OP
 from boutlake.sources.files import write_csv
-from boutlake.sources.store import FightStore, count_rows, stage
+from boutlake.sources.store import FightStore, count_rows, report_run, stage
 from boutlake.sources.tables import new_workspace, read_table
 
 DEFAULT_AS_OF = "2025-03-07T00:00:00Z"
@@ -50,30 +50,45 @@ def page_capture_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.page_capture_audit(captured(spark, data_dir))
 
 
+def pages_to_parse(spark: SparkSession, data_dir: str, as_of: str, only: Column) -> DataFrame:
+    """As ``current_pages``, for jobs over a whole crawl, which keep the pages
+    where they are read.  The newest times are written first: Spark then knows
+    their size and, unless they are many, sends them to the pages.  Copies of a
+    capture stay, and the small rows parsed from them are dropped instead."""
+    usable = P.usable_captures(captured(spark, data_dir).where(only), OP.as_of_ts(as_of))
+    newest = stage(spark, P.newest_times(usable), new_workspace(spark, "newest_captures"))
+    return usable.join(newest, ["url", "fetched_at"], "left_semi")
+
+
+def profile_pages(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:
+    return pages_to_parse(spark, data_dir, as_of, F.col("url").contains("/fighter-details/"))
+
+
 def extract_roster(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Every fighter link of the current roster pages."""
-    return P.extract_roster(current_pages(spark, data_dir, as_of, F.col("url").contains("/statistics/fighters?")))
+    pages = pages_to_parse(spark, data_dir, as_of, F.col("url").contains("/statistics/fighters?"))
+    return P.extract_roster(pages).dropDuplicates(["roster_url", "row_pos"])
 
 
 def extract_profiles(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """A typed profile from every current profile page."""
-    return P.extract_profiles(current_pages(spark, data_dir, as_of, F.col("url").contains("/fighter-details/")), OP.as_of_ts(as_of))
+    return P.extract_profiles(profile_pages(spark, data_dir, as_of), OP.as_of_ts(as_of)).dropDuplicates(["profile_url"])
 
 
 def standardise_measures(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Typed measures of every current profile page."""
-    raw = P.profile_raw(current_pages(spark, data_dir, as_of))
-    return P.standardise_measures(raw, OP.as_of_ts(as_of))
+    raw = P.profile_raw(profile_pages(spark, data_dir, as_of))
+    return P.standardise_measures(raw, OP.as_of_ts(as_of)).dropDuplicates(["profile_url"])
 
 
 def win_method_counts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Wins by method from each profile page's bout history."""
-    return P.win_method_counts(P.profile_raw(current_pages(spark, data_dir, as_of)))
+    return P.win_method_counts(P.profile_raw(profile_pages(spark, data_dir, as_of))).dropDuplicates(["profile_url"])
 
 
 def recent_form(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Wins and non-wins among each profile's newest five bouts."""
-    return P.recent_form(P.profile_raw(current_pages(spark, data_dir, as_of)))
+    return P.recent_form(P.profile_raw(profile_pages(spark, data_dir, as_of))).dropDuplicates(["profile_url"])
 
 
 def extract_primary_card(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -176,16 +191,17 @@ ROSTER_EXPORT_COLUMNS = [
 ]
 
 
-def roster_profile_export(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def roster_profile_export(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, store_root: str | None = None) -> DataFrame:
     """Whole-roster job: every roster link with a current profile page,
-    exported as one profile row per fighter to a headed CSV."""
-    ws = new_workspace(spark, "roster_profile_export")
-    cur = stage(spark, current_pages(spark, data_dir, as_of), os.path.join(ws, "pages"))
-    links = P.extract_roster(cur).select("profile_url").distinct()
-    prof = P.extract_profiles(cur, OP.as_of_ts(as_of))
-    rows = prof.join(links, "profile_url", "left_semi").select(*ROSTER_EXPORT_COLUMNS)
+    exported as one profile row per fighter to a headed CSV.  The files are kept
+    below ``store_root``, or in a folder of this run, with a report of the fighters
+    exported."""
+    ws = store_root or new_workspace(spark, "roster_profile_export")
+    links = extract_roster(spark, data_dir, as_of).select("profile_url")
+    rows = extract_profiles(spark, data_dir, as_of).join(links, "profile_url", "left_semi").select(*ROSTER_EXPORT_COLUMNS)
     staged = stage(spark, rows, os.path.join(ws, "profiles"))
     write_csv(staged, os.path.join(ws, "profiles_csv"), one_file=False)
+    report_run(spark, ws, "roster_profile_export", count_rows(staged))
     return staged
 
 

@@ -76,6 +76,13 @@ def stage(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def report_run(spark: SparkSession, root: str, job: str, rows: int) -> None:
+    """Note below ``root`` how many rows a run of ``job`` wrote.  The notes are a
+    table of their own, ``run_reports``: job, rows, finished_at."""
+    note = spark.range(1).select(F.lit(job).alias("job"), F.lit(rows).cast("long").alias("rows"), F.current_timestamp().alias("finished_at"))
+    note.coalesce(1).write.mode("append").parquet(os.path.join(root, "run_reports"))
+
+
 def count_rows(df: DataFrame) -> int:
     """Number of rows, as one aggregate."""
     return int(df.agg(F.count(F.lit(1))).first()[0])

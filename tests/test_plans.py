@@ -7,7 +7,7 @@ import os
 from boutlake.operators import features as feat
 from boutlake.operators import odds as O
 from boutlake.operators import history as hist
-from boutlake.plans import history, predict
+from boutlake.plans import history, pages, predict
 from boutlake.sources.tables import read_table
 
 
@@ -48,3 +48,12 @@ def test_narrow_query_reads_few_columns(spark, small_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scans and all("RedAvgSigStrLanded" not in line and "BlueStance" not in line for line in scans)
+
+
+def test_page_jobs_do_not_move_pages(spark, small_dir):
+    for job in (pages.extract_roster, pages.extract_profiles, pages.recent_form):
+        plan = plan_text(job(spark, small_dir))
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        # Copies are dropped after parsing: the page is gone before the only shuffle.
+        assert plan.count("Exchange hashpartitioning") == 1
+        assert plan.index("Exchange hashpartitioning") < plan.index("ArrowEvalPython")

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +30,12 @@ END_OF_TEXT = 1
 MERGED_PARTITIONS = 32
 TOKENIZER = "word_bpe_49k.json"
 
+#: Documents whose texts a task turns into Python objects at a time.
+TEXTS_AT_ONCE = 200
+
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint, is_open boolean"
-COLUMNS = [c.split()[0] for c in PIECES.split(", ")]
+ARROW_TYPES = {"bigint": pa.int64(), "binary": pa.binary(), "boolean": pa.bool_()}
+PIECE_SCHEMA = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in (c.split() for c in PIECES.split(", "))])
 
 
 class Packer:
@@ -82,9 +86,19 @@ class Packer:
             self._emit(pieces, is_open)
         self.open = []
 
-    def take(self) -> pd.DataFrame:
+    def take(self) -> pa.RecordBatch:
         rows, self.ready = self.ready, []
-        return pd.DataFrame(rows, columns=COLUMNS)
+        columns = zip(*rows) if rows else [()] * len(PIECE_SCHEMA)
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, PIECE_SCHEMA)], schema=PIECE_SCHEMA)
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[list[list]]:
+    """The columns' values, a few rows at a time: a batch may hold very long
+    texts, and as Python objects they need several times their size."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            part = batch.slice(at, TEXTS_AT_ONCE)
+            yield [part.column(c).to_pylist() for c in columns]
 
 
 def pack(docs: DataFrame, tokenizer: str, end: int = END_OF_TEXT) -> DataFrame:
@@ -94,33 +108,31 @@ def pack(docs: DataFrame, tokenizer: str, end: int = END_OF_TEXT) -> DataFrame:
     mark = end.to_bytes(4, "little")
     ship_library(docs.sparkSession)
 
-    def first_pass(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
         packer = Packer(TaskContext.get().partitionId() << 32)
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
-                encode.learn(list(part["text"]))
-                for doc_id, text in zip(part["doc_id"], part["text"]):
-                    ids = encode.encode(text) + mark
-                    packer.add((None if pd.isna(doc_id) else int(doc_id), 0, ids, len(ids) // 4))
-                yield packer.take()
+        for doc_ids, texts in in_slices(batches, "doc_id", "text"):
+            encode.learn(texts)
+            for doc_id, text in zip(doc_ids, texts):
+                ids = encode.encode(text) + mark
+                packer.add((doc_id, 0, ids, len(ids) // 4))
+            yield packer.take()
         packer.finish(is_open=True)
         yield packer.take()
 
-    def second_pass(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def second_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer((1 << 62) + (TaskContext.get().partitionId() << 32))
-        for batch in batches:
-            for doc_id, start, ids, tokens in zip(batch["doc_id"], batch["start"], batch["ids"], batch["doc_tokens"]):
-                packer.add((None if pd.isna(doc_id) else int(doc_id), int(start), ids, int(tokens)))
+        for columns in in_slices(batches, "doc_id", "start", "ids", "doc_tokens"):
+            for piece in zip(*columns):
+                packer.add(piece)
             yield packer.take()
         packer.finish(is_open=False)
         yield packer.take()
 
-    first = staged(docs.select("doc_id", "text").mapInPandas(first_pass, PIECES), "packed")
+    first = staged(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(first_pass, PIECES), "packed")
     left = first.filter("is_open")
     tasks = left.select(F.count_distinct(F.shiftright("sequence_id", 32))).first()[0]
-    again = left.repartition(max(1, tasks // MERGED_PARTITIONS)).mapInPandas(second_pass, PIECES)
+    again = left.repartition(max(1, tasks // MERGED_PARTITIONS)).mapInArrow(second_pass, PIECES)
     # Written once, since packing anew after a lost task could place pieces otherwise.
     return first.filter("NOT is_open").union(staged(again, "packed_again")).drop("is_open")
 

@@ -320,4 +320,4 @@ def append_new_fights(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     of ``existing``; existing rows are never changed.  Upcoming rows (label
     -1) do not block a settled fight with the same key."""
     keys = existing.where(F.col("label") != -1).select("fight_id")
-    return incoming.join(keys, "fight_id", "left_anti")
+    return incoming.join(keys, "fight_id", "left_anti").select(*incoming.columns)

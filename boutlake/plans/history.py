@@ -26,8 +26,11 @@ def raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_fights(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The fights table built from the export in ``data_dir``."""
-    return hist.history_load(raw_history(spark, data_dir), strict=strict)
+    """The fights table built from the export in ``data_dir``.  When ``data_dir``
+    is a fights store instead, its settled fights are read as they are stored, so
+    every query over fights also runs on a store and types nothing again."""
+    stored = FightStore(spark, data_dir).history()
+    return hist.history_load(raw_history(spark, data_dir), strict=strict) if stored is None else stored
 
 
 # --- ingest and audit -------------------------------------------------------

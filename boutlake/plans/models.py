@@ -149,31 +149,43 @@ def cross_validate(rows: DataFrame, kinds: list[str]) -> tuple[dict, DataFrame]:
     return means, reduce(DataFrame.unionByName, folds)
 
 
-def model_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train logistic regression, random forest and boosted trees (and their
-    mean-probability ensemble) with date-ordered cross-validation; save each
-    final model with its input columns and append one run row per model
-    type to the runs table."""
-    ws = new_workspace(spark, "model_training")
-    rows, n = training_rows(spark, data_dir)
+def train_models(rows: DataFrame, folder: str) -> DataFrame:
+    """Cross-validate every model type (and the mean of their probabilities) on
+    ``rows`` (of ``numbered_rows``), save the final models with their input columns
+    below ``folder`` and return one run row per model type.  Each call saves to a
+    folder of its own, which the ensemble's row names."""
     means, _ = cross_validate(rows, MODEL_TYPES)
     cols = feat.FEATURE_COLUMNS
     fills = feat.column_medians(rows, cols)
+    n, saved = rows.count(), os.path.join(folder, uuid.uuid4().hex)
     runs = []
-    trained_at = F.current_timestamp()
     for kind in MODEL_TYPES + ["ensemble"]:
-        path = os.path.join(ws, "models", kind)
+        path = saved if kind == "ensemble" else os.path.join(saved, kind)
         if kind != "ensemble":
-            build_pipeline(kind, cols, fills).fit(rows).write().overwrite().save(path)
+            build_pipeline(kind, cols, fills).fit(rows).write().save(path)
         params = model_params().get(kind, {"members": MODEL_TYPES, "combine": "mean_probability"})
         runs.append((uuid.uuid4().hex, kind, n, len(cols), means[kind]["acc"], means[kind]["auc"], means[kind]["ll"],
                      json.dumps({**params, "inputs": cols}), path))
+    return run_rows(rows.sparkSession, runs)
+
+
+def run_rows(spark: SparkSession, runs: list[tuple]) -> DataFrame:
+    """Rows of the table of model runs, trained now."""
     schema = ("run_id string, model_type string, n_samples int, n_features int, cv_accuracy double, "
               "cv_roc_auc double, cv_log_loss double, params string, artifact_path string")
-    out = spark.createDataFrame(runs, schema).withColumn("trained_at", trained_at).select(
-        "run_id", "model_type", "trained_at", "n_samples", "n_features", "cv_accuracy", "cv_roc_auc",
-        "cv_log_loss", "params", "artifact_path",
+    return spark.createDataFrame(runs, schema).select(
+        "run_id", "model_type", F.current_timestamp().alias("trained_at"), "n_samples", "n_features", "cv_accuracy",
+        "cv_roc_auc", "cv_log_loss", "params", "artifact_path",
     )
+
+
+def model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train logistic regression, random forest and boosted trees (and their
+    mean-probability ensemble) with date-ordered cross-validation; save each
+    final model with its input columns and append one run row per model
+    type to the runs table."""
+    ws = new_workspace(spark, "model_training")
+    out = train_models(training_rows(spark, data_dir)[0], os.path.join(ws, "models"))
     out.write.mode("append").parquet(os.path.join(ws, "model_runs"))
     return spark.read.parquet(os.path.join(ws, "model_runs"))
 

@@ -253,7 +253,7 @@ def replace_in_store(store: FightStore, new_rows: DataFrame) -> int:
     return count_rows(store.upcoming())
 
 
-def _store_with_history(spark: SparkSession, data_dir: str, job: str, root: str | None = None) -> FightStore:
+def store_with_history(spark: SparkSession, data_dir: str, job: str, root: str | None = None) -> FightStore:
     """The fights store at ``root`` (or in a folder of this run).  The results
     export fills it once; later runs read the stored fights."""
     store = FightStore(spark, root or new_workspace(spark, job))
@@ -266,7 +266,7 @@ def replace_upcoming(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS
     """Replace the upcoming fights with the new card's rows; returns the
     upcoming rows after the replacement.  A second identical run leaves the
     same table."""
-    store = _store_with_history(spark, data_dir, "replace_upcoming")
+    store = store_with_history(spark, data_dir, "replace_upcoming")
     ctx = CardContext(spark, data_dir, as_of, store.path("card_inputs"))
     rows = card_upcoming_rows(spark, data_dir, ctx)
     replace_in_store(store, rows)
@@ -325,7 +325,7 @@ def card_refresh(
     """Refresh job over the fights store at ``store_root``, or one built from the
     export for this run: returns its one-row report (matchups, fighters,
     odds_fetched, rows_upserted, feature_rows, errors)."""
-    store = None if dry_run else _store_with_history(spark, data_dir, "card_refresh", store_root)
+    store = None if dry_run else store_with_history(spark, data_dir, "card_refresh", store_root)
     r = refresh_store(spark, data_dir, store, as_of, fetch_odds)
     schema = "matchups int, fighters int, odds_fetched boolean, rows_upserted int, feature_rows bigint, errors array<string>"
     return spark.createDataFrame(
@@ -336,7 +336,7 @@ def card_refresh(
 def fights_after_replace(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, job: str = "replace") -> DataFrame:
     """The fights table: history plus the upcoming card that replaced the
     previous upcoming rows."""
-    store = _store_with_history(spark, data_dir, job)
+    store = store_with_history(spark, data_dir, job)
     ctx = CardContext(spark, data_dir, as_of, store.path("card_inputs"))
     replace_in_store(store, card_upcoming_rows(spark, data_dir, ctx))
     return store.fights()
@@ -345,7 +345,7 @@ def fights_after_replace(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
 def stored_fights(spark: SparkSession, data_dir: str, as_of: str, job: str, root: str | None) -> DataFrame:
     """The fights kept at ``root`` as they are.  A store that never held a card
     gets the captured one first."""
-    store = _store_with_history(spark, data_dir, job, root)
+    store = store_with_history(spark, data_dir, job, root)
     if not store.exists("upcoming"):
         ctx = CardContext(spark, data_dir, as_of, store.path("card_inputs"))
         replace_in_store(store, card_upcoming_rows(spark, data_dir, ctx))

@@ -127,11 +127,16 @@ def card_closing_value(spark: SparkSession, data_dir: str, as_of: str = PP.DEFAU
 
 def ledger_df(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, run_id: str = "stat") -> tuple[DataFrame, DataFrame]:
     fights_df = HP.load_fights(spark, data_dir)
+    return ledger_of(fights_df, cutoff, run_id), fights_df
+
+
+def ledger_of(fights_df: DataFrame, cutoff: str = DEFAULT_CUTOFF, run_id: str = "stat") -> DataFrame:
+    """Settled fights from ``cutoff`` on, predicted from ratings taken before it."""
     cut = F.lit(cutoff).cast("date")
     ratings = ratings_of(fights_df.where(F.col("event_date") < cut))
     later = E.settled_two_sided(fights_df.where(F.col("event_date") >= cut))
     scored = score_fights(later.select("fight_id", "red_fighter", "blue_fighter", "label", "red_imp_prob"), ratings)
-    return E.prediction_ledger(scored, run_id), fights_df
+    return E.prediction_ledger(scored, run_id)
 
 
 def prediction_ledger(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, run_id: str = "stat") -> DataFrame:

@@ -15,7 +15,9 @@ costs no more than any other.
 Defined results: a null or empty text has no words and fails the base rules.
 A null language or source is a value of its own.  Groups smaller than
 ``MIN_GROUP`` are judged by their language's estimate, and languages smaller
-than that by the estimate over all documents.  An empty table gives an empty
+than that by the estimate over all documents.  Larger ones are drawn towards that
+estimate, the less the larger they are, so no single document more or less in a
+group changes how it is judged.  An empty table gives an empty
 result.  Extra input columns are ignored.
 """
 
@@ -114,8 +116,8 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         # Exploding a single element keeps later filters above this point; moved
         # below it, they would work the statistics out over and over.
         F.explode(F.array(stats)).alias("stats"),
-        F.to_json(F.struct(F.col("row.lang"), F.col("row.source"))).alias("group"),
-        F.to_json(F.struct(F.col("row.lang"))).alias("language"),
+        F.to_json(F.struct(F.col("row.lang"), F.col("row.source")), {"ignoreNullFields": "false"}).alias("group"),
+        F.to_json(F.struct(F.col("row.lang")), {"ignoreNullFields": "false"}).alias("language"),
     )
 
 
@@ -148,6 +150,24 @@ def _with_factor(moments: DataFrame) -> DataFrame:
     return df.select("key", *[f"m_{i}" for i in range(p)], *[f"l_{i}_{k}" for i in range(p) for k in range(i + 1)])
 
 
+def _eased(moments: DataFrame, keys: DataFrame) -> DataFrame:
+    """Mean moments of every estimate, mixed with those of the wider one (a
+    group's language, a language's whole corpus) by ``MIN_GROUP`` documents' worth:
+    wholly at the size from which a group has an estimate of its own, hardly in a
+    large group."""
+    sums = [c for c in moments.columns if c.startswith("s_")]
+    means = moments.select("key", F.lit(1).alias("n"), *[(F.col(c) / F.col("n")).alias(c) for c in sums])
+    wider = means.filter(F.col("key") == "all")
+    done = wider
+    for level in (F.col("parent") == "all", F.col("parent") != "all"):
+        above = wider.select(F.col("key").alias("parent"), F.struct(*sums).alias("above"))
+        own = means.join(keys.filter(level), "key").join(above, "parent")
+        share = MIN_GROUP / F.col("size")
+        wider = own.select("key", "n", *[(F.col(c) * (1 - share) + F.col(f"above.{c}") * share).alias(c) for c in sums])
+        done = done.union(wider)
+    return done
+
+
 def _distance_column(vector: str = "x") -> Column:
     p = range(len(FEATURES))
     return _squared_distance(
@@ -176,12 +196,11 @@ def fit(statistics: DataFrame) -> DataFrame:
     # then under the estimate over all documents.
     x = staged(good.select("group", "language", *_vectors()), "quality_vectors")
     sizes = x.groupBy("group", "language").agg(F.count(F.lit(1)).alias("n"))
-    large = sizes.filter(F.col("n") >= MIN_GROUP).select("group", "language")
-    languages = sizes.groupBy("language").agg(F.sum("n").alias("n")).filter(F.col("n") >= MIN_GROUP)
-    keys = large.select(F.col("group").alias("key")).union(languages.select("language")).distinct()
-    keys = staged(keys, "quality_keys")
+    groups = sizes.select(F.col("group").alias("key"), F.col("language").alias("parent"), F.col("n").alias("size"))
+    languages = sizes.groupBy(F.col("language").alias("key"), F.lit("all").alias("parent")).agg(F.sum("n").alias("size"))
+    keys = staged(groups.union(languages).filter(F.col("size") >= MIN_GROUP), "quality_keys")
     members = x.withColumn("key", F.explode(F.array("group", "language", F.lit("all")))).select("key", *[f"x_{i}" for i in p])
-    members = staged(members.join(_sent_along(keys.union(members.sparkSession.createDataFrame([("all",)], "key string"))), "key", "left_semi"), "quality_members")
+    members = staged(members.join(_sent_along(keys.select("key").union(members.sparkSession.createDataFrame([("all",)], "key string"))), "key", "left_semi"), "quality_members")
     # Start: the median and the median absolute deviation of each statistic.
     medians = staged(members.groupBy("key").agg(*[F.percentile_approx(f"x_{i}", 0.5, 1000).alias(f"m_{i}") for i in p]), "quality_medians")
     spread = members.join(_sent_along(medians), "key").groupBy("key").agg(
@@ -195,7 +214,7 @@ def fit(statistics: DataFrame) -> DataFrame:
         ),
         "quality_estimate",
     )
-    for _ in range(STEPS):
+    for step in range(1, STEPS + 1):
         near = members.join(_sent_along(estimate), "key").select("key", *[f"x_{i}" for i in p], _distance_column().alias("d2"))
         limits = staged(near.groupBy("key").agg(F.percentile_approx("d2", CORE, 1000).alias("limit")), "quality_limits")
         core = near.join(_sent_along(limits), "key").filter(F.col("d2") <= F.col("limit"))
@@ -203,6 +222,8 @@ def fit(statistics: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("n"), *[F.sum(f"x_{i}").alias(f"s_{i}") for i in p],
             *[F.sum(F.col(f"x_{i}") * F.col(f"x_{k}")).alias(f"s_{i}_{k}") for i in p for k in range(i + 1)],
         )
+        if step == STEPS:
+            moments = _eased(staged(moments, "quality_moments"), keys)
         estimate = staged(_with_factor(moments), "quality_estimate")
     return estimate
 

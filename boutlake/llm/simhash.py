@@ -82,7 +82,9 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     posted = fingerprints.select("f", F.posexplode(F.array(*[F.col("f").bitwiseAND(F.lit(m)) for m in masks])).alias("choice", "blocks"))
     other = posted.select(F.col("f").alias("g"), "choice", "blocks")
     close = (F.col("f") < F.col("g")) & (F.bit_count(F.col("f").bitwiseXOR(F.col("g"))) <= max_distance)
-    return posted.join(other, ["choice", "blocks"]).filter(close).select(F.col("f").alias("a"), F.col("g").alias("b")).distinct()
+    # The postings are many times the fingerprints that Spark sees the size of;
+    # merging keeps it from sending all of them to every task.
+    return posted.join(other.hint("merge"), ["choice", "blocks"]).filter(close).select(F.col("f").alias("a"), F.col("g").alias("b")).distinct()
 
 
 def first_of_groups(marked: DataFrame, order: Column, max_distance: int = MAX_DISTANCE) -> DataFrame:

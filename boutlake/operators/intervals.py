@@ -48,4 +48,6 @@ def overlapping_pairs(periods: DataFrame, start: str, end: str, key: str) -> Dat
     a, b = F.col("earlier"), F.col("later")
     # Of two that start together, each lies in the other; the smaller key leads.
     once = (a[key] != b[key]) & ((a[start] < b[start]) | (a[key] < b[key]))
-    return covering.join(starting, "block").where(once).select("earlier", "later")
+    # The posted rows are many times the periods that Spark sees the size of;
+    # merging keeps it from sending all of them to every task.
+    return covering.join(starting.hint("merge"), "block").where(once).select("earlier", "later")

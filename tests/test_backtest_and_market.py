@@ -177,6 +177,14 @@ def test_overlapping_periods_equal_all_pairs(spark):
     assert len(got) == len(set(got)) and set(got) == every
 
 
+def test_posted_periods_are_not_sent_to_every_task(spark, tmp_path):
+    periods = spark.range(1000).select(F.col("id").cast("string").alias("id"), F.timestamp_seconds("id").alias("a"), F.timestamp_seconds(F.col("id") + 9).alias("b"))
+    periods.write.parquet(str(tmp_path / "periods"))
+    found = intervals.overlapping_pairs(spark.read.parquet(str(tmp_path / "periods")), "a", "b", "id")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_concurrent_arbitrage_equals_all_pairs_of_periods(spark, mid_dir):
     periods = odds.arbitrage_windows(spark, mid_dir).collect()
     got = {tuple(r) for r in odds.concurrent_arbitrage(spark, mid_dir).collect()}

@@ -55,8 +55,11 @@ def score_requests(requests: DataFrame, ratings: DataFrame, at: tuple[str, ...]
     one row per fighter, so no join multiplies rows; Spark sends them to every
     task when they are small enough, and splits a popular fighter's requests
     over several tasks otherwise.  Ratings with one row per fighter and value of
-    the columns ``at`` (such as a date) are met at the request's own values."""
+    the columns ``at`` (such as a date) are met at the request's own values; they
+    are about as many as the fights, so they are merged and never sent around."""
     keyed = with_pair_keys(requests)
+    if at:
+        ratings = ratings.hint("merge")
     j = keyed.join(_rated(ratings, "a", at), ["_ka", *at], "left").join(_rated(ratings, "b", at), ["_kb", *at], "left")
     score = F.lit(0.0)
     for n, w in WEIGHTS:

@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
+from pyspark.sql import functions as F
+
+from boutlake.functions import html
 from boutlake.operators import features as feat
 from boutlake.operators import odds as O
+from boutlake.operators import fighters, names
 from boutlake.operators import history as hist
 from boutlake.plans import history, pages, predict
 from boutlake.sources.tables import read_table
@@ -57,3 +62,11 @@ def test_page_jobs_do_not_move_pages(spark, small_dir):
         # Copies are dropped after parsing: the page is gone before the only shuffle.
         assert plan.count("Exchange hashpartitioning") == 1
         assert plan.index("Exchange hashpartitioning") < plan.index("ArrowEvalPython")
+
+
+def test_ratings_by_day_are_not_sent_to_every_task(spark, small_dir, tmp_path):
+    history.load_fights(spark, small_dir).write.parquet(str(tmp_path / "fights"))
+    fights = spark.read.parquet(str(tmp_path / "fights"))
+    ratings = fighters.fighter_ratings_before(fighters.fight_appearances(fights))
+    plan = plan_text(predict.score_fights(fights.select("fight_id", "event_date", "red_fighter", "blue_fighter"), ratings, at=("event_date",)))
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan

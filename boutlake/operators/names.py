@@ -48,7 +48,9 @@ def nearest_names(asked: DataFrame, known: DataFrame, max_distance: int) -> Data
     post = lambda df, name: df.withColumn("spelled", spelling(F.col(name))).withColumn("variant", F.explode(deletion_variants(F.col("spelled"), max_distance)))
     left = post(asked.select("name_text"), "name_text")
     right = post(known.select("name_key", "weight"), "name_key").withColumnRenamed("spelled", "known_spelled")
-    met = left.join(right, "variant").where(F.abs(F.length("spelled") - F.length("known_spelled")) <= max_distance)
+    # The variants are many times the names that Spark sees the size of; merging
+    # keeps it from sending all of them to every task.
+    met = left.join(right.hint("merge"), "variant").where(F.abs(F.length("spelled") - F.length("known_spelled")) <= max_distance)
     distance = F.levenshtein("spelled", "known_spelled")
     near = met.select("name_text", "name_key", "weight", distance.alias("distance")).where(F.col("distance") <= max_distance)
     best = F.min(F.struct("distance", (-F.col("weight")).alias("weight"), "name_key")).alias("best")

@@ -70,3 +70,10 @@ def test_ratings_by_day_are_not_sent_to_every_task(spark, small_dir, tmp_path):
     ratings = fighters.fighter_ratings_before(fighters.fight_appearances(fights))
     plan = plan_text(predict.score_fights(fights.select("fight_id", "event_date", "red_fighter", "blue_fighter"), ratings, at=("event_date",)))
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
+def test_variants_of_names_are_not_sent_to_every_task(spark, tmp_path):
+    spark.range(99).select(F.col("id").cast("string").alias("name_key"), F.lit(1).alias("weight")).write.parquet(str(tmp_path / "names"))
+    known = spark.read.parquet(str(tmp_path / "names"))
+    plan = plan_text(names.nearest_names(known.withColumnRenamed("name_key", "name_text"), known, 2))
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan

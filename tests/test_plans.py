@@ -77,3 +77,9 @@ def test_variants_of_names_are_not_sent_to_every_task(spark, tmp_path):
     known = spark.read.parquet(str(tmp_path / "names"))
     plan = plan_text(names.nearest_names(known.withColumnRenamed("name_key", "name_text"), known, 2))
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    pages = pd.Series([f"page {i}" for i in range(2 * html.PIECE + 1)])
+    pieces = list(html._in_pieces(iter([pages, pages[:0]]), lambda part: part))
+    assert max(map(len, pieces)) <= html.PIECE and list(pd.concat(pieces)) == list(pages)

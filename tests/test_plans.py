@@ -83,3 +83,11 @@ def test_pages_are_parsed_a_few_at_a_time():
     pages = pd.Series([f"page {i}" for i in range(2 * html.PIECE + 1)])
     pieces = list(html._in_pieces(iter([pages, pages[:0]]), lambda part: part))
     assert max(map(len, pieces)) <= html.PIECE and list(pd.concat(pieces)) == list(pages)
+
+
+def test_margins_look_for_copies_after_the_shuffle_only(spark, small_dir):
+    raw = read_table(spark, small_dir, "odds_snapshots")
+    plan = plan_text(O.distinct_margins(raw.union(raw)))
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+    assert O.distinct_margins(raw.union(raw)).exceptAll(O.bookmaker_margins(raw).distinct()).count() == 0
+    assert O.distinct_margins(raw.union(raw)).count() == O.bookmaker_margins(raw).distinct().count()

@@ -9,9 +9,10 @@ words cover, its likeness to a path, and the words beside it.
 The forest learns from labelled findings.  ``label_findings`` labels the clear
 cases of the scanned documents themselves: values in a known provider format or
 assigned to a credential's name are secrets; plain words, numbers and paths are
-not.  It is fitted on at most ``TRAIN_PER_LABEL`` findings per label, chosen by
-a hash.  Every other candidate is then judged; clear secrets always stay
+not.  It is fitted on all of these, and both labels weigh the same in total.
+Every other candidate is then judged; clear secrets always stay
 findings, as a forest that learned from long keys would drop short passwords.
+The dictionary is counted over the whole of all texts.
 
 Everything runs as DataFrame expressions and MLlib.  Texts are only scanned,
 never shuffled, by the search itself.
@@ -25,10 +26,10 @@ from __future__ import annotations
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boutlake.llm.common import boxed, read, staged
+from boutlake.llm.common import boxed, read, staged, words
 
 #: Characters that keys are written in.
 KEY_LIKE = r"[A-Za-z0-9+/_\-]"
@@ -50,12 +51,11 @@ CANDIDATE = rf"(?i)(?:(?:{ASSIGNED})?{PRIVATE_KEY}|{ASSIGNED}[^\s\"'<>]{{6,}}|{U
 #: Values that providers issue in a format of their own.
 KNOWN_FORMAT = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abpr]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,}|-----BEGIN .*)"
 
-TRAIN_PER_LABEL = 5000
 TREES = 30
 DEPTH = 8
 #: Slots that the two neighbouring words are hashed into.
 WORD_SLOTS = 16
-#: A dictionary word stands beside at least so many candidates.
+#: A dictionary word stands at least so many times in the texts.
 DICTIONARY_USES = 3
 REPLACEMENT = "[SECRET]"
 
@@ -101,13 +101,16 @@ def label_findings(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0))
 
 
-def dictionary(candidates: DataFrame) -> DataFrame:
-    """Letter runs of the candidates that are words of the language: each
-    stands as a word of its own beside several candidates."""
+def dictionary(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Letter runs of the candidates that are words of the language: each stands
+    several times as a word of its own in the texts of ``docs``.  Where it stands
+    there as the value of a credential, it doesn't count."""
     runs = candidates.select(F.explode(F.array_distinct(_runs(F.col("value")))).alias("word")).distinct()
-    beside = F.regexp_extract_all(F.lower(F.concat_ws(" ", "left", "right")), F.lit(r"(?<=\s)[a-z]{3,}(?=\s)"), F.lit(0))
-    words = candidates.select(F.explode(F.array_distinct(beside)).alias("word")).groupBy("word").count()
-    return words.filter(F.col("count") >= DICTIONARY_USES).join(runs, "word", "left_semi").select("word")
+    plain = docs.select(F.explode(words(F.lower("text"))).alias("word")).filter(F.col("word").rlike("^[a-z]{3,}$"))
+    alone = F.col("left").rlike(r"\s[A-Za-z]{3,}$") & F.col("right").rlike(r"^(\s|$)")
+    assigned = candidates.filter(F.col("assigned") & alone).select(F.lower("value").alias("word"))
+    uses = plain.groupBy("word").agg(F.count(F.lit(1)).alias("n")).union(assigned.groupBy("word").agg(-F.count(F.lit(1))))
+    return uses.join(runs, "word", "left_semi").groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= DICTIONARY_USES).select("word")
 
 
 def _runs(value: Column) -> Column:
@@ -139,26 +142,20 @@ def with_features(candidates: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def fit(findings: DataFrame) -> RandomForestClassificationModel | None:
-    """Random forest on labelled findings (``features``, ``label``)."""
+    """Random forest on all labelled findings (``features``, ``label``); None if
+    one of the labels has no example."""
     known = findings.filter("label IS NOT NULL")
     sizes = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    # Most of a common label's findings are dropped where they are read, by a
-    # hash of their place, before those of one label meet.
-    h = F.xxhash64("doc_id", "start", "value")
-    size = F.when(F.col("label") == 1, sizes.get(1.0, 0)).otherwise(sizes.get(0.0, 0))
-    near = known.withColumn("h", h).filter(F.pmod("h", F.lit(1 << 40)) / (1 << 40) * size <= 2 * TRAIN_PER_LABEL)
-    order = Window.partitionBy("label").orderBy(F.pmod("h", F.lit(1 << 40)), "value", "left", "right")
-    sample = near.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= TRAIN_PER_LABEL)
-    sample = staged(sample.select("features", "label"), "labelled_findings")
-    if sample.select("label").distinct().count() < 2:
+    if len(sizes) < 2:
         return None
-    return RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7).fit(sample)
+    weight = F.when(F.col("label") == 1, 1.0).otherwise(sizes[1.0] / sizes[0.0])
+    return RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7, weightCol="weight").fit(known.select("features", "label", weight.alias("weight")))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``start``, ``value`` and ``score`` of every secret."""
     candidates = staged(label_findings(find_candidates(docs)), "secret_candidates")
-    judged = staged(with_features(candidates, dictionary(candidates)), "secret_features")
+    judged = staged(with_features(candidates, dictionary(docs, candidates)), "secret_features")
     model = fit(judged)
     if model is None:
         judged = judged.withColumn("score", F.coalesce("label", F.lit(0.5)))

@@ -112,9 +112,8 @@ def pack(docs: DataFrame, tokenizer: str, end: int = END_OF_TEXT) -> DataFrame:
         encode = encoder(tokenizer)
         packer = Packer(TaskContext.get().partitionId() << 32)
         for doc_ids, texts in in_slices(batches, "doc_id", "text"):
-            encode.learn(texts)
-            for doc_id, text in zip(doc_ids, texts):
-                ids = encode.encode(text) + mark
+            for doc_id, ids in zip(doc_ids, encode.encode_all(texts)):
+                ids += mark
                 packer.add((doc_id, 0, ids, len(ids) // 4))
             yield packer.take()
         packer.finish(is_open=True)

@@ -83,9 +83,8 @@ def sequences(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFram
         for batch in batches:
             for at in range(0, len(batch), 500):
                 some = batch.iloc[at : at + 500]
-                encode.learn(list(some["text"]))
-                for doc_id, text in zip(some["doc_id"], some["text"]):
-                    ids = np.frombuffer(encode.encode(text), "<u4").astype("<u2").tobytes() + end
+                for doc_id, found in zip(some["doc_id"], encode.encode_all(some["text"])):
+                    ids = np.frombuffer(found, "<u4").astype("<u2").tobytes() + end
                     doc_id, used = None if pd.isna(doc_id) else int(doc_id), 0
                     while used < len(ids):
                         here = min(size - len(stream), len(ids) - used)

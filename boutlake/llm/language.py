@@ -39,6 +39,8 @@ LANDMARKS_PER_LANGUAGE = 80
 RIDGE = 1.0
 #: Texts in a matrix product.
 BATCH = 64
+#: n-gram slots whose weights are worked out at a time.
+SLOTS = 1 << 12
 #: Letters looked at in one piece, so that memory stays bounded for any text.
 PIECE = 1 << 20
 
@@ -82,7 +84,8 @@ def presence(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Unit-length presence vectors of ``texts``, and which texts have letters."""
     x = np.zeros((len(texts), BUCKETS), np.float32)
     found = np.array([mark_ngrams(t, x[i]) for i, t in enumerate(texts)], bool)
-    return x / np.sqrt(np.maximum(1, x.sum(1, keepdims=True))), found
+    x /= np.sqrt(np.maximum(1, x.sum(1, keepdims=True)))
+    return x, found
 
 
 def fit(texts: list[str], langs: list[str]) -> tuple[list[str], np.ndarray]:
@@ -103,7 +106,12 @@ def fit(texts: list[str], langs: list[str]) -> tuple[list[str], np.ndarray]:
     # Every language weighs the same, however many texts it has.
     w = sum((y[:, c] > 0) / max(1, (y[:, c] > 0).sum()) for c in range(len(names))) * len(texts) / max(1, len(names))
     solved = np.linalg.solve((z * w[:, None]).T @ z + RIDGE * np.eye(z.shape[1]), (z * w[:, None]).T @ y)
-    return names, (landmarks.T.astype(float) @ (root @ solved)).astype(np.float32)
+    # A few slots at a time: a copy of all landmarks in double precision would be
+    # the largest thing in memory.
+    share, weights = root @ solved, np.empty((BUCKETS, len(names)), np.float32)
+    for at in range(0, BUCKETS, SLOTS):
+        weights[at : at + SLOTS] = landmarks[:, at : at + SLOTS].T.astype(float) @ share
+    return names, weights
 
 
 def training_rows(docs: DataFrame) -> tuple[list[str], list[str]]:

@@ -18,20 +18,26 @@ from pyspark.sql import functions as F
 from boutlake.sources.tables import ensure_checkpoint_dir
 
 
-def running_total(df: DataFrame, order: list[Column], amount: Column, name: str, partitions: int | None = None) -> DataFrame:
-    """``df`` with ``name``, the sum of ``amount`` up to and including each row
-    in the order ``order``, which must be total (e.g. end with a unique key).
-    Uses the session's shuffle partitions unless told otherwise."""
+def running_totals(df: DataFrame, order: list[Column], amounts: dict[str, Column], partitions: int | None = None) -> DataFrame:
+    """``df`` with one column per entry of ``amounts``: the sum of that amount up to
+    and including each row in the order ``order``, which must be total (e.g. end
+    with a unique key).  Uses the session's shuffle partitions unless told otherwise."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(partitions, *order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     upto = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = ranged.groupBy("_pid").agg(F.sum(amount).alias("_sum"))
+    sums = ranged.groupBy("_pid").agg(*[F.sum(amount).alias(f"_sum_{i}") for i, amount in enumerate(amounts.values())])
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select("_pid", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_off"))
-    within = ranged.withColumn("_i", F.sum(amount).over(upto))
-    return within.join(F.broadcast(offsets), "_pid").withColumn(name, (F.col("_off") + F.col("_i")).cast("long")).drop("_pid", "_i", "_off")
+    offsets = sums.select("_pid", *[F.coalesce(F.sum(f"_sum_{i}").over(before), F.lit(0)).alias(f"_off_{i}") for i in range(len(amounts))])
+    within = ranged.select("*", *[F.sum(amount).over(upto).alias(f"_i_{i}") for i, amount in enumerate(amounts.values())])
+    totals = [(F.col(f"_off_{i}") + F.col(f"_i_{i}")).cast("long").alias(name) for i, name in enumerate(amounts)]
+    return within.join(F.broadcast(offsets), "_pid").select(*df.columns, *totals)
+
+
+def running_total(df: DataFrame, order: list[Column], amount: Column, name: str, partitions: int | None = None) -> DataFrame:
+    """``df`` with ``name``, the running total of one ``amount``."""
+    return running_totals(df, order, {name: amount}, partitions)
 
 
 def global_row_number(df: DataFrame, order: list[Column], partitions: int | None = None, name: str = "row_number") -> DataFrame:

@@ -11,8 +11,9 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -22,6 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from boutlake.functions import round_half_even
 from boutlake.operators import evaluation as E
@@ -38,6 +40,8 @@ SEED = 42
 N_BLOCKS = 6
 MODEL_TYPES = ["lr", "rf", "gbt"]
 EPS = 1e-15
+#: Models fitted side by side; each keeps its own copy of the training rows.
+FITS_AT_ONCE = 4
 
 
 def model_params() -> dict:
@@ -118,28 +122,43 @@ def _fold_metrics(pred: DataFrame) -> dict:
     return {"acc": row["acc"], "auc": auc, "ll": row["ll"]}
 
 
-def fold_predictions(rows: DataFrame, kinds: list[str], first: int = 1) -> Iterator[DataFrame]:
-    """Date-ordered folds from ``first`` on: fold k trains on the blocks before k
-    and predicts block k.  Each fold's rows carry ``fold``, ``label``, one
-    probability ``p_<kind>`` per model type and their mean ``p_ensemble``."""
-    cols = feat.FEATURE_COLUMNS
+def fit_models(rows: DataFrame, kinds: list[str], ends: Iterable[int]) -> dict[tuple[int, str], PipelineModel]:
+    """For each of ``ends`` and each model type, the model fitted on the blocks
+    before that end; ``N_BLOCKS`` stands for all rows.
+
+    A fit is a long row of short jobs that seldom keep a cluster busy, so
+    ``FITS_AT_ONCE`` of them run side by side."""
+    cols, ends = feat.FEATURE_COLUMNS, list(ends)
+    fills = dict(zip(ends, feat.medians_of_parts(rows, cols, [F.col("block") < k for k in ends])))
+    wanted = [(k, kind) for k in reversed(ends) for kind in kinds]  # the longest first
+
+    def fit(k: int, kind: str) -> PipelineModel:
+        return build_pipeline(kind, cols, fills[k]).fit(rows.where(F.col("block") < k))
+
+    tasks = [inheritable_thread_target(rows.sparkSession)(partial(fit, *task)) for task in wanted]
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        return dict(zip(wanted, pool.map(lambda task: task(), tasks, chunksize=1)))
+
+
+def fold_predictions(rows: DataFrame, kinds: list[str], models: dict[tuple[int, str], PipelineModel], first: int = 1) -> Iterator[DataFrame]:
+    """Date-ordered folds from ``first`` on: ``models`` (of ``fit_models``) fitted on
+    the blocks before k predict block k.  Each fold's rows carry ``fold``, ``label``,
+    one probability ``p_<kind>`` per model type and their mean ``p_ensemble``."""
     for k in range(first, N_BLOCKS):
-        train = rows.where(F.col("block") < k)
-        fills = feat.column_medians(train, cols)
         found = rows.where(F.col("block") == k)
         for kind in kinds:
-            found = with_probability(build_pipeline(kind, cols, fills).fit(train), found, f"p_{kind}")
+            found = with_probability(models[k, kind], found, f"p_{kind}")
         mean = sum(F.col(f"p_{kind}") for kind in kinds) / len(kinds)
         kept = found.select("fight_id", "label", F.lit(k).alias("fold"), *[f"p_{kind}" for kind in kinds], mean.alias("p_ensemble"))
         yield kept.checkpoint(eager=True)
 
 
-def cross_validate(rows: DataFrame, kinds: list[str]) -> tuple[dict, DataFrame]:
+def cross_validate(rows: DataFrame, kinds: list[str], models: dict[tuple[int, str], PipelineModel]) -> tuple[dict, DataFrame]:
     """Mean metrics over the date-ordered folds per model type (and the
     ensemble), and the out-of-fold predictions."""
     per = {k: [] for k in [*kinds, "ensemble"]}
     folds = []
-    for fold in fold_predictions(rows, kinds):
+    for fold in fold_predictions(rows, kinds, models):
         for kind in per:
             per[kind].append(_fold_metrics(fold.select("label", F.col(f"p_{kind}").alias("p"))))
         folds.append(fold)
@@ -154,15 +173,15 @@ def train_models(rows: DataFrame, folder: str) -> DataFrame:
     ``rows`` (of ``numbered_rows``), save the final models with their input columns
     below ``folder`` and return one run row per model type.  Each call saves to a
     folder of its own, which the ensemble's row names."""
-    means, _ = cross_validate(rows, MODEL_TYPES)
+    models = fit_models(rows, MODEL_TYPES, range(1, N_BLOCKS + 1))
+    means, _ = cross_validate(rows, MODEL_TYPES, models)
     cols = feat.FEATURE_COLUMNS
-    fills = feat.column_medians(rows, cols)
     n, saved = rows.count(), os.path.join(folder, uuid.uuid4().hex)
     runs = []
     for kind in MODEL_TYPES + ["ensemble"]:
         path = saved if kind == "ensemble" else os.path.join(saved, kind)
         if kind != "ensemble":
-            build_pipeline(kind, cols, fills).fit(rows).write().save(path)
+            models[N_BLOCKS, kind].write().save(path)
         params = model_params().get(kind, {"members": MODEL_TYPES, "combine": "mean_probability"})
         runs.append((uuid.uuid4().hex, kind, n, len(cols), means[kind]["acc"], means[kind]["auc"], means[kind]["ll"],
                      json.dumps({**params, "inputs": cols}), path))
@@ -208,7 +227,7 @@ def probability_calibration(spark: SparkSession, data_dir: str, kind: str = "lr"
     The calibrator is fitted on the earlier folds, saved, and judged on the
     later ones, which it has not seen."""
     rows, _ = training_rows(spark, data_dir)
-    _, oof = cross_validate(rows, [kind])
+    _, oof = cross_validate(rows, [kind], fit_models(rows, [kind], range(1, N_BLOCKS)))
     held = oof.select("fold", "label", F.col(f"p_{kind}").alias("p"))
     earlier = F.col("fold") <= (N_BLOCKS - 1) // 2
     iso = fit_calibrator(held.where(earlier))
@@ -314,11 +333,10 @@ def save_calibrated_models(rows: DataFrame, kinds: list[str], folder: str) -> No
     """Fit one classifier per model type on ``rows`` (of ``numbered_rows``) and
     save it below ``folder``, with a calibrator for each and for their mean.
     Calibrators learn from fights that the predicting models had not seen."""
-    cols = feat.FEATURE_COLUMNS
-    held = reduce(DataFrame.unionByName, fold_predictions(rows, kinds, CALIBRATION_FOLD))
-    fills = feat.column_medians(rows, cols)
+    models = fit_models(rows, kinds, range(CALIBRATION_FOLD, N_BLOCKS + 1))
+    held = reduce(DataFrame.unionByName, fold_predictions(rows, kinds, models, CALIBRATION_FOLD))
     for kind in kinds:
-        build_pipeline(kind, cols, fills).fit(rows).write().overwrite().save(os.path.join(folder, kind))
+        models[N_BLOCKS, kind].write().overwrite().save(os.path.join(folder, kind))
     for name in [*kinds, "ensemble"]:
         fit_calibrator(held.select("label", F.col(f"p_{name}").alias("p"))).write().overwrite().save(os.path.join(folder, f"{name}_calibrator"))
 

@@ -12,6 +12,7 @@ from boutlake.functions import decimal_odds, implied_prob, no_vig_pair, parse_am
 from boutlake.operators import features as feat
 from boutlake.operators import history as hist
 from boutlake.operators import scoring as S
+from boutlake.plans import models
 
 
 def test_price_conversion_and_no_vig(spark):
@@ -122,6 +123,23 @@ def test_median_fill(spark):
     assert got["e"] == pytest.approx(2.5) and got["d"] == 10.0
 
 
+def test_medians_of_overlapping_parts(spark):
+    df = spark.createDataFrame([(0, 1.0, None), (0, 5.0, None), (1, 2.0, 4.0), (2, 9.0, 4.0), (2, 9.0, 6.0)], "block int, x double, y double")
+    found = feat.medians_of_parts(df, ["x", "y"], [F.col("block") < k for k in (1, 2, 3)])
+    assert found == [{"x": 3.0, "y": None}, {"x": 2.0, "y": 4.0}, {"x": 5.0, "y": 4.0}]
+
+
+def test_models_fitted_side_by_side_equal_single_fits(spark):
+    columns = [F.when(F.rand(i) < 0.9, F.rand(i + 100)).alias(c) for i, c in enumerate(feat.FEATURE_COLUMNS)]
+    rows = spark.range(0, 600, 1, 2).select((F.col("id") % models.N_BLOCKS).cast("int").alias("block"), F.round(F.rand(7)).alias("label"), *columns).localCheckpoint()
+    found = models.fit_models(rows, ["lr"], [2, models.N_BLOCKS])
+    assert set(found) == {(2, "lr"), (models.N_BLOCKS, "lr")}
+    for (end, kind), model in found.items():
+        train = rows.where(F.col("block") < end)
+        alone = models.build_pipeline(kind, feat.FEATURE_COLUMNS, feat.column_medians(train, feat.FEATURE_COLUMNS)).fit(train)
+        assert model.stages[-1].coefficients.toArray() == pytest.approx(alone.stages[-1].coefficients.toArray())
+
+
 def _ratings(spark, rows):
     schema = "name_key string, " + ", ".join(f"{n} double" for n, _ in S.WEIGHTS)
     return spark.createDataFrame(rows, schema)

@@ -89,20 +89,30 @@ def training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
 
 
 def numbered_rows(fights_df: DataFrame) -> tuple[DataFrame, int]:
-    """Settled fights won by a corner, with the 32 features and the label,
-    numbered in date order and cut into ``N_BLOCKS`` contiguous blocks."""
-    spark = fights_df.sparkSession
-    rows = E.settled_two_sided(fights_df)
-    f = feat.all_features(rows).drop("built_at").join(rows.select("fight_id", "event_date"), "fight_id")
-    f = f.select("fight_id", "event_date", F.col("label").cast("double").alias("label"),
-                 *[F.col(c).cast("double").alias(c) for c in feat.FEATURE_COLUMNS])
-    numbered = global_row_number(f, [F.col("event_date").asc_nulls_first(), F.col("fight_id").asc()], name="_rn")
-    n = numbered.count()
-    rows = numbered.withColumn("block", F.floor(F.col("_rn") * N_BLOCKS / F.lit(n)).cast("int")).drop("_rn")
+    """Settled fights won by a corner, with the 32 features and the label, cut in
+    date order into ``N_BLOCKS`` contiguous blocks, and how many there are.
+
+    The rows of every block are spread over all partitions, so a model fitted on
+    a few blocks keeps as many tasks busy as one fitted on all of them.  They are
+    sorted there, since forests draw their samples in the order of the rows."""
     # Every fold and every iteration of every model reads these rows; cut
     # the lineage so they are computed once.
-    ensure_checkpoint_dir(spark)
-    return rows.checkpoint(eager=True), n
+    ensure_checkpoint_dir(fights_df.sparkSession)
+    label = F.col("label").cast("double").alias("label")
+    rows = E.settled_two_sided(fights_df).select("fight_id", "event_date", label, *feat.feature_columns())
+    rows = rows.select("fight_id", "event_date", "label", *[F.col(c).cast("double").alias(c) for c in feat.FEATURE_COLUMNS])
+    rows = rows.repartition("fight_id").sortWithinPartitions("event_date", "fight_id").checkpoint(eager=True)
+    n = rows.count()
+    # Only the keys are put in order; the first key of each block then places every row.
+    order = [F.col("event_date").asc_nulls_first(), F.col("fight_id").asc()]
+    starts = [-(-k * n // N_BLOCKS) for k in range(1, N_BLOCKS)]
+    numbered = global_row_number(rows.select("event_date", "fight_id"), order, name="_rn")
+    firsts = {r["_rn"]: r for r in numbered.where(F.col("_rn").isin(starts)).collect()}
+    block = F.lit(0)
+    for first in [firsts[at] for at in starts if at in firsts]:
+        start = F.struct(F.lit(first["event_date"]).cast("date").alias("event_date"), F.lit(first["fight_id"]).alias("fight_id"))
+        block = block + (F.struct("event_date", "fight_id") >= start).cast("int")
+    return rows.withColumn("block", block), n
 
 
 def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:

@@ -140,6 +140,24 @@ def test_models_fitted_side_by_side_equal_single_fits(spark):
         assert model.stages[-1].coefficients.toArray() == pytest.approx(alone.stages[-1].coefficients.toArray())
 
 
+def test_training_blocks_follow_the_dates_and_fill_every_partition(spark):
+    n = 64
+    raw = spark.range(0, n, 1, 4).select(
+        F.col("id").alias("line_no"), F.date_add(F.lit("2020-01-01"), (F.col("id") / 3).cast("int")).cast("string").alias("Date"),
+        F.format_string("Red %d", "id").alias("RedFighter"), F.format_string("Blue %d", "id").alias("BlueFighter"),
+        F.when(F.col("id") % 2 == 0, "Red").otherwise("Blue").alias("Winner"), F.lit("false").alias("TitleBout"),
+        F.lit("Lightweight").alias("WeightClass"), F.lit("3").alias("NumberOfRounds"),
+    )
+    rows, count = models.numbered_rows(hist.history_load(raw))
+    found = sorted(rows.select("event_date", "fight_id", "block", F.spark_partition_id().alias("at")).collect())
+    assert count == n and [r.block for r in found] == [i * models.N_BLOCKS // n for i in range(n)]
+    everywhere = {r["at"] for r in found}
+    assert all({r["at"] for r in found if r.block == k} == everywhere for k in range(models.N_BLOCKS))
+    for few in (0, 1, 3):
+        rows, count = models.numbered_rows(hist.history_load(raw.where(F.col("line_no") < few)))
+        assert count == few and sorted(r.block for r in rows.collect()) == [i * models.N_BLOCKS // few for i in range(few)]
+
+
 def _ratings(spark, rows):
     schema = "name_key string, " + ", ".join(f"{n} double" for n, _ in S.WEIGHTS)
     return spark.createDataFrame(rows, schema)

@@ -252,3 +252,14 @@ def test_rejects_and_dedupe_rules(spark):
     fights = hist.history_load(raw).collect()
     assert sorted(r.line_no for r in fights) == [1, 3]
     assert all(r.number_of_rounds == 3 and r.label == 1 for r in fights)
+
+
+def test_numbers_are_read_the_same_with_or_without_cleaning(spark):
+    from boutlake.functions import parse_double
+    from boutlake.functions.text import sql_parse_american, sql_parse_double
+
+    cells = ["5", " 5\t", "\u00855", "\u00015", "+5", "+ 5", "++5", "-1e3", "1e999", "NaN", " inf", "", " ", "5 5", None]  # made up for the test
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, c string")
+    got = df.select("i", parse_double("c"), F.expr(sql_parse_double("c")), parse_american("c"), F.expr(sql_parse_american("c"))).orderBy("i").collect()
+    assert [r[1] for r in got] == [r[2] for r in got] and [r[3] for r in got] == [r[4] for r in got]
+    assert [r[2] for r in got][:5] == [5.0] * 5 and got[5][4] == 5.0 and got[8][2] is None

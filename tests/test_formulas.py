@@ -141,14 +141,18 @@ def test_models_fitted_side_by_side_equal_single_fits(spark):
 
 
 def test_training_blocks_follow_the_dates_and_fill_every_partition(spark):
-    n = 64
+    n = 600
     raw = spark.range(0, n, 1, 4).select(
         F.col("id").alias("line_no"), F.date_add(F.lit("2020-01-01"), (F.col("id") / 3).cast("int")).cast("string").alias("Date"),
         F.format_string("Red %d", "id").alias("RedFighter"), F.format_string("Blue %d", "id").alias("BlueFighter"),
         F.when(F.col("id") % 2 == 0, "Red").otherwise("Blue").alias("Winner"), F.lit("false").alias("TitleBout"),
         F.lit("Lightweight").alias("WeightClass"), F.lit("3").alias("NumberOfRounds"),
     )
-    rows, count = models.numbered_rows(hist.history_load(raw))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small partitions stay apart, as large ones do
+    try:
+        rows, count = models.numbered_rows(hist.history_load(raw))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     found = sorted(rows.select("event_date", "fight_id", "block", F.spark_partition_id().alias("at")).collect())
     assert count == n and [r.block for r in found] == [i * models.N_BLOCKS // n for i in range(n)]
     everywhere = {r["at"] for r in found}

@@ -83,8 +83,10 @@ def reliability_table(ledger: DataFrame, bins: int = 10) -> DataFrame:
 def bets(ledger: DataFrame, fights: DataFrame) -> DataFrame:
     """At most one bet per ledger fight: the side whose probability times
     decimal odds exceeds 1 by more (red on a tie), with its outcome and the
-    stake of each strategy."""
-    j = ledger.join(fights.select("fight_id", "event_date", "red_odds", "blue_odds", "red_imp_prob", "blue_imp_prob"), "fight_id")
+    stake of each strategy.  Ledgers grow with the fights, so the two are merged
+    and neither is sent to every task."""
+    prices = fights.select("fight_id", "event_date", "red_odds", "blue_odds", "red_imp_prob", "blue_imp_prob")
+    j = ledger.join(prices.hint("merge"), "fight_id")
     d_r, d_b = decimal_odds(F.col("red_odds")), decimal_odds(F.col("blue_odds"))
     ev_r, ev_b = F.col("prob_red_wins") * d_r, F.col("prob_blue_wins") * d_b
     red_ok, blue_ok = F.coalesce(ev_r > 1, F.lit(False)), F.coalesce(ev_b > 1, F.lit(False))

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boutlake.operators import features as feat
+from boutlake.operators.evaluation import strategy_returns
 from boutlake.plans import history, pages, predict
 from boutlake.plans import odds as odds_plans
-from boutlake.sources.store import stage
+from boutlake.sources.store import FightStore, stage
 from boutlake.sources.tables import new_workspace
 
 
@@ -55,19 +56,32 @@ def fighter_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def foreign_key_audit(spark: SparkSession, data_dir: str, as_of: str = pages.DEFAULT_AS_OF) -> DataFrame:
     """Feature, prediction and backtest rows written at ``as_of`` whose fight or
     model run is gone after the next day's card refresh.  No model run is on
-    record, since the fixed-weight model has none."""
+    record, since the fixed-weight model has none.
+
+    Both days share one history, one table of current odds and one ledger."""
     folder = new_workspace(spark, "foreign_key_audit")
     next_day = dt.datetime.fromisoformat(as_of.replace("Z", "+00:00")) + dt.timedelta(days=1)
-    fights = pages.fights_after_replace(spark, data_dir, as_of, "foreign_key_audit")
-    later = pages.fights_after_replace(spark, data_dir, next_day.strftime("%Y-%m-%dT%H:%M:%SZ"), "foreign_key_audit").select("fight_id")
-    ledger = predict.prediction_ledger(spark, data_dir).select("fight_id")
-    card = predict.card_predictions(spark, data_dir, as_of).where(F.col("status") == "ok").select("fight_id")
-    predictions = stage(spark, ledger.union(card), os.path.join(folder, "predictions"))
-    returns = predict.strategy_returns(spark, data_dir)
+    store = pages.store_with_history(spark, data_dir, "foreign_key_audit", os.path.join(folder, "first_day"))
+    next_store = FightStore(spark, os.path.join(folder, "next_day"), store.root)
+    current = pages.staged_current_odds(spark, data_dir, os.path.join(folder, "current_odds"))
+
+    def replaced(day: FightStore, at: str) -> DataFrame:
+        context = pages.CardContext(spark, data_dir, at, day.path("card_inputs"))
+        rows = stage(spark, pages.card_upcoming_rows(spark, data_dir, context, current), day.path("card"))
+        pages.replace_in_store(day, rows)
+        return rows
+
+    upcoming = replaced(store, as_of)
+    replaced(next_store, next_day.strftime("%Y-%m-%dT%H:%M:%SZ"))
+    fights, later = store.fights(), next_store.fights().select("fight_id")
+    ledger = stage(spark, predict.prediction_ledger(spark, store.root), os.path.join(folder, "ledger"))
+    card = predict.predicted_card(upcoming, store.history())[0].where(F.col("status") == "ok").select("fight_id")
+    predictions = stage(spark, ledger.select("fight_id").union(card), os.path.join(folder, "predictions"))
+    returns = strategy_returns(ledger, store.history(), "stat")
 
     def missing(children: DataFrame, table: str, column: str, parents: DataFrame | None) -> DataFrame:
         held = children.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("key")).agg(F.count(F.lit(1)).alias("n_rows"))
-        gone = held if parents is None else held.join(parents.select(F.col(column).alias("key")), "key", "left_anti")
+        gone = held if parents is None else held.join(parents.select(F.col(column).alias("key")).hint("merge"), "key", "left_anti")
         return gone.select(F.lit(table).alias("table_name"), F.lit(f"foreign_key:{column}").alias("rule"), "key", "n_rows")
 
     return (

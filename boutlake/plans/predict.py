@@ -95,9 +95,15 @@ def score_fights(fights_df: DataFrame, ratings: DataFrame, at: tuple[str, ...] =
 def card_predictions_df(spark: SparkSession, data_dir: str, ws: str, as_of: str) -> tuple[DataFrame, DataFrame]:
     ctx = PP.CardContext(spark, data_dir, as_of, os.path.join(ws, "card_inputs"))
     upcoming = stage(spark, PP.card_upcoming_rows(spark, data_dir, ctx), os.path.join(ws, "upcoming"))
+    return predicted_card(upcoming, HP.load_fights(spark, data_dir))
+
+
+def predicted_card(upcoming: DataFrame, fights_df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fixed-weight predictions for the card's rows ``upcoming``, from ratings over
+    ``fights_df``, and the row of each bout that was scored."""
     first = upcoming.groupBy("fight_id").agg(F.min("bout_pos").alias("bout_pos"))
     bouts = upcoming.join(first, ["fight_id", "bout_pos"], "left_semi")
-    scored = score_fights(bouts.select("fight_id", "red_fighter", "blue_fighter"), ratings_of(HP.load_fights(spark, data_dir)))
+    scored = score_fights(bouts.select("fight_id", "red_fighter", "blue_fighter"), ratings_of(fights_df))
     preds = scored.select(
         "fight_id", F.col("fighter_a").alias("red_fighter"), F.col("fighter_b").alias("blue_fighter"), "status",
         F.col("prob_a").alias("prob_red"), F.col("prob_b").alias("prob_blue"),

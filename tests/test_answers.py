@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from boutlake.operators import odds as O
 from boutlake.plans import audits, history, odds, pages
 from boutlake.sources.files import read_current_odds_csv, write_csv
+from boutlake.sources.store import without_settled
 from boutlake.sources.tables import ODDS_SNAPSHOT_SCHEMA
 
 
@@ -92,3 +93,16 @@ def test_foreign_keys_break_only_for_the_old_card(spark, mid_dir):
     gone = [r for r in rows if r.rule == "foreign_key:fight_id"]
     assert gone and not {r.key for r in gone} & settled
     assert {(r.table_name, r.key) for r in rows if r.rule == "foreign_key:run_id"} == {("predictions", "stat"), ("backtest_results", "stat")}
+
+
+def test_the_foreign_key_audit_loads_the_history_once(spark, small_dir, monkeypatch):
+    loads, load = [], history.hist.history_load
+    monkeypatch.setattr(history.hist, "history_load", lambda *given, **options: loads.append(1) or load(*given, **options))
+    audits.foreign_key_audit(spark, small_dir)
+    assert len(loads) == 1
+
+
+def test_upcoming_fights_give_way_to_settled_ones(spark):
+    upcoming = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3), (None, 4)], "fight_id string, n int")
+    settled = spark.createDataFrame([("a",), ("a",), (None,), ("c",)], "fight_id string")
+    assert sorted(r.n for r in without_settled(upcoming, settled).collect()) == [2, 3, 4]

@@ -88,19 +88,28 @@ def training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     return numbered_rows(HP.load_fights(spark, data_dir))
 
 
+def feature_rows(fights_df: DataFrame, *kept: str) -> DataFrame:
+    """Settled fights won by a corner: key, date, label and the 32 features as
+    doubles, beside the columns ``kept``."""
+    rows = E.settled_two_sided(fights_df).select("fight_id", "event_date", F.col("label").cast("double").alias("label"), *kept, *feat.feature_columns())
+    return rows.select("fight_id", "event_date", "label", *kept, *[F.col(c).cast("double").alias(c) for c in feat.FEATURE_COLUMNS])
+
+
 def numbered_rows(fights_df: DataFrame) -> tuple[DataFrame, int]:
-    """Settled fights won by a corner, with the 32 features and the label, cut in
-    date order into ``N_BLOCKS`` contiguous blocks, and how many there are.
+    """``in_blocks`` of the ``feature_rows`` of a fights table."""
+    return in_blocks(feature_rows(fights_df))
+
+
+def in_blocks(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Rows of ``feature_rows`` cut in date order into ``N_BLOCKS`` contiguous
+    blocks, and how many there are.
 
     The rows of every block are spread over all partitions, so a model fitted on
     a few blocks keeps as many tasks busy as one fitted on all of them.  They are
     sorted there, since forests draw their samples in the order of the rows."""
     # Every fold and every iteration of every model reads these rows; cut
     # the lineage so they are computed once.
-    ensure_checkpoint_dir(fights_df.sparkSession)
-    label = F.col("label").cast("double").alias("label")
-    rows = E.settled_two_sided(fights_df).select("fight_id", "event_date", label, *feat.feature_columns())
-    rows = rows.select("fight_id", "event_date", "label", *[F.col(c).cast("double").alias(c) for c in feat.FEATURE_COLUMNS])
+    ensure_checkpoint_dir(rows.sparkSession)
     rows = rows.repartition("fight_id").sortWithinPartitions("event_date", "fight_id").checkpoint(eager=True)
     n = rows.count()
     # Only the keys are put in order; the first key of each block then places every row.
@@ -397,14 +406,19 @@ def model_backtest(spark: SparkSession, data_dir: str, cutoff: str = PR.DEFAULT_
     """What betting on the trained classifiers would have returned: models are
     fitted and calibrated on fights before ``cutoff``, predict every later one, and
     each strategy's returns are worked out per model.  Models, predictions and
-    results are written."""
+    results are written.
+
+    Of the export's many columns only the features and prices are worked out,
+    once for training, predicting and betting."""
     folder = new_workspace(spark, "model_backtest")
-    fights_df = stage(spark, HP.load_fights(spark, data_dir), os.path.join(folder, "fights"))
+    prices = ["red_odds", "blue_odds", "red_imp_prob", "blue_imp_prob"]
+    fights_df = stage(spark, feature_rows(HP.load_fights(spark, data_dir), *prices), os.path.join(folder, "fights"))
     cut = F.lit(cutoff).cast("date")
     models, names = os.path.join(folder, "models"), [*MODEL_TYPES, "ensemble"]
-    save_calibrated_models(numbered_rows(fights_df.where(F.col("event_date") < cut))[0], MODEL_TYPES, models)
-    later = E.settled_two_sided(fights_df.where(F.col("event_date") >= cut))
-    scored = calibrated_probabilities(feat.all_features(later), models, names)
+    earlier = fights_df.where(F.col("event_date") < cut).drop(*prices)
+    save_calibrated_models(in_blocks(earlier)[0], MODEL_TYPES, models)
+    later = fights_df.where(F.col("event_date") >= cut).select("fight_id", F.col("label").cast("tinyint").alias("label"), *feat.FEATURE_COLUMNS)
+    scored = calibrated_probabilities(later, models, names)
     each = F.explode(F.array(*[F.struct(F.lit(n).alias("model_type"), F.col(f"p_{n}").alias("prob_red_wins")) for n in names])).alias("m")
     predictions = scored.select("fight_id", F.col("label").alias("actual_label"), each).select("fight_id", "actual_label", "m.*")
     predictions = stage(spark, predictions.withColumn("prob_blue_wins", 1 - F.col("prob_red_wins")), os.path.join(folder, "predictions"))

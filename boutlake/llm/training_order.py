@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zlib
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,8 @@ KEY = 20240601
 ROUNDS = 4
 END_OF_TEXT = 1
 TOKENIZER = "word_bpe_49k.json"
+#: How waiting sequences are compressed: as small as by zlib, in a third of the time.
+CODEC, LEVEL = "zstd", 3
 
 
 def permute(numbers: np.ndarray, total: int, key: int = KEY) -> np.ndarray:
@@ -70,13 +73,13 @@ def sequences(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFram
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, part, size = encoder(tokenizer), TaskContext.get().partitionId(), 2 * length
-        end = np.array([END_OF_TEXT], "<u2").tobytes()
+        end, packed = np.array([END_OF_TEXT], "<u2").tobytes(), pa.Codec(CODEC, compression_level=LEVEL).compress
         stream, spans, n, rows = bytearray(), [], 0, []  # spans: document, its bytes so far, bytes here
 
         def take(tokens: int) -> None:
             nonlocal n
             ids = bytes(stream[:size])
-            rows.append((part, n, zlib.compress(ids, 1), zlib.crc32(ids), tokens, [d for d, _, _ in spans], spans[0][1] // 2))
+            rows.append((part, n, packed(ids, asbytes=True), zlib.crc32(ids), tokens, [d for d, _, _ in spans], spans[0][1] // 2))
             del stream[:size]
             n += 1
 
@@ -124,7 +127,7 @@ def materialise(docs: DataFrame, tokenizer: str, folder: str, length: int = LENG
 
     @F.pandas_udf("binary")
     def unpacked(ids: pd.Series) -> pd.Series:
-        return ids.map(zlib.decompress)
+        return ids.map(lambda packed: pa.decompress(packed, 2 * length, CODEC, asbytes=True))
 
     placed = made.withColumn("slot", slot("part", "n")).withColumn("shard", F.expr(f"slot div {per_shard}"))
     if total:

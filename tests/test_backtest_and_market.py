@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from boutlake.operators import as_of, fighters, intervals, names
 from boutlake.operators import evaluation as E
+from boutlake.operators.features import FEATURE_COLUMNS
 from boutlake.operators.scoring import WEIGHTS
-from boutlake.plans import history, odds, predict
+from boutlake.plans import history, models, odds, predict
 
 FILLS = {name: (column, fill) for name, column, fill in fighters.RATING_MEANS}
 
@@ -225,3 +226,9 @@ def test_margin_days_are_added_once_and_late_files_on_request(spark, mid_dir, tm
     exact = lambda df: {(r.bookmaker, r.date, r.n_markets, r.n_events) for r in df.collect()}
     held = odds.margins.margins_over_spans(spark.read.parquet(os.path.join(root, "daily_margins")), 7)
     assert exact(held) == exact(odds.margin_trend(spark, mid_dir))
+
+
+def test_feature_rows_hold_the_features_and_the_prices_asked_for(spark, small_dir):
+    rows = models.feature_rows(history.load_fights(spark, small_dir), "red_odds")
+    assert rows.columns == ["fight_id", "event_date", "label", "red_odds", *FEATURE_COLUMNS]
+    assert {t for c, t in rows.dtypes if c in FEATURE_COLUMNS} == {"double"}

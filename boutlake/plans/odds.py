price_conversion: only quotes of copied files are compared

Symptom: Dropping the copies of files archived twice held every quote in memory, once where the archive is read and again after a shuffle, and spilled to disk.
Evidence: On 1.6 million events (147 MB, 34 million quotes, 8 cores, 2 GB heap) it spilled 1,186 MB, shuffled 1,145 MB and held up to 478 MB in a task; about one event in a hundred has a copy.
Fix: File names and event ids alone tell which files were archived again. Only their quotes go through the search for copies; all others are returned where they are read. The archive is scanned three times instead of once, the first time for two columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 905 -> 431 s, shuffle 3.20 -> 0.11 GB, spill 1.63 -> 0.00 GB, read 0.53 -> 1.06 GB, longest task 52 -> 24 s, peak JVM execution memory of a task 885 -> 118 MB; at 6 GB of input CPU 5543 -> 1590 s, shuffle 18.56 -> 0.62 GB, spill 9.58 -> 0.00 GB, read 3.12 -> 6.28 GB, longest task 107 -> 39 s, peak JVM execution memory of a task 3389 -> 336 MB; with hot keys, at 1 GB of input CPU 1094 -> 385 s, shuffle 3.20 -> 0.11 GB, spill 1.63 -> 0.00 GB, read 0.53 -> 1.06 GB, longest task 62 -> 20 s, peak JVM execution memory of a task 885 -> 118 MB.

@@ -2,8 +2,8 @@
 the current-odds refresh and closing lines.
 
 Rows of a file archived twice are identical copies (only their arrival
-time differs), so every job first projects each archive row to its small
-flat result (a narrow step, no shuffle) and only then removes copies with
+time differs), so most jobs first project each archive row to its small
+flat result (a narrow step, no shuffle) and only then remove copies with
 ``distinct()`` on those flat rows: a hash aggregate whose exchange carries
 the flat rows, not the nested payloads.
 """
@@ -40,10 +40,25 @@ def as_of_ts(as_of: str | dt.datetime):
     return F.lit(as_of).try_cast("timestamp")
 
 
+def apart_from_copies(spark: SparkSession, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Archive rows of the files that hold every event once, and those of the files
+    with an event that was archived again.
+
+    Only file names and event ids are compared.  The names found are written
+    first: Spark then knows their size and, unless they are many, sends them to
+    the rows, which stay where they are read."""
+    counts = events.groupBy("snapshot_file", "id").agg(F.count(F.lit(1)).alias("n"))
+    names = counts.where("n > 1").select(F.col("snapshot_file").alias("name")).distinct()
+    copied = stage(spark, names, new_workspace(spark, "copied_files"))
+    same = F.col("snapshot_file").eqNullSafe(F.col("name"))
+    return events.join(copied, same, "left_anti"), events.join(copied, same, "left_semi")
+
+
 def price_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every quoted outcome with implied probability and decimal odds."""
-    rows = odds.price_conversion(archive(spark, data_dir))
-    return rows.distinct()
+    """Every quoted outcome with implied probability and decimal odds.  Quotes are
+    many times the events, so only those of copied files are held to drop copies."""
+    single, copied = apart_from_copies(spark, archive(spark, data_dir))
+    return odds.price_conversion(single).union(odds.price_conversion(copied).distinct())
 
 
 def bookmaker_margins(spark: SparkSession, data_dir: str) -> DataFrame:

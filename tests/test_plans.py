@@ -12,8 +12,8 @@ from boutlake.operators import features as feat
 from boutlake.operators import odds as O
 from boutlake.operators import fighters, names
 from boutlake.operators import history as hist
-from boutlake.plans import history, pages, predict
-from boutlake.sources.tables import read_table
+from boutlake.plans import history, odds, pages, predict
+from boutlake.sources.tables import ODDS_SNAPSHOT_SCHEMA, read_table
 
 
 def plan_text(df) -> str:
@@ -91,3 +91,19 @@ def test_margins_look_for_copies_after_the_shuffle_only(spark, small_dir):
     assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
     assert O.distinct_margins(raw.union(raw)).exceptAll(O.bookmaker_margins(raw).distinct()).count() == 0
     assert O.distinct_margins(raw.union(raw)).count() == O.bookmaker_margins(raw).distinct().count()
+
+
+def test_only_quotes_of_copied_files_are_compared(spark, tmp_path):
+    # Made-up payloads: repeated, without an id or a file name, and without prices.
+    def event(name, key, *prices):
+        outcomes = [(f"Fighter {i}", price) for i, price in enumerate(prices)]
+        return (name, None, key, None, None, None, "A", "B", [("book", None, None, [("h2h", None, outcomes), ("lay", None, None)])] if prices else None)
+
+    events = [event("once", "a", 110.0, -120.0), event("once", "b", None, 0.0), event("once", "c"), event("twice", "a", 150.0), event("twice", "a", 150.0), event("twice", "b", 105.0),
+              event("unnamed", None, 200.0, 100.0), event("unnamed", None, 200.0, -300.0), event(None, "a", 130.0), event(None, "a", 130.0)]
+    spark.createDataFrame(events, ODDS_SNAPSHOT_SCHEMA).write.parquet(str(tmp_path / "odds_snapshots.parquet"))
+    found = odds.price_conversion(spark, str(tmp_path))
+    above, below = plan_text(found).split("LeftAnti")
+    assert "Exchange" not in above and below.count("Exchange hashpartitioning") == 1
+    wanted = O.price_conversion(odds.archive(spark, str(tmp_path))).distinct()
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, wanted.collect())) and found.count() == 10

odds_archive_load: payloads are moved once and not sorted to drop copies

Symptom: Storing odds snapshots sorted all payloads by event where they are read, again after the shuffle, and a third time by date for the write, and spilled to disk each time.
Evidence: On 1.6 million events (147 MB, 8 cores, 2 GB heap) the two runs spilled 2,385 MB and held up to 525 MB in a task.
Fix: Only rows of files that were archived again are compared with each other. All others go through one shuffle, where the keys of stored events are held instead of the payloads; the sort by date for the write stays. File names and ids are read first, so rows are scanned more often.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1022 -> 1034 s, shuffle 4.08 -> 4.14 GB, spill 2.24 -> 0.00 GB, read 1.14 -> 1.90 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 881 -> 306 MB; at 6 GB of input CPU 4581 -> 3986 s, shuffle 24.27 -> 24.40 GB, spill 15.93 -> 0.00 GB, read 6.22 -> 10.71 GB, longest task 58 -> 26 s, peak JVM execution memory of a task 2064 -> 336 MB; with hot keys, at 1 GB of input CPU 1013 -> 1024 s, shuffle 4.08 -> 4.14 GB, spill 2.24 -> 0.00 GB, read 1.14 -> 1.90 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 881 -> 306 MB.

@@ -99,21 +99,32 @@ def odds_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.groupBy(*others).agg(F.min("received_at").alias("received_at")).select(*scanned.columns)
 
 
+def rows_to_store(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame:
+    """The payload rows of ``raw``, once each, that the archive in ``folder`` lacks.
+
+    Payloads are wide, so they are moved once and none is sorted to find copies:
+    only rows of copied files are compared, and stored events are known by key."""
+    key = ["snapshot_file", "id"]
+    single, copied = apart_from_copies(spark, raw)
+    once = single.union(copied.dropDuplicates(key)).repartition(*key)
+    stamped = once.withColumn("snapshot_ts", odds.snapshot_time(F.col("snapshot_file"))).withColumn(
+        "snapshot_date", utc_date(F.col("snapshot_ts"))
+    )
+    if not path_exists(spark, folder):
+        return stamped
+    # A copy has the same snapshot date: only these dates' keys are read.
+    dates = [r[0] for r in raw.select(snapshot_date().alias("date")).distinct().collect()]
+    held = spark.read.schema(stamped.schema).parquet(folder).where(F.col("snapshot_date").isin(dates)).select(*key)
+    return stamped.join(held.hint("shuffle_hash"), key, "left_anti").select(*stamped.columns)
+
+
 def write_archive(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame:
     """Keep the payload rows as a history partitioned by snapshot date; each
     snapshot event is stored once, however often it is written.  One writer
     per archive is assumed."""
-    once = raw.dropDuplicates(["snapshot_file", "id"])
-    stamped = once.withColumn("snapshot_ts", odds.snapshot_time(F.col("snapshot_file"))).withColumn(
-        "snapshot_date", utc_date(F.col("snapshot_ts"))
-    )
-    if path_exists(spark, folder):
-        # A copy has the same snapshot date: only these dates' keys are read.
-        dates = [r[0] for r in raw.select(snapshot_date().alias("date")).distinct().collect()]
-        held = spark.read.schema(stamped.schema).parquet(folder).where(F.col("snapshot_date").isin(dates)).select("snapshot_file", "id")
-        stamped = stamped.join(held, ["snapshot_file", "id"], "left_anti").select(*stamped.columns)
-    stamped.write.mode("append").partitionBy("snapshot_date").parquet(folder)
-    return spark.read.schema(stamped.schema).parquet(folder)
+    rows = rows_to_store(spark, raw, folder)
+    rows.write.mode("append").partitionBy("snapshot_date").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def snapshot_listing(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:

@@ -88,6 +88,20 @@ def test_archive_write_adds_only_new_events_of_a_date(spark):
     assert stored.where(F.col("snapshot_date") != utc_date(F.col("snapshot_ts"))).count() == 0
 
 
+def test_payloads_are_not_sorted_to_find_what_to_store(spark, tmp_path):
+    # Made-up payloads: copied ones, ones without an id, and one that the archive holds already.
+    folder, unnamed = str(tmp_path / "archive"), _payload(3, 5, None, ["h2h"])
+    odds.write_archive(spark, spark.createDataFrame([_payload(1, 5, "e1", ["h2h"]), unnamed], ODDS_SNAPSHOT_SCHEMA), folder)
+    given = [_payload(1, 6, "e1", ["h2h"]), _payload(1, 6, "e2", []), _payload(2, 6, "e1", ["h2h"]), _payload(2, 7, "e1", ["h2h"]), _payload(4, 6, "e1", []), unnamed, unnamed]
+    new = odds.rows_to_store(spark, spark.createDataFrame(given, ODDS_SNAPSHOT_SCHEMA), folder)
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    above, below = plan.split("Union")
+    assert "Sort" not in above and "Sort" not in below.split("LeftAnti")[0]
+    # A missing id equals no stored one, so such a row is stored by every run.
+    assert sorted((r.snapshot_ts.minute, r.id or "") for r in new.collect()) == [(1, "e2"), (2, "e1"), (3, ""), (4, "e1")]
+
+
 ROSTER = """<html><body><table class="b-statistics__table"><tbody>
 <tr class="b-statistics__table-row"><td><a href="http://h.example/fighter-details/a1">Ana</a></td><td><a href="http://h.example/fighter-details/a1">Cruz</a></td></tr>
 <tr class="b-statistics__table-row"><td><a href="http://h.example/fighter-details/zz">Dee</a></td><td><a href="http://h.example/fighter-details/zz">Fox</a></td></tr>

@@ -117,20 +117,29 @@ def strategy_returns(ledger: DataFrame, fights: DataFrame, run_id: str, computed
     """Bets, wins, stakes, returns, ROI, mean CLV and maximum drawdown of
     flat, Kelly and half-Kelly staking on a fixed bankroll of 1."""
     b = bets(ledger, fights).withColumn("ret", F.when(F.col("won"), F.col("stake") * F.col("d")).otherwise(F.lit(0.0)))
-    totals = b.groupBy("strategy").agg(
-        F.count(F.lit(1)).cast("int").alias("n_bets"),
-        F.count(F.when(F.col("won"), 1)).cast("int").alias("n_wins"),
-        F.sum("stake").alias("total_staked"),
-        F.sum("ret").alias("total_return"),
-        F.avg("clv").alias("avg_clv"),
+    # Bets are worked out once: totals and drawdown both come from the sums of each day.
+    daily = b.groupBy("strategy", "event_date").agg(
+        F.count(F.lit(1)).alias("bets"),
+        F.count(F.when(F.col("won"), 1)).alias("wins"),
+        F.sum("stake").alias("staked"),
+        F.sum("ret").alias("returned"),
+        F.sum("clv").alias("clv"),
+        F.count("clv").alias("with_clv"),
+        F.sum(F.col("ret") - F.col("stake")).alias("profit"),
     )
-    daily = b.groupBy("strategy", "event_date").agg(F.sum(F.col("ret") - F.col("stake")).alias("profit"))
     w = Window.partitionBy("strategy").orderBy("event_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = daily.withColumn("cum", F.sum("profit").over(w))
     cum = cum.withColumn("peak", F.greatest(F.max("cum").over(w), F.lit(0.0)))
-    dd = cum.groupBy("strategy").agg(F.max(F.col("peak") - F.col("cum")).alias("max_drawdown"))
+    totals = cum.groupBy("strategy").agg(
+        F.sum("bets").cast("int").alias("n_bets"),
+        F.sum("wins").cast("int").alias("n_wins"),
+        F.sum("staked").alias("total_staked"),
+        F.sum("returned").alias("total_return"),
+        F.try_divide(F.sum("clv"), F.sum("with_clv")).alias("avg_clv"),
+        F.max(F.col("peak") - F.col("cum")).alias("max_drawdown"),
+    )
     ts = computed_at if computed_at is not None else F.current_timestamp()
-    return totals.join(dd, "strategy").select(
+    return totals.select(
         F.concat(F.lit(f"{run_id}:"), F.col("strategy")).alias("bt_id"),
         F.lit(run_id).alias("run_id"),
         "strategy",

@@ -232,3 +232,23 @@ def test_feature_rows_hold_the_features_and_the_prices_asked_for(spark, small_di
     rows = models.feature_rows(history.load_fights(spark, small_dir), "red_odds")
     assert rows.columns == ["fight_id", "event_date", "label", "red_odds", *FEATURE_COLUMNS]
     assert {t for c, t in rows.dtypes if c in FEATURE_COLUMNS} == {"double"}
+
+
+def test_bets_are_worked_out_once_for_totals_and_drawdown(spark):
+    # Red is always the better side; one fight has no date, two share a day, one has no market probability.
+    day = dt.date(2024, 5, 4)
+    fights = [("a", None, 1, 100.0, 0.5), ("b", day, 0, 150.0, 0.4), ("c", day, 0, 100.0, None), ("d", day + dt.timedelta(1), 1, 300.0, 0.3), ("e", day + dt.timedelta(2), 0, 100.0, 0.45)]
+    ledger = spark.createDataFrame([(k, label, 0.6, 0.4) for k, _, label, _, _ in fights], "fight_id string, actual_label int, prob_red_wins double, prob_blue_wins double")
+    prices = spark.createDataFrame(
+        [(k, date, odds, -200.0, market, None) for k, date, _, odds, market in fights],
+        "fight_id string, event_date date, red_odds double, blue_odds double, red_imp_prob double, blue_imp_prob double",
+    )
+    returns = E.strategy_returns(ledger, prices, "run")
+    assert returns._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin") == 1
+    flat = returns.where("strategy = 'flat'").first()
+    assert (flat.n_bets, flat.n_wins, flat.total_staked, flat.total_return) == (5, 2, 5.0, 6.0)
+    # Profits by day: +1, -2, +3, -1.
+    assert flat.max_drawdown == 2.0 and flat.avg_clv == pytest.approx((0.1 + 0.2 + 0.3 + 0.15) / 4)
+    unpriced = E.strategy_returns(ledger, prices.withColumn("red_imp_prob", F.lit(None).cast("double")), "run")
+    assert [r.avg_clv for r in unpriced.collect()] == [None] * 3
+    assert E.strategy_returns(ledger.limit(0), prices, "run").collect() == []

@@ -218,6 +218,21 @@ def test_feature_build_replace_and_append(spark, small_dir):
     assert history.build_feature_table(store, replace=True) == n
 
 
+def test_features_need_a_settled_or_an_upcoming_fight(spark, small_dir, monkeypatch):
+    store = FightStore(spark, new_workspace(spark, "test_no_features"))
+    fights = history.load_fights(spark, small_dir).limit(2)
+    store.write(fights.limit(0), "history")
+    with pytest.raises(ValueError):
+        history.build_feature_table(store)
+    store.write(fights.limit(0), "upcoming")
+    # The stored parts tell: settled and upcoming fights are not joined for it.
+    with monkeypatch.context() as m, pytest.raises(ValueError):
+        m.setattr(store, "fights", lambda: None)
+        history.build_feature_table(store)
+    store.write(fights, "upcoming")
+    assert history.build_feature_table(store) == 2
+
+
 def test_stream_reads_json_payload_files(spark, small_dir):
     import json as _json
 
